@@ -163,7 +163,10 @@ def greedy_assortment(eligible: DataFrame, multipliers: DataFrame, quota: DataFr
     def run(key, left, right):
         return _greedy_one_job(key, left, right, neutral, digits)
 
-    return cands.groupBy(*J).cogroup(signs.groupBy(*J)).applyInPandas(run, PICK_SCHEMA)
+    # group by unresolved column expressions: both sides descend from the same job grid, and name-resolved
+    # keys would be tagged with their Dataset and trip the self-join ambiguity check
+    keys = [F.col(c) for c in J]
+    return cands.groupBy(*keys).cogroup(signs.groupBy(*keys)).applyInPandas(run, PICK_SCHEMA)
 
 
 def assortment_value(picks: DataFrame, scored: DataFrame, multipliers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.config import DEFAULT, JOB_KEY, PlanConfig
 from shelfwise.operators import scoring, selection
@@ -28,6 +29,21 @@ PLAN_TYPES = {
 }
 
 
+STORE_PRODUCT_TYPES = {
+    "store": "long", "div_no": "long", "div_name": "string", "ln_no": "long", "ln_desc": "string",
+    "cls_no": "long", "cls_desc": "string", "product_id": "long", "item_no": "long", "product_desc": "string",
+    "list_price": "double", "cost": "double", "units": "long", "cluster_max": "long", "type": "string",
+    "sell_thru": "double", "otd_amt": "double", "otd_pc": "double", "sim_mem_cnt": "long",
+    "max_sim_mem_cnt": "long", "peer_div_units": "long", "store_div_units": "long",
+}
+JOB_TYPES = {"store_a": "long", "soar_no": "long", "div_group": "string", "season": "string"}
+_SPARK_TYPES = {"long": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+PLAN_SCHEMA = T.StructType([
+    T.StructField(c, _SPARK_TYPES[{**JOB_TYPES, **STORE_PRODUCT_TYPES, **PLAN_TYPES}[c]], True)
+    for c in PLAN_COLUMNS
+])
+
+
 def assortment_plan(financials: DataFrame, gate: DataFrame) -> DataFrame:
     """Scored rows with their plan columns, plus below-median new rows with NULL scores and rank."""
     scored = financials.select(*PLAN_COLUMNS)
