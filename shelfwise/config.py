@@ -78,8 +78,9 @@ class PlanConfig:
     div_groups: tuple[str, ...] = ("38", "41_43")
     exclude_stores: tuple[int, ...] = (FULFILMENT_STORE,)
 
-    # selection
+    # selection: "all" scores candidates against every earlier pick; "seed" against the first pick only
     neutral_diagonal: bool = False
+    interactions: str = "all"
 
     def with_(self, **changes) -> "PlanConfig":
         return dataclasses.replace(self, **changes)

@@ -88,7 +88,7 @@ def marginal_value(eligible: DataFrame, multipliers: DataFrame) -> DataFrame:
 
 
 def _greedy_one_job(key, cands: pd.DataFrame, signs: pd.DataFrame, neutral_diagonal: bool,
-                    digits: int) -> pd.DataFrame:
+                    digits: int, seed_only: bool = False) -> pd.DataFrame:
     empty = pd.DataFrame({f.name: pd.Series(dtype=object) for f in PICK_SCHEMA.fields})
     if cands.empty:
         return empty
@@ -131,7 +131,8 @@ def _greedy_one_job(key, cands: pd.DataFrame, signs: pd.DataFrame, neutral_diago
         pos = head[winner]
         picks_pos.append(pos)
         picks_score.append(lnp[pos] + k[winner])
-        k -= sign[:, winner]
+        if not (seed_only and len(picks_pos) > 1):
+            k -= sign[:, winner]
         head[winner] += 1
     chosen = c.iloc[picks_pos]
     out = pd.DataFrame({
@@ -159,9 +160,12 @@ def greedy_assortment(eligible: DataFrame, multipliers: DataFrame, quota: DataFr
     )
     signs = multipliers.select(*J, "class_1", "class_2", "sign")
     neutral, digits = cfg.neutral_diagonal, cfg.round_digits
+    if cfg.interactions not in ("all", "seed"):
+        raise ValueError(f"interactions must be 'all' or 'seed', not {cfg.interactions!r}")
+    seed_only = cfg.interactions == "seed"
 
     def run(key, left, right):
-        return _greedy_one_job(key, left, right, neutral, digits)
+        return _greedy_one_job(key, left, right, neutral, digits, seed_only)
 
     # group by unresolved column expressions: both sides descend from the same job grid, and name-resolved
     # keys would be tagged with their Dataset and trip the self-join ambiguity check
