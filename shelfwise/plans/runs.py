@@ -59,7 +59,8 @@ def run_store_products(stage: CandidateStage, out: str) -> DataFrame:
 def export_per_store(spark: SparkSession, store_products: DataFrame, path: str) -> DataFrame:
     """Write one CSV per store and report the data rows in each file written."""
     write_csv_per_key(store_products, path, ["store_a"])
-    files = spark.read.option("header", True).option("recursiveFileLookup", True).csv(path).select(
+    files = (spark.read.option("header", True).option("multiLine", True).option("recursiveFileLookup", True)
+             .option("nullValue", "null").csv(path)).select(
         F.input_file_name().alias("_file"), F.col("store_a").cast("long").alias("store_a")
     )
     return files.groupBy("_file", "store_a").agg(F.count(F.lit(1)).alias("row_count")).select("store_a", "row_count")

@@ -36,6 +36,7 @@ def write_csv_per_key(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     out = df.select(*df.columns, *[F.col(k).alias(p) for k, p in zip(keys, parts)])
     (out.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).option("nullValue", CSV_NULL).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy(*parts).csv(path))
 
 
@@ -45,7 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Columns are matched by header name, so the result follows the schema's order, not the file's.
     """
     df = (spark.read.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", "")
-          .option("enforceSchema", False).option("mode", "FAILFAST").option("recursiveFileLookup", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("multiLine", True).option("enforceSchema", False).option("mode", "FAILFAST")
+          .option("recursiveFileLookup", True)
           .schema(schema).csv(path))
     return df.select(*[f.name for f in schema.fields])
 
