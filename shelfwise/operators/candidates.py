@@ -71,7 +71,19 @@ def nearest_members(similar_members: DataFrame, top: DataFrame, k: int = DEFAULT
     last), then neighbour, then ``store_b``; the per-group limit below 1000 lets Spark cut each group before
     the shuffle (WindowGroupLimit).
     """
-    joined = similar_members.alias("s").join(
+    # A joined row's rank is driven by its similarity row first (distance, then neighbour), so only each
+    # (store, member)'s own k best similarity rows can reach the final top k; cutting them before the fan-out
+    # over the member's top stores is exact and bounds the join at k rows per member and store.
+    members = top.select("member_id").distinct()
+    sim_order = Window.partitionBy("store", "member_id").orderBy(
+        F.col("distance").asc_nulls_last(), F.col("neighbour_id").asc()
+    )
+    near = (
+        similar_members.join(members, "member_id", "left_semi")
+        .withColumn("_sr", F.row_number().over(sim_order))
+        .filter(F.col("_sr") <= k)
+    )
+    joined = near.join(
         top.select("member_id", F.col("store").alias("store_b")), "member_id", "inner"
     ).select(F.col("store").alias("store_a"), "member_id", "neighbour_id", "distance", "store_b")
     w = Window.partitionBy("store_a", "member_id").orderBy(

@@ -182,6 +182,17 @@ BEST_SCHEMA = T.StructType(_KEY_FIELDS + [
 ])
 
 
+def _spread(reg_input: DataFrame) -> DataFrame:
+    """Hash-partition the fit input by (job, class) over the session's shuffle partitions.
+
+    The fits are CPU-bound while their input is small, so adaptive execution would coalesce the shuffle into a
+    few tasks; an explicit partition count keeps every core busy. It also satisfies the grouping below, so no
+    second exchange is added.
+    """
+    n = int(reg_input.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reg_input.repartition(n, *J, "class_1")
+
+
 def window_regressions(reg_input: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Every window's slope of every regressor class, per job and target class."""
     mw, rc = cfg.min_window, cfg.rcond
@@ -189,7 +200,7 @@ def window_regressions(reg_input: DataFrame, cfg: PlanConfig = DEFAULT) -> DataF
     def run(key, pdf):
         return regression.all_windows(key, pdf, mw, rc)
 
-    return reg_input.groupBy(*J, "class_1").applyInPandas(run, WINDOW_SCHEMA)
+    return _spread(reg_input).groupBy(*J, "class_1").applyInPandas(run, WINDOW_SCHEMA)
 
 
 def best_windows(reg_input: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
@@ -199,7 +210,7 @@ def best_windows(reg_input: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     def run(key, pdf):
         return regression.best_window(key, pdf, mw, rc, dg)
 
-    return reg_input.groupBy(*J, "class_1").applyInPandas(run, BEST_SCHEMA)
+    return _spread(reg_input).groupBy(*J, "class_1").applyInPandas(run, BEST_SCHEMA)
 
 
 def own_elasticity(best: DataFrame, support: DataFrame) -> DataFrame:

@@ -35,20 +35,44 @@ def design(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, lis
     return wide.index.to_numpy(), y.to_numpy(dtype=float), wide.to_numpy(dtype=float), regressors
 
 
-def fit_class(group: pd.DataFrame, min_window: int, rcond: float):
-    """Yield (i, j, start_wk, end_wk, regressors, slopes) for every window of one target class."""
-    weeks, y, x, regressors = design(group)
-    for i, j in window_pairs(len(weeks), min_window):
-        coef = min_norm_slopes(x[i:j + 1], y[i:j + 1], rcond)
-        yield i, j, int(weeks[i]), int(weeks[j]), regressors, coef
+def fit_windows_batched(weeks: np.ndarray, y: np.ndarray, x: np.ndarray, min_window: int, rcond: float):
+    """Slopes of every window, solved in batches of equal length.
+
+    For each length ``L`` the windows ``[i, i+L-1]`` are stacked into one ``(B, L, C)`` array, centred, and
+    solved with one batched pseudo-inverse (singular values at or below ``rcond`` times each window's
+    largest are zero). Returns arrays ``i``, ``j`` and ``coef`` of shape ``(W, C)`` in (i, j) order.
+    """
+    n = len(weeks)
+    iis, jjs, coefs = [], [], []
+    for length in range(min_window, n):
+        starts = np.arange(0, n - length)
+        if starts.size == 0:
+            continue
+        idx = starts[:, None] + np.arange(length)[None, :]
+        xw = x[idx]
+        yw = y[idx]
+        xc = xw - xw.mean(axis=1, keepdims=True)
+        yc = yw - yw.mean(axis=1, keepdims=True)
+        coef = np.einsum("bcl,bl->bc", np.linalg.pinv(xc, rcond=rcond), yc)
+        iis.append(starts)
+        jjs.append(starts + length - 1)
+        coefs.append(coef)
+    if not iis:
+        return np.empty(0, int), np.empty(0, int), np.empty((0, x.shape[1]))
+    i, j, c = np.concatenate(iis), np.concatenate(jjs), np.concatenate(coefs)
+    order = np.lexsort((j, i))
+    return i[order], j[order], c[order]
 
 
 def all_windows(key, group: pd.DataFrame, min_window: int, rcond: float) -> pd.DataFrame:
-    rows = []
-    for i, j, _s, _e, regressors, coef in fit_class(group, min_window, rcond):
-        for c, b in zip(regressors, coef):
-            rows.append((i, j, c, float(b)))
-    out = pd.DataFrame(rows, columns=["i", "j", "class_2", "coefficient"])
+    weeks, y, x, regressors = design(group)
+    i, j, coef = fit_windows_batched(weeks, y, x, min_window, rcond)
+    k = len(regressors)
+    out = pd.DataFrame({
+        "i": np.repeat(i, k).astype(np.int32), "j": np.repeat(j, k).astype(np.int32),
+        "class_2": np.tile(np.asarray(regressors, dtype=object), len(i)),
+        "coefficient": coef.reshape(-1).astype(float),
+    })
     return _with_key(out, key)
 
 
@@ -56,18 +80,18 @@ def best_window(key, group: pd.DataFrame, min_window: int, rcond: float, digits:
     """The window with the most negative own coefficient (rounded; ties to smallest i, then j) and all of
     its coefficients; no rows when no own coefficient is negative."""
     target = key[-1]
-    best = None
-    for i, j, s, e, regressors, coef in fit_class(group, min_window, rcond):
-        own = round(float(coef[regressors.index(target)]), digits)
-        if own < 0 and (best is None or own < best[0]):
-            best = (own, i, j, s, e, regressors, coef)
-    if best is None:
+    weeks, y, x, regressors = design(group)
+    i, j, coef = fit_windows_batched(weeks, y, x, min_window, rcond)
+    own = np.round(coef[:, regressors.index(target)], digits) if len(i) else np.empty(0)
+    neg = np.flatnonzero(own < 0)
+    if neg.size == 0:
         out = pd.DataFrame(columns=["i", "j", "start_wk", "end_wk", "own", "class_2", "coefficient"])
         return _with_key(out, key)
-    own, i, j, s, e, regressors, coef = best
+    # rows are in (i, j) order, so the first minimum is the smallest (i, j) among ties
+    b = neg[np.argmin(own[neg])]
     out = pd.DataFrame({
-        "i": i, "j": j, "start_wk": s, "end_wk": e, "own": own,
-        "class_2": regressors, "coefficient": [float(b) for b in coef],
+        "i": int(i[b]), "j": int(j[b]), "start_wk": int(weeks[i[b]]), "end_wk": int(weeks[j[b]]),
+        "own": float(own[b]), "class_2": regressors, "coefficient": [float(v) for v in coef[b]],
     })
     return _with_key(out, key)
 
