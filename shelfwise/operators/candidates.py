@@ -413,3 +413,180 @@ class CandidateStage:
 
     def _build_store_products(self):
         return store_products(self.new_candidates, self.existing_products)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one view per input table
+# Each statement restates one operator's result independently of the DataFrame code; tests compare the two.
+
+CANDIDATE_WINDOW_SQL = "t.tran_date > DATE '2017-04-30' AND t.tran_date < DATE '2017-12-31'"
+COMMON_LINE_SQL = "t.banner = 'S' AND t.tran_type = 'S' AND t.div_no NOT IN (0, 79)"
+
+TOP_MEMBERS_SQL = """
+SELECT store, member_id, units, mem_rank FROM (
+  SELECT store, member_id, units,
+         row_number() OVER (PARTITION BY store ORDER BY units DESC, member_id) AS mem_rank
+  FROM store_members)
+WHERE mem_rank <= 15000
+"""
+
+NEAREST_MEMBERS_SQL = f"""
+WITH top AS ({TOP_MEMBERS_SQL}),
+j AS (SELECT s.store AS store_a, s.member_id, s.neighbour_id, s.distance, t.store AS store_b
+      FROM similar_members s JOIN top t ON s.member_id = t.member_id)
+SELECT store_a, member_id, neighbour_id, distance, store_b, rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_a, member_id
+                               ORDER BY distance ASC NULLS LAST, neighbour_id, store_b) AS rnk FROM j)
+WHERE rnk <= 10
+"""
+
+LOOKALIKE_POOL_SQL = f"""
+WITH nearest AS ({NEAREST_MEMBERS_SQL}),
+d AS (SELECT DISTINCT store_a, neighbour_id, store_b FROM nearest)
+SELECT d.store_a, d.neighbour_id, d.store_b, s.store_desc,
+       count(*) OVER (PARTITION BY d.store_a) AS num_sim_mem
+FROM d LEFT JOIN stores s ON s.store = d.store_b
+"""
+
+LOOKALIKE_PURCHASES_SQL = f"""
+WITH pool AS ({LOOKALIKE_POOL_SQL})
+SELECT pool.store_a, max(pool.num_sim_mem) AS num_sim_mem, p.soar_no, p.div_no, p.div_name, p.ln_no, p.ln_desc,
+       p.cls_no, p.cls_desc, t.product_id, p.product_desc,
+       array_to_string(list_sort(list_distinct(list(t.store))), ',') AS store_pool,
+       count(DISTINCT pool.neighbour_id) AS num_mem, sum(t.qty) AS units
+FROM pool JOIN transactions t ON t.member_id = pool.neighbour_id
+JOIN products p ON p.product_id = t.product_id
+WHERE {CANDIDATE_WINDOW_SQL} AND t.format IN ('A', 'B', 'C', 'D', 'M') AND {COMMON_LINE_SQL}
+  AND p.soar_no BETWEEN 101 AND 105 AND p.season_code IN ('H7', 'F7') AND t.store <> pool.store_a
+GROUP BY pool.store_a, p.soar_no, p.div_no, p.div_name, p.ln_no, p.ln_desc, p.cls_no, p.cls_desc, t.product_id,
+         p.product_desc
+HAVING sum(t.qty) > 0
+"""
+
+STORE_PURCHASES_SQL = f"""
+WITH lk AS ({LOOKALIKE_PURCHASES_SQL})
+SELECT t.store, p.soar_no, p.div_no, p.div_name, p.ln_no, p.ln_desc, p.cls_no, p.cls_desc, t.product_id,
+       p.product_desc, sum(t.qty) AS units
+FROM transactions t JOIN products p ON p.product_id = t.product_id
+WHERE {CANDIDATE_WINDOW_SQL} AND t.format IN ('A', 'B', 'C', 'D', 'M') AND t.member_id IS NOT NULL
+  AND {COMMON_LINE_SQL} AND t.store <> 9300 AND t.ringing_store <> 9300
+  AND p.soar_no BETWEEN 101 AND 105 AND p.season_code IN ('H7', 'F7')
+  AND t.store IN (SELECT store_a FROM lk)
+GROUP BY t.store, p.soar_no, p.div_no, p.div_name, p.ln_no, p.ln_desc, p.cls_no, p.cls_desc, t.product_id,
+         p.product_desc
+HAVING sum(t.qty) > 0
+"""
+
+ASSORTMENT_GAPS_SQL = f"""
+WITH lk AS ({LOOKALIKE_PURCHASES_SQL}), own AS ({STORE_PURCHASES_SQL})
+SELECT lk.* FROM lk
+WHERE NOT EXISTS (SELECT 1 FROM own WHERE own.store = lk.store_a AND own.product_id = lk.product_id)
+"""
+
+PRODUCT_INVENTORY_SQL = """
+SELECT sku_id // 1000 AS product_id, store, wk, wk_end,
+  sum(CASE WHEN inv_type = 'H' AND inv_subtype IS NOT NULL AND inv_subtype NOT IN ('R', 'D', 'N') THEN units ELSE 0 END)
+    AS on_hand,
+  sum(CASE WHEN inv_type = 'H' AND inv_subtype IN ('D', 'N') THEN units ELSE 0 END) AS damaged,
+  sum(CASE WHEN inv_type = 'I' THEN units ELSE 0 END) AS in_transit,
+  sum(CASE WHEN inv_type = 'O' THEN units ELSE 0 END) AS on_order
+FROM inventory
+WHERE wk_end BETWEEN DATE '2017-01-01' AND DATE '2017-12-31' AND units > 0
+GROUP BY 1, 2, 3, 4
+"""
+
+PRODUCT_RECEIPTS_SQL = """
+SELECT sku_id // 1000 AS product_id, store, sum(units) AS receipt_units
+FROM (SELECT DISTINCT * FROM receipts WHERE day BETWEEN DATE '2017-01-01' AND DATE '2017-12-31')
+GROUP BY 1, 2
+"""
+
+NEVER_STOCKED_SQL = f"""
+WITH gaps AS ({ASSORTMENT_GAPS_SQL}), rc AS ({PRODUCT_RECEIPTS_SQL}), inv AS ({PRODUCT_INVENTORY_SQL})
+SELECT g.* FROM gaps g
+WHERE NOT EXISTS (SELECT 1 FROM rc WHERE rc.product_id = g.product_id AND rc.store = g.store_a)
+  AND coalesce((SELECT max(on_hand) FROM inv WHERE inv.product_id = g.product_id AND inv.store = g.store_a), 0) < 6
+"""
+
+REGULAR_SALES_SQL = f"""
+SELECT t.store, p.soar_no, p.div_no, p.div_name, p.ln_no, p.ln_desc, p.cls_no, p.cls_desc, t.product_id,
+       p.product_desc, p.item_no, p.list_price, p.cost, sum(t.qty) AS units
+FROM transactions t JOIN products p ON p.product_id = t.product_id
+WHERE {CANDIDATE_WINDOW_SQL} AND {COMMON_LINE_SQL} AND t.store <> 9300 AND t.ringing_store <> 9300
+  AND p.soar_no BETWEEN 101 AND 105 AND t.sold_status IN ('R', 'P')
+GROUP BY t.store, p.soar_no, p.div_no, p.div_name, p.ln_no, p.ln_desc, p.cls_no, p.cls_desc, t.product_id,
+         p.product_desc, p.item_no, p.list_price, p.cost
+HAVING sum(t.qty) > 0
+"""
+
+PEER_CANDIDATE_SALES_SQL = f"""
+WITH lk AS ({LOOKALIKE_PURCHASES_SQL}), ns AS ({NEVER_STOCKED_SQL}), rs AS ({REGULAR_SALES_SQL})
+SELECT ss.store_a, rs.store, rs.soar_no, rs.div_no, rs.div_name, rs.ln_no, rs.ln_desc, rs.cls_no, rs.cls_desc,
+       rs.product_id, rs.product_desc, rs.item_no, rs.list_price, rs.cost, rs.units, ss.sim_mem_cnt
+FROM similar_stores ss JOIN rs ON rs.store = ss.store_b
+WHERE ss.store_a IN (SELECT store_a FROM lk)
+  AND EXISTS (SELECT 1 FROM ns WHERE ns.store_a = ss.store_a AND ns.product_id = rs.product_id)
+"""
+
+PEER_MAXIMA_SQL = f"""
+SELECT *, max(units) OVER (PARTITION BY store_a, product_id) AS cluster_max,
+       max(sim_mem_cnt) OVER (PARTITION BY store_a) AS max_sim_mem_cnt
+FROM ({PEER_CANDIDATE_SALES_SQL})
+"""
+
+DIVISION_UNITS_SQL = f"""
+SELECT store, soar_no, div_no, sum(units) AS div_units FROM ({REGULAR_SALES_SQL}) GROUP BY 1, 2, 3
+"""
+
+NEW_CANDIDATES_SQL = f"""
+WITH pm AS ({PEER_MAXIMA_SQL}), du AS ({DIVISION_UNITS_SQL})
+SELECT pm.store_a, pm.store, pm.soar_no, pm.div_no, pm.div_name, pm.ln_no, pm.ln_desc, pm.cls_no, pm.cls_desc,
+       pm.product_id, pm.item_no, pm.product_desc, pm.list_price, pm.cost, pm.units, pm.cluster_max, 'new' AS type,
+       CAST(NULL AS DOUBLE) AS sell_thru, CAST(NULL AS DOUBLE) AS otd_amt, CAST(NULL AS DOUBLE) AS otd_pc,
+       pm.sim_mem_cnt, pm.max_sim_mem_cnt, peer.div_units AS peer_div_units, own.div_units AS store_div_units
+FROM pm
+LEFT JOIN du peer ON peer.store = pm.store AND peer.soar_no = pm.soar_no AND peer.div_no = pm.div_no
+LEFT JOIN du own ON own.store = pm.store_a AND own.soar_no = pm.soar_no AND own.div_no = pm.div_no
+WHERE pm.units = pm.cluster_max AND pm.soar_no BETWEEN 101 AND 105
+"""
+
+LATEST_ON_HAND_SQL = f"""
+SELECT store, product_id, wk, on_hand FROM (
+  SELECT *, rank() OVER (PARTITION BY store, product_id ORDER BY wk DESC) AS r FROM ({PRODUCT_INVENTORY_SQL}))
+WHERE r = 1
+"""
+
+EXISTING_PRODUCTS_SQL = f"""
+WITH agg AS (
+  SELECT t.store, t.product_id, sum(t.qty) AS units, sum(t.qty * t.otd_amt) AS qty_otd
+  FROM transactions t JOIN products p ON p.product_id = t.product_id
+  WHERE {CANDIDATE_WINDOW_SQL} AND t.format IN ('A', 'B', 'C', 'D', 'M') AND t.sold_status IN ('R', 'P')
+    AND {COMMON_LINE_SQL} AND t.store <> 9300 AND t.ringing_store <> 9300
+    AND p.soar_no BETWEEN 101 AND 105 AND p.season_code IN ('H7', 'F7') AND p.list_price > 0
+  GROUP BY 1, 2 HAVING sum(t.qty) > 0),
+loh AS ({LATEST_ON_HAND_SQL})
+SELECT a.store AS store_a, a.store, p.soar_no, p.div_no, p.div_name, p.ln_no, p.ln_desc, p.cls_no, p.cls_desc,
+       a.product_id, p.item_no, p.product_desc, p.list_price, p.cost, a.units, CAST(0 AS BIGINT) AS cluster_max,
+       'existing' AS type, a.units / (a.units + loh.on_hand) AS sell_thru, a.qty_otd / a.units AS otd_amt,
+       a.qty_otd / a.units / p.list_price AS otd_pc, CAST(NULL AS BIGINT) AS sim_mem_cnt,
+       CAST(NULL AS BIGINT) AS max_sim_mem_cnt, CAST(NULL AS BIGINT) AS peer_div_units,
+       CAST(NULL AS BIGINT) AS store_div_units
+FROM agg a JOIN products p ON p.product_id = a.product_id
+LEFT JOIN loh ON loh.store = a.store AND loh.product_id = a.product_id
+"""
+
+STORE_PRODUCTS_SQL = f"""
+SELECT * FROM ({NEW_CANDIDATES_SQL}) UNION ALL SELECT * FROM ({EXISTING_PRODUCTS_SQL})
+"""
+
+PROFIT_POTENTIAL_TOP10_SQL = f"""
+WITH ex AS ({EXISTING_PRODUCTS_SQL}),
+g AS (SELECT store_a, div_no, avg(otd_pc) AS avg_otd, avg(sell_thru) AS avg_st FROM ex GROUP BY 1, 2),
+s AS (SELECT ex.store_a, ex.div_no, ex.product_id,
+             ex.units * (exp(2 * coalesce(ex.sell_thru, g.avg_st)) - 1)
+               * (coalesce(ex.otd_amt, ex.list_price * g.avg_otd) - ex.cost) AS potential_profit
+      FROM ex JOIN g ON g.store_a = ex.store_a AND g.div_no = ex.div_no)
+SELECT store_a, div_no, rank, product_id, potential_profit FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_a, div_no ORDER BY potential_profit DESC NULLS LAST, product_id)
+    AS rank FROM s)
+WHERE rank <= 10
+"""
