@@ -329,3 +329,213 @@ class HistoryStage:
 
 def _level_name(level: str) -> str:
     return {"prod": "product", "cls": "class", "line": "line", "ima": "ima"}[level]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one view per input table
+
+def season_sql(code: str, year: str) -> tuple[str, str, str]:
+    """SQL expressions for season, season year and age of a season-code column in a sales year."""
+    season = (f"CASE WHEN {code} = '' THEN 'NA' WHEN {code} LIKE 'C%' THEN 'basic' WHEN {code} LIKE 'F%' THEN 'fall' "
+              f"WHEN {code} LIKE 'H%' THEN 'winter' WHEN {code} LIKE 'U%' THEN 'summer' "
+              f"WHEN {code} LIKE 'S%' THEN 'spring' ELSE 'special' END")
+    season_year_ = (f"CASE WHEN regexp_full_match({code}, '[FHUS][2-9]') THEN 2010 + CAST(substr({code}, 2) AS INT) "
+                    f"WHEN regexp_full_match({code}, 'C([3-9]|10)') THEN 2009 + CAST(substr({code}, 2) AS INT) "
+                    f"ELSE 0 END")
+    age = (f"CASE WHEN ({season}) = 'special' THEN 'special' WHEN {year} <= ({season_year_}) THEN 'current' "
+           f"ELSE 'aged' END")
+    return season, season_year_, age
+
+
+SCOPE_DIVISIONS_SQL = """
+SELECT DISTINCT div_no FROM merch_hierarchy
+WHERE soar_name LIKE '%APPAREL%' OR soar_name LIKE '%TOOL%' OR soar_name LIKE '%HOME%'
+"""
+
+SCOPE_HIERARCHY_SQL = f"""
+SELECT DISTINCT group_no, category_no, vertical_no, div_no, ln_no, subline_no, cls_no, group_desc, category_desc,
+       vertical_desc, div_desc
+FROM merch_hierarchy WHERE group_no = 803 AND div_no IN (SELECT div_no FROM ({SCOPE_DIVISIONS_SQL}))
+"""
+
+SKU_HIERARCHY_SQL = f"""
+SELECT DISTINCT sku_id, group_no, category_no, vertical_no, div_no, ln_no, subline_no, cls_no
+FROM merch_hierarchy WHERE banner = 'S' AND group_no IN (SELECT group_no FROM ({SCOPE_HIERARCHY_SQL}))
+"""
+
+WEEKLY_RECEIPTS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM receipts
+           WHERE day BETWEEN DATE '2017-01-29' AND DATE '2018-01-27'
+             AND sku_id IN (SELECT sku_id FROM ({SKU_HIERARCHY_SQL})))
+SELECT r.sku_id, r.store, c.fiscal_year * 100 + c.fiscal_week AS wk, sum(r.units) AS ttl_receipt_units,
+       sum(r.cost) AS ttl_receipt_cost
+FROM r JOIN fiscal_calendar c ON c.day = r.day
+GROUP BY 1, 2, 3
+"""
+
+INVENTORY_POSITIONS_SQL = f"""
+WITH sk AS ({SKU_HIERARCHY_SQL})
+SELECT i.sku_id, i.store, i.wk, i.wk_end, sk.div_no, sk.ln_no, sk.subline_no, sk.cls_no,
+  sum(CASE WHEN i.inv_type = 'H' AND i.inv_subtype IS NOT NULL AND i.inv_subtype NOT IN ('R', 'D', 'N')
+           THEN i.units ELSE 0 END) AS on_hand,
+  sum(CASE WHEN i.inv_type = 'H' AND i.inv_subtype IN ('D', 'N') THEN i.units ELSE 0 END) AS damaged,
+  sum(CASE WHEN i.inv_type = 'I' THEN i.units ELSE 0 END) AS in_transit,
+  sum(CASE WHEN i.inv_type = 'O' THEN i.units ELSE 0 END) AS on_order
+FROM inventory i JOIN sk ON sk.sku_id = i.sku_id
+WHERE i.wk_end BETWEEN DATE '2017-02-05' AND DATE '2018-02-03'
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+"""
+
+WEEKLY_SKU_SALES_SQL = """
+SELECT store, wk, sku_id, sum(CASE WHEN qty = 0 THEN 1 ELSE qty END) AS sold_qty
+FROM transactions
+WHERE tran_date >= DATE '2017-01-01' AND wk > 201700 AND format IN ('A', 'B', 'C', 'D', 'M')
+  AND banner = 'S' AND tran_type = 'S' AND div_no NOT IN (0, 79)
+GROUP BY 1, 2, 3
+"""
+
+SKU_WEEK_PANEL_SQL = f"""
+WITH ip AS ({INVENTORY_POSITIONS_SQL}), ws AS ({WEEKLY_SKU_SALES_SQL}), wr AS ({WEEKLY_RECEIPTS_SQL}),
+cat AS (SELECT p.product_id, p.div_no, p.item_no, p.list_price, a.product_type, a.ima_type
+        FROM products p LEFT JOIN product_attributes a ON a.product_id = p.product_id
+        WHERE p.purge_date IS NULL)
+SELECT ip.sku_id, ip.store, ip.wk, ip.wk_end, ip.div_no, ip.ln_no, ip.subline_no, ip.cls_no, ip.on_hand, ip.damaged,
+       ip.in_transit, ip.on_order, ip.sku_id // 1000 AS product_id, cat.item_no, cat.list_price, cat.product_type,
+       cat.ima_type, coalesce(ws.sold_qty, 0) AS sold_qty, coalesce(wr.ttl_receipt_units, 0) AS ttl_receipt_units,
+       coalesce(wr.ttl_receipt_cost, 0.0) AS ttl_receipt_cost,
+       ip.div_no || '_' || ip.ln_no || '_' || ip.cls_no AS class_key, ip.div_no || '_' || ip.ln_no AS line_key
+FROM ip
+LEFT JOIN cat ON cat.product_id = ip.sku_id // 1000 AND cat.div_no = ip.div_no
+LEFT JOIN ws ON ws.store = ip.store AND ws.wk = ip.wk AND ws.sku_id = ip.sku_id
+LEFT JOIN wr ON wr.sku_id = ip.sku_id AND wr.store = ip.store AND wr.wk = ip.wk
+"""
+
+_S, _Y, _A = season_sql("season_code", "yr")
+
+OFFERED_PRODUCTS_SQL = f"""
+WITH panel AS ({SKU_WEEK_PANEL_SQL}),
+o AS (SELECT panel.*, p.season_code, panel.wk // 100 AS yr
+      FROM panel LEFT JOIN products p ON p.product_id = panel.product_id
+      WHERE (panel.wk > 201700 AND panel.wk < 201800 AND panel.on_hand > 0) OR panel.sold_qty > 0
+         OR panel.ttl_receipt_units > 1)
+SELECT sku_id, store, wk, div_no, ln_no, cls_no, product_id, product_type, ima_type, class_key, line_key,
+       season_code, {_S} AS season, {_A} AS season_age,
+       div_no || '-' || product_id || '-' || season_code AS product_token
+FROM o
+"""
+
+WEEKLY_ASSORTMENT_PRODUCT_SQL = f"""
+SELECT div_no, product_type, season, season_age, wk, store,
+       string_agg(DISTINCT product_token, ',' ORDER BY product_token) AS assortment
+FROM ({OFFERED_PRODUCTS_SQL}) GROUP BY ALL
+"""
+
+WEEKLY_ASSORTMENT_CLASS_SQL = f"""
+SELECT div_no, class_key, product_type, season, season_age, wk, store,
+       string_agg(DISTINCT product_token, ',' ORDER BY product_token) AS assortment
+FROM ({OFFERED_PRODUCTS_SQL}) WHERE product_type IS NOT NULL GROUP BY ALL
+"""
+
+WEEKLY_ASSORTMENT_LINE_SQL = f"""
+SELECT div_no, line_key, product_type, season, season_age, wk, store,
+       string_agg(DISTINCT product_token, ',' ORDER BY product_token) AS assortment
+FROM ({OFFERED_PRODUCTS_SQL}) WHERE product_type IS NOT NULL GROUP BY ALL
+"""
+
+WEEKLY_ASSORTMENT_IMA_SQL = f"""
+SELECT div_no, ima_type, product_type, season, season_age, wk, store,
+       string_agg(DISTINCT product_token, ',' ORDER BY product_token) AS assortment
+FROM ({OFFERED_PRODUCTS_SQL}) GROUP BY ALL
+"""
+
+
+def _ids_sql(sets_sql: str, key_cols: str, number_by: str, prefix: str, extra_filter: str = "") -> str:
+    return f"""
+WITH s AS (SELECT DISTINCT {key_cols}, assortment FROM ({sets_sql})
+           WHERE assortment IS NOT NULL AND product_type IS NOT NULL AND season IS NOT NULL {extra_filter}),
+n AS (SELECT *, row_number() OVER (PARTITION BY {number_by} ORDER BY assortment) AS unique_id,
+             {prefix} AS prefix FROM s)
+SELECT *, prefix || '_' || unique_id AS label FROM n
+"""
+
+
+ASSORTMENT_IDS_PRODUCT_SQL = _ids_sql(
+    WEEKLY_ASSORTMENT_PRODUCT_SQL, "div_no, product_type, season, season_age",
+    "div_no, product_type, season, season_age",
+    "'prd_' || div_no || '_' || product_type || '_' || season || '_' || season_age")
+ASSORTMENT_IDS_CLASS_SQL = _ids_sql(
+    WEEKLY_ASSORTMENT_CLASS_SQL, "div_no, class_key, product_type, season, season_age",
+    "class_key, product_type, season, season_age",
+    "'cls_' || class_key || '_' || product_type || '_' || season || '_' || season_age")
+ASSORTMENT_IDS_LINE_SQL = _ids_sql(
+    WEEKLY_ASSORTMENT_LINE_SQL, "div_no, line_key, product_type, season, season_age",
+    "line_key, product_type, season, season_age",
+    "'ln_' || line_key || '_' || product_type || '_' || season || '_' || season_age")
+ASSORTMENT_IDS_IMA_SQL = _ids_sql(
+    WEEKLY_ASSORTMENT_IMA_SQL, "div_no, ima_type, product_type, season, season_age",
+    "div_no, ima_type, product_type, season, season_age",
+    "'ima_' || ima_type || '_' || product_type || '_' || season || '_' || season_age", "AND ima_type IS NOT NULL")
+
+LABEL_ASSORTMENTS_SQL = f"""
+SELECT 'prod' AS level, s.store, s.wk, s.div_no, CAST(NULL AS VARCHAR) AS level_key, s.product_type, s.season,
+       s.season_age, i.label
+FROM ({WEEKLY_ASSORTMENT_PRODUCT_SQL}) s JOIN ({ASSORTMENT_IDS_PRODUCT_SQL}) i
+  ON i.div_no = s.div_no AND i.product_type = s.product_type AND i.season = s.season
+ AND i.season_age = s.season_age AND i.assortment = s.assortment
+UNION ALL
+SELECT 'cls', s.store, s.wk, s.div_no, s.class_key, s.product_type, s.season, s.season_age, i.label
+FROM ({WEEKLY_ASSORTMENT_CLASS_SQL}) s JOIN ({ASSORTMENT_IDS_CLASS_SQL}) i
+  ON i.div_no = s.div_no AND i.class_key = s.class_key AND i.product_type = s.product_type AND i.season = s.season
+ AND i.season_age = s.season_age AND i.assortment = s.assortment
+UNION ALL
+SELECT 'line', s.store, s.wk, s.div_no, s.line_key, s.product_type, s.season, s.season_age, i.label
+FROM ({WEEKLY_ASSORTMENT_LINE_SQL}) s JOIN ({ASSORTMENT_IDS_LINE_SQL}) i
+  ON i.div_no = s.div_no AND i.line_key = s.line_key AND i.product_type = s.product_type AND i.season = s.season
+ AND i.season_age = s.season_age AND i.assortment = s.assortment
+UNION ALL
+SELECT 'ima', s.store, s.wk, s.div_no, s.ima_type, s.product_type, s.season, s.season_age, i.label
+FROM ({WEEKLY_ASSORTMENT_IMA_SQL}) s JOIN ({ASSORTMENT_IDS_IMA_SQL}) i
+  ON i.div_no = s.div_no AND i.ima_type = s.ima_type AND i.product_type = s.product_type AND i.season = s.season
+ AND i.season_age = s.season_age AND i.assortment = s.assortment
+"""
+
+_MS, _MY, _MA = season_sql("p.season_code", "t.wk // 100")
+
+MEMBER_WEEK_SALES_SQL = f"""
+SELECT t.member_id, t.wk, t.store, t.ringing_store, t.tran_type, t.sold_status, t.div_no, p.ln_no, p.cls_no,
+       t.sku_id, t.product_id, p.season_code, t.div_no || '-' || t.product_id || '-' || p.season_code AS product_token,
+       {_MS} AS season, {_MA} AS season_age,
+       sum(t.net_amt) AS net_amt, sum(t.gross_amt) AS gross_amt, sum(t.margin_amt) AS margin_amt,
+       sum(t.earn_amt) AS earn_amt, sum(t.burn_amt) AS burn_amt, sum(t.qty) AS qty
+FROM transactions t LEFT JOIN products p ON p.product_id = t.product_id
+WHERE t.tran_date > DATE '2017-01-01' AND t.wk > 201700 AND t.member_id IS NOT NULL
+  AND t.format IN ('A', 'B', 'C', 'D', 'M') AND t.banner = 'S' AND t.tran_type = 'S' AND t.div_no NOT IN (0, 79)
+  AND t.div_no IN (SELECT div_no FROM ({INVENTORY_POSITIONS_SQL}))
+GROUP BY ALL
+"""
+
+PRODUCT_TAXONOMY_SQL = """
+SELECT product_id, product_type, ima_type, div_no || '_' || ln_no || '_' || cls_no AS class_key,
+       div_no || '_' || ln_no AS line_key
+FROM product_attributes
+"""
+
+CHOICE_DATASET_SQL = f"""
+WITH m AS ({MEMBER_WEEK_SALES_SQL}), tax AS ({PRODUCT_TAXONOMY_SQL}), lab AS ({LABEL_ASSORTMENTS_SQL})
+SELECT m.member_id, m.wk, m.store, m.ringing_store, m.tran_type, m.sold_status, m.div_no, m.ln_no, m.cls_no,
+       m.sku_id, m.product_id, m.season_code, m.product_token, m.season_age, m.season, tax.product_type,
+       m.net_amt, m.gross_amt, m.margin_amt, m.earn_amt, m.burn_amt, m.qty,
+       lp.label AS assortment_id_prod, ll.label AS assortment_id_line, lc.label AS assortment_id_cls,
+       li.label AS assortment_id_imaprod, '_ALL_' AS assortment_id_na
+FROM m JOIN tax ON tax.product_id = m.product_id
+JOIN lab lp ON lp.level = 'prod' AND lp.store = m.store AND lp.wk = m.wk AND lp.div_no = m.div_no
+  AND lp.product_type = tax.product_type AND lp.season = m.season AND lp.season_age = m.season_age
+JOIN lab lc ON lc.level = 'cls' AND lc.store = m.store AND lc.wk = m.wk AND lc.div_no = m.div_no
+  AND lc.product_type = tax.product_type AND lc.season = m.season AND lc.season_age = m.season_age
+  AND lc.level_key = tax.class_key
+JOIN lab ll ON ll.level = 'line' AND ll.store = m.store AND ll.wk = m.wk AND ll.div_no = m.div_no
+  AND ll.product_type = tax.product_type AND ll.season = m.season AND ll.season_age = m.season_age
+  AND ll.level_key = tax.line_key
+JOIN lab li ON li.level = 'ima' AND li.store = m.store AND li.wk = m.wk AND li.div_no = m.div_no
+  AND li.product_type = tax.product_type AND li.season = m.season AND li.season_age = m.season_age
+  AND li.level_key = tax.ima_type
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfwise.operators import candidates
+from shelfwise.operators import candidates, history
 from shelfwise.plans import entrypoints as q
 from tests.oracle_compare import assert_same_bag, connect
 
@@ -27,6 +27,26 @@ CASES = {
     "existing_products": candidates.EXISTING_PRODUCTS_SQL,
     "store_products": candidates.STORE_PRODUCTS_SQL,
     "profit_potential_top10": candidates.PROFIT_POTENTIAL_TOP10_SQL,
+    "scope_divisions": history.SCOPE_DIVISIONS_SQL,
+    "scope_hierarchy": history.SCOPE_HIERARCHY_SQL,
+    "sku_hierarchy": history.SKU_HIERARCHY_SQL,
+    "weekly_receipts": history.WEEKLY_RECEIPTS_SQL,
+    "inventory_positions": history.INVENTORY_POSITIONS_SQL,
+    "weekly_sku_sales": history.WEEKLY_SKU_SALES_SQL,
+    "sku_week_panel": history.SKU_WEEK_PANEL_SQL,
+    "offered_products": history.OFFERED_PRODUCTS_SQL,
+    "weekly_assortment_product": history.WEEKLY_ASSORTMENT_PRODUCT_SQL,
+    "weekly_assortment_class": history.WEEKLY_ASSORTMENT_CLASS_SQL,
+    "weekly_assortment_line": history.WEEKLY_ASSORTMENT_LINE_SQL,
+    "weekly_assortment_ima": history.WEEKLY_ASSORTMENT_IMA_SQL,
+    "assortment_ids_product": history.ASSORTMENT_IDS_PRODUCT_SQL,
+    "assortment_ids_class": history.ASSORTMENT_IDS_CLASS_SQL,
+    "assortment_ids_line": history.ASSORTMENT_IDS_LINE_SQL,
+    "assortment_ids_ima": history.ASSORTMENT_IDS_IMA_SQL,
+    "label_assortments": history.LABEL_ASSORTMENTS_SQL,
+    "member_week_sales": history.MEMBER_WEEK_SALES_SQL,
+    "product_taxonomy": history.PRODUCT_TAXONOMY_SQL,
+    "choice_dataset": history.CHOICE_DATASET_SQL,
 }
 
 
