@@ -41,3 +41,17 @@ def sku_to_product(sku: Column | str) -> Column:
     """A SKU's product is the SKU with its last three digits dropped."""
     s = F.col(sku) if isinstance(sku, str) else sku
     return F.floor(s / F.lit(1000)).cast("long")
+
+
+# reference SQL (DuckDB): strftime's %U counts Sunday-started weeks with the days before the first Sunday in week 0
+CALENDAR_WEEK_SQL = """
+SELECT DISTINCT tran_date, CAST(year(tran_date) * 100 + CAST(strftime(tran_date, '%U') AS INTEGER) AS INTEGER)
+       AS cal_wk
+FROM transactions
+"""
+
+FISCAL_WEEK_SQL = """
+SELECT r.sku_id, r.store, r.day, r.wk_end, r.units, r.cost, c.fiscal_year, c.fiscal_week,
+       c.fiscal_year * 100 + c.fiscal_week AS wk
+FROM receipts r JOIN fiscal_calendar c ON c.day = r.day
+"""

@@ -36,3 +36,12 @@ def div_ln_cls(div="div_no", ln="ln_no", cls="cls_no") -> Column:
 def product_token(div="div_no", product="product_id", season_code="season_code") -> Column:
     """``div-product-season``: one product of one season, the element of an offered set."""
     return joined_key(div, product, season_code, sep="-")
+
+
+# reference SQL (DuckDB): || yields NULL as soon as one part is NULL
+HIERARCHY_KEYS_SQL = """
+SELECT product_id, div_no || '_' || ln_no AS div_ln, div_no || '_' || ln_no || '_' || cls_no AS div_ln_cls,
+       soar_no || '_' || div_no || '_' || ln_no || '_' || cls_no AS class_key,
+       div_no || '-' || product_id || '-' || season_code AS product_token
+FROM products
+"""

@@ -51,3 +51,20 @@ def season_age(season: Column | str, year_of_season: Column | str, sales_year: C
         .when(year <= y, F.lit("current"))
         .otherwise(F.lit("aged"))
     )
+
+
+# reference SQL (DuckDB) for the sales year 2017
+DECODE_SEASON_SQL = """
+SELECT product_id, season_code, season, season_year,
+       CASE WHEN season = 'special' THEN 'special' WHEN 2017 <= season_year THEN 'current' ELSE 'aged' END
+         AS season_age
+FROM (SELECT product_id, season_code,
+        CASE WHEN season_code = '' THEN 'NA' WHEN season_code LIKE 'C%' THEN 'basic'
+             WHEN season_code LIKE 'F%' THEN 'fall' WHEN season_code LIKE 'H%' THEN 'winter'
+             WHEN season_code LIKE 'U%' THEN 'summer' WHEN season_code LIKE 'S%' THEN 'spring'
+             ELSE 'special' END AS season,
+        CASE WHEN regexp_full_match(season_code, '[FHUS][2-9]') THEN 2010 + CAST(substr(season_code, 2) AS INT)
+             WHEN regexp_full_match(season_code, 'C([3-9]|10)') THEN 2009 + CAST(substr(season_code, 2) AS INT)
+             ELSE 0 END AS season_year
+      FROM products)
+"""

@@ -318,3 +318,79 @@ class ElasticityStage:
 
     def _build_price_elasticities(self):
         return price_elasticities(self.cross_elasticities, self.class_support)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one view per input table
+
+PEERS_SQL = "SELECT DISTINCT store_a, store_b FROM similar_stores"
+
+PEER_CLASS_SALES_SQL = f"""
+SELECT pr.store_a, p.soar_no, p.div_no, p.ln_no, p.cls_no,
+       p.soar_no || '_' || p.div_no || '_' || p.ln_no || '_' || p.cls_no AS class_key,
+       CAST(year(t.tran_date) * 100 + CAST(strftime(t.tran_date, '%U') AS INTEGER) AS INTEGER) AS wk,
+       ln(sum(t.qty)) AS log_units
+FROM transactions t JOIN products p ON p.product_id = t.product_id
+JOIN ({PEERS_SQL}) pr ON pr.store_b = t.store
+WHERE t.tran_date > DATE '2017-04-01' AND t.tran_date < DATE '2018-03-31' AND t.format IN ('A', 'B', 'C', 'D', 'M')
+  AND t.banner = 'S' AND t.tran_type = 'S' AND t.div_no NOT IN (0, 79) AND t.qty > 0
+  AND p.soar_no BETWEEN 101 AND 105
+GROUP BY ALL
+"""
+
+
+def _weekly_item_price_sql(prices_sql: str) -> str:
+    return f"""
+SELECT ph.store, p.soar_no, ph.div_no, p.ln_no, p.cls_no, ph.item_no, ph.sku_no, ph.product_id,
+       CAST(year(ph.start_date) * 100 + CAST(strftime(ph.start_date, '%U') AS INTEGER) AS INTEGER) AS price_wk,
+       min(ph.price) AS price
+FROM ({prices_sql}) ph JOIN products p ON p.product_id = ph.product_id
+WHERE ph.start_date BETWEEN DATE '2017-04-01' AND DATE '2018-03-31' AND p.soar_no BETWEEN 101 AND 105
+GROUP BY ALL
+"""
+
+
+def _typed_prices_sql() -> str:
+    from shelfwise.sources.prices import LOAD_PRICE_HISTORY_SQL
+    return LOAD_PRICE_HISTORY_SQL
+
+
+WEEKLY_ITEM_PRICE_SQL = _weekly_item_price_sql(_typed_prices_sql())
+
+PEER_CLASS_PRICE_SQL = f"""
+SELECT pr.store_a, w.soar_no, w.div_no, w.ln_no, w.cls_no,
+       w.soar_no || '_' || w.div_no || '_' || w.ln_no || '_' || w.cls_no AS class_key, w.price_wk,
+       ln(avg(w.price)) AS log_price
+FROM ({WEEKLY_ITEM_PRICE_SQL}) w JOIN ({PEERS_SQL}) pr ON pr.store_b = w.store
+WHERE w.price > 0
+GROUP BY ALL
+"""
+
+PRICE_INTERVALS_SQL = f"""
+SELECT *, coalesce(lead(price_wk) OVER (PARTITION BY store_a, class_key ORDER BY price_wk), 999999) AS next_wk
+FROM ({PEER_CLASS_PRICE_SQL})
+"""
+
+DEMAND_PRICE_PANEL_SQL = f"""
+SELECT s.*, i.log_price
+FROM ({PEER_CLASS_SALES_SQL}) s LEFT JOIN ({PRICE_INTERVALS_SQL}) i
+  ON i.store_a = s.store_a AND i.class_key = s.class_key AND i.price_wk <= s.wk AND s.wk < i.next_wk
+"""
+
+
+def _job_panel_sql() -> str:
+    from shelfwise.plans.jobs import JOB_GRID_SQL
+    return f"""
+SELECT g.store_a, g.soar_no, g.div_group, g.season, p.div_no, p.class_key, p.wk, p.log_units, p.log_price
+FROM ({DEMAND_PRICE_PANEL_SQL}) p JOIN ({JOB_GRID_SQL}) g
+  ON g.store_a = p.store_a AND g.soar_no = p.soar_no AND g.div_no = p.div_no
+"""
+
+
+JOB_PANEL_SQL = _job_panel_sql()
+
+CLASS_SUPPORT_SQL = f"""
+SELECT store_a, soar_no, div_group, season, class_key,
+       count(DISTINCT CASE WHEN log_price IS NOT NULL THEN wk END) AS priced_weeks,
+       count(DISTINCT CASE WHEN log_price IS NOT NULL THEN wk END) >= 30 AS kept
+FROM ({JOB_PANEL_SQL}) GROUP BY 1, 2, 3, 4, 5
+"""

@@ -125,3 +125,95 @@ def profit_potential_top(existing: DataFrame, n: int = 10) -> DataFrame:
     w = Window.partitionBy(*g).orderBy(F.col("potential_profit").desc_nulls_last(), F.col("product_id").asc())
     ranked = rows.withColumn("potential_profit", profit).withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.filter(F.col("rank") <= n).select("store_a", "div_no", "rank", "product_id", "potential_profit")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one view per input table
+
+def _store_products_sql() -> str:
+    from shelfwise.operators.candidates import STORE_PRODUCTS_SQL
+    return STORE_PRODUCTS_SQL
+
+
+def _job_grid_sql() -> str:
+    from shelfwise.plans.jobs import JOB_GRID_SQL
+    return JOB_GRID_SQL
+
+
+SP_COLUMNS_SQL = ("sp.store, sp.div_no, sp.div_name, sp.ln_no, sp.ln_desc, sp.cls_no, sp.cls_desc, sp.product_id, "
+                  "sp.item_no, sp.product_desc, sp.list_price, sp.cost, sp.units, sp.cluster_max, sp.type, "
+                  "sp.sell_thru, sp.otd_amt, sp.otd_pc, sp.sim_mem_cnt, sp.max_sim_mem_cnt, sp.peer_div_units, "
+                  "sp.store_div_units")
+
+DEDUPE_PRODUCTS_SQL = f"""
+SELECT * EXCLUDE (r) FROM (
+  SELECT g.store_a, g.soar_no, g.div_group, g.season, {SP_COLUMNS_SQL},
+         row_number() OVER (PARTITION BY g.store_a, g.soar_no, g.div_group, g.season, sp.product_id
+                            ORDER BY CASE WHEN sp.type = 'existing' THEN 0 ELSE 1 END, sp.store) AS r
+  FROM ({_store_products_sql()}) sp JOIN ({_job_grid_sql()}) g
+    ON g.store_a = sp.store_a AND g.soar_no = sp.soar_no AND g.div_no = sp.div_no)
+WHERE r = 1
+"""
+
+SCALED_SQL = f"""
+SELECT *, CASE WHEN type = 'new' AND peer_div_units <> 0 AND max_sim_mem_cnt <> 0
+               THEN cluster_max * (store_div_units / peer_div_units + sim_mem_cnt / max_sim_mem_cnt) / 2 END
+            AS cluster_max_old
+FROM ({DEDUPE_PRODUCTS_SQL})
+"""
+
+SCALE_PEER_DEMAND_SQL = f"""
+SELECT store_a, soar_no, div_group, season, product_id, type, cluster_max_old FROM ({SCALED_SQL})
+"""
+
+GATE_SQL = f"""
+WITH s AS ({SCALED_SQL}),
+m AS (SELECT store_a, soar_no, div_group, season, median(units) AS median_units FROM s WHERE type = 'existing'
+      GROUP BY 1, 2, 3, 4)
+SELECT s.* EXCLUDE (type),
+       CASE WHEN s.type = 'existing' THEN 'existing' WHEN s.cluster_max_old > m.median_units THEN 'new'
+            ELSE 'new-lessthanmedian' END AS type,
+       m.median_units
+FROM s LEFT JOIN m ON m.store_a = s.store_a AND m.soar_no = s.soar_no AND m.div_group = s.div_group
+                  AND m.season = s.season
+WHERE s.type = 'existing' OR (s.cluster_max_old IS NOT NULL AND m.median_units IS NOT NULL)
+"""
+
+MEDIAN_GATE_SQL = f"""
+SELECT store_a, soar_no, div_group, season, product_id, type, cluster_max_old, median_units FROM ({GATE_SQL})
+"""
+
+SCORED_SQL = f"""
+WITH g AS (SELECT * FROM ({GATE_SQL}) WHERE type IN ('new', 'existing')),
+j AS (SELECT store_a, soar_no, div_group, season, avg(otd_pc) AS avg_otd, avg(sell_thru) AS avg_st FROM g
+      GROUP BY 1, 2, 3, 4),
+p AS (SELECT g.*, j.avg_otd, coalesce(g.otd_amt, g.list_price * j.avg_otd) AS price,
+             coalesce(g.sell_thru, j.avg_st) AS sell_thru_imputed
+      FROM g JOIN j ON j.store_a = g.store_a AND j.soar_no = g.soar_no AND j.div_group = g.div_group
+                   AND j.season = g.season)
+SELECT *, potential_units * (price - cost) AS potential_profit,
+       soar_no || '_' || div_no || '_' || ln_no || '_' || cls_no AS class_key
+FROM (SELECT *, (CASE WHEN units = 0 THEN cluster_max ELSE units END) * (exp(2 * sell_thru_imputed) - 1)
+                  AS potential_units FROM p)
+"""
+
+IMPUTE_PRICE_SQL = f"SELECT store_a, soar_no, div_group, season, product_id, avg_otd, price FROM ({SCORED_SQL})"
+IMPUTE_SELL_THROUGH_SQL = (f"SELECT store_a, soar_no, div_group, season, product_id, sell_thru_imputed "
+                           f"FROM ({SCORED_SQL})")
+POTENTIAL_PROFIT_SQL = (f"SELECT store_a, soar_no, div_group, season, product_id, potential_units, potential_profit "
+                        f"FROM ({SCORED_SQL})")
+
+
+def _class_support_sql() -> str:
+    from shelfwise.operators.elasticity import CLASS_SUPPORT_SQL
+    return CLASS_SUPPORT_SQL
+
+
+# the elasticity matrix of a job covers every class of its panel, so its classes are the class-support rows
+ELIGIBLE_PRODUCTS_SQL = f"""
+SELECT s.store_a, s.soar_no, s.div_group, s.season, s.product_id, s.class_key, s.potential_profit
+FROM ({SCORED_SQL}) s
+WHERE s.potential_profit > 0 AND EXISTS (
+  SELECT 1 FROM ({_class_support_sql()}) c
+  WHERE c.store_a = s.store_a AND c.soar_no = s.soar_no AND c.div_group = s.div_group AND c.season = s.season
+    AND c.class_key = s.class_key)
+"""

@@ -44,3 +44,11 @@ def job_grid(stores: DataFrame, soar: int = DEFAULT.soar, season: str = DEFAULT.
 
 def job_keys(grid: DataFrame) -> DataFrame:
     return grid.select(*JOB_KEY).distinct()
+
+
+# reference SQL (DuckDB) for the default grid: business unit 103, season fw, groups 38 and 41_43, without 9300
+JOB_GRID_SQL = """
+SELECT s.store AS store_a, CAST(103 AS BIGINT) AS soar_no, g.div_group, 'fw' AS season, CAST(g.div_no AS BIGINT) AS div_no
+FROM (SELECT DISTINCT store FROM stores WHERE store <> 9300) s
+CROSS JOIN (VALUES ('38', 38), ('41_43', 41), ('41_43', 43)) g(div_group, div_no)
+"""

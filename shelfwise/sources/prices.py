@@ -50,3 +50,26 @@ def load_price_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.col(f"_raw_{c}").alias(c) for c in PRICE_COLUMNS], "bad_field"
     )
     return good, bad
+
+
+# reference SQL (DuckDB): the typed rows, restated over the raw export view
+LOAD_PRICE_HISTORY_SQL = r"""
+WITH t AS (
+  SELECT regexp_replace(store, '^\s+|\s+$', '', 'g') AS store, regexp_replace(div_no, '^\s+|\s+$', '', 'g') AS div_no,
+         regexp_replace(item_no, '^\s+|\s+$', '', 'g') AS item_no, regexp_replace(sku_no, '^\s+|\s+$', '', 'g') AS sku_no,
+         regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS product_id,
+         regexp_replace(start_date, '^\s+|\s+$', '', 'g') AS start_date,
+         regexp_replace(price, '^\s+|\s+$', '', 'g') AS price
+  FROM price_history)
+SELECT CAST(store AS BIGINT) AS store, CAST(div_no AS BIGINT) AS div_no, CAST(item_no AS BIGINT) AS item_no,
+       CAST(sku_no AS BIGINT) AS sku_no, CAST(product_id AS BIGINT) AS product_id,
+       CAST(start_date AS DATE) AS start_date, CAST(price AS DOUBLE) AS price
+FROM t
+WHERE regexp_full_match(store, '[0-9]+') AND try_cast(store AS BIGINT) IS NOT NULL
+  AND regexp_full_match(div_no, '[0-9]+') AND try_cast(div_no AS BIGINT) IS NOT NULL
+  AND regexp_full_match(item_no, '[0-9]+') AND try_cast(item_no AS BIGINT) IS NOT NULL
+  AND regexp_full_match(sku_no, '[0-9]+') AND try_cast(sku_no AS BIGINT) IS NOT NULL
+  AND regexp_full_match(product_id, '[0-9]+') AND try_cast(product_id AS BIGINT) IS NOT NULL
+  AND regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(start_date AS DATE) IS NOT NULL
+  AND regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?')
+"""

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
-from shelfwise.operators import candidates, history
+from shelfwise.functions import calendar, keys, season
+from shelfwise.operators import candidates, elasticity, history, scoring
+from shelfwise.plans import jobs
+from shelfwise.sources import prices
 from shelfwise.plans import entrypoints as q
 from tests.oracle_compare import assert_same_bag, connect
 
@@ -47,6 +50,25 @@ CASES = {
     "member_week_sales": history.MEMBER_WEEK_SALES_SQL,
     "product_taxonomy": history.PRODUCT_TAXONOMY_SQL,
     "choice_dataset": history.CHOICE_DATASET_SQL,
+    "calendar_week": calendar.CALENDAR_WEEK_SQL,
+    "fiscal_week": calendar.FISCAL_WEEK_SQL,
+    "hierarchy_keys": keys.HIERARCHY_KEYS_SQL,
+    "decode_season": season.DECODE_SEASON_SQL,
+    "job_grid": jobs.JOB_GRID_SQL,
+    "load_price_history": prices.LOAD_PRICE_HISTORY_SQL,
+    "peer_class_sales": elasticity.PEER_CLASS_SALES_SQL,
+    "weekly_item_price": elasticity.WEEKLY_ITEM_PRICE_SQL,
+    "peer_class_price": elasticity.PEER_CLASS_PRICE_SQL,
+    "price_intervals": elasticity.PRICE_INTERVALS_SQL,
+    "demand_price_panel": elasticity.DEMAND_PRICE_PANEL_SQL,
+    "class_support": elasticity.CLASS_SUPPORT_SQL,
+    "dedupe_products": scoring.DEDUPE_PRODUCTS_SQL,
+    "scale_peer_demand": scoring.SCALE_PEER_DEMAND_SQL,
+    "median_gate": scoring.MEDIAN_GATE_SQL,
+    "impute_price": scoring.IMPUTE_PRICE_SQL,
+    "impute_sell_through": scoring.IMPUTE_SELL_THROUGH_SQL,
+    "potential_profit": scoring.POTENTIAL_PROFIT_SQL,
+    "eligible_products": scoring.ELIGIBLE_PRODUCTS_SQL,
 }
 
 
