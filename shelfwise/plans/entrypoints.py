@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, JOB_KEY
 from shelfwise.functions.calendar import calendar_week as _cal_week
-from shelfwise.functions.calendar import sku_to_product, with_fiscal_week
+from shelfwise.functions.calendar import with_fiscal_week
 from shelfwise.functions.keys import class_key as _class_key
 from shelfwise.functions.keys import div_ln, div_ln_cls, product_token
 from shelfwise.functions.season import season_age, season_name, season_year

@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 
-from shelfwise.config import DEFAULT
 from shelfwise.operators import elasticity as el
 from shelfwise.operators import regression
 from tests.conftest import rows_of

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import calendar_week, sku_to_product
 from shelfwise.functions.keys import class_key, product_token

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shelfwise.operators import history as h
 from tests.conftest import FakeTables, rows_of

@@ -2,8 +2,6 @@ import itertools
 import math
 import random
 
-import numpy as np
-import pandas as pd
 import pytest
 
 from shelfwise.config import DEFAULT
