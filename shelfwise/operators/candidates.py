@@ -116,24 +116,49 @@ def member_product_units(transactions: DataFrame, profile: str, cfg: PlanConfig
     )
 
 
-def lookalike_purchases(pool: DataFrame, transactions: DataFrame, products: DataFrame,
-                        cfg: PlanConfig = DEFAULT) -> DataFrame:
-    """What each store's look-alike shoppers bought at *other* stores, per product.
-
-    A till line reached through two pool rows counts twice, as the pool defines it. Lines are aggregated to
-    member x store x product before the fan-out over pool rows, so the join multiplies aggregates, not lines.
+def _lookalike_by_neighbour(pool: DataFrame, transactions: DataFrame, products: DataFrame,
+                            cfg: PlanConfig) -> DataFrame:
+    """Phase one of the look-alike purchases: units and selling stores per (store_a, product, neighbour).
+
+    A line reached through ``m`` pool rows counts ``m`` times, so the pool is first collapsed to
+    (store_a, neighbour, m) and purchases are multiplied by ``m``: the join then emits one row per distinct
+    look-alike and purchase instead of one per pool path. Purchases are aggregated to member x store x product
+    before the join.
     """
     bought = member_product_units(transactions, "lookalike", cfg)
     cat = _catalogue(products, "lookalike", cfg).select("product_id")
     bought = bought.join(cat, "product_id", "left_semi")
-    joined = pool.select("store_a", "num_sim_mem", "neighbour_id").join(
-        bought.withColumnRenamed("member_id", "neighbour_id"), "neighbour_id", "inner"
-    ).filter(F.col("store") != F.col("store_a"))
-    agg = joined.groupBy("store_a", "product_id").agg(
-        F.first("num_sim_mem").alias("num_sim_mem"),
-        F.array_join(F.array_sort(F.collect_set("store")).cast("array<string>"), ",").alias("store_pool"),
-        F.count_distinct("neighbour_id").alias("num_mem"),
-        F.sum("qty").alias("units"),
+    paths = pool.groupBy("store_a", "neighbour_id").agg(
+        F.count(F.lit(1)).alias("_paths"), F.max("num_sim_mem").alias("num_sim_mem")
+    )
+    joined = paths.join(bought.withColumnRenamed("member_id", "neighbour_id"), "neighbour_id", "inner").filter(
+        F.col("store") != F.col("store_a")
+    )
+    return joined.groupBy("store_a", "product_id", "neighbour_id").agg(
+        F.max("num_sim_mem").alias("num_sim_mem"),
+        F.sum(F.col("qty") * F.col("_paths")).alias("qty"),
+        F.collect_set("store").alias("_stores"),
+    )
+
+
+def _store_pool(stores_col: str = "_stores"):
+    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list(stores_col))))
+    return F.array_join(merged.cast("array<string>"), ",").alias("store_pool")
+
+
+def lookalike_purchases(pool: DataFrame, transactions: DataFrame, products: DataFrame,
+                        cfg: PlanConfig = DEFAULT) -> DataFrame:
+    """What each store's look-alike shoppers bought at *other* stores, per product: the selling stores in
+    numeric order, the distinct buying neighbours and the units (a line reached through two pool rows counts
+    twice), kept when units are positive.
+
+    Two-phase aggregation: per neighbour first (each neighbour then counts once), then per product, so no
+    distinct aggregate is needed.
+    """
+    per_nb = _lookalike_by_neighbour(pool, transactions, products, cfg)
+    agg = per_nb.groupBy("store_a", "product_id").agg(
+        F.max("num_sim_mem").alias("num_sim_mem"), _store_pool(),
+        F.count(F.lit(1)).alias("num_mem"), F.sum("qty").alias("units"),
     ).filter(F.col("units") > 0)
     hier = products.select("product_id", *HIERARCHY, "product_desc")
     return agg.join(hier, "product_id", "inner").select(*LOOKALIKE_COLUMNS)
@@ -147,15 +172,9 @@ def lookalike_purchases_approx(pool: DataFrame, transactions: DataFrame, product
     ``lg_k=14`` gives a relative standard error below 1% for large ones. Sketches merge across partitions, so
     no group's buyers are ever gathered in one place.
     """
-    bought = member_product_units(transactions, "lookalike", cfg)
-    cat = _catalogue(products, "lookalike", cfg).select("product_id")
-    bought = bought.join(cat, "product_id", "left_semi")
-    joined = pool.select("store_a", "num_sim_mem", "neighbour_id").join(
-        bought.withColumnRenamed("member_id", "neighbour_id"), "neighbour_id", "inner"
-    ).filter(F.col("store") != F.col("store_a"))
-    agg = joined.groupBy("store_a", "product_id").agg(
-        F.first("num_sim_mem").alias("num_sim_mem"),
-        F.array_join(F.array_sort(F.collect_set("store")).cast("array<string>"), ",").alias("store_pool"),
+    per_nb = _lookalike_by_neighbour(pool, transactions, products, cfg)
+    agg = per_nb.groupBy("store_a", "product_id").agg(
+        F.max("num_sim_mem").alias("num_sim_mem"), _store_pool(),
         F.hll_sketch_estimate(F.hll_sketch_agg("neighbour_id", lg_k)).cast("long").alias("num_mem"),
         F.sum("qty").alias("units"),
     ).filter(F.col("units") > 0)

@@ -83,10 +83,24 @@ class PlanStage:
 
     SAVED = ("dedupe_products", "median_gate", "scored", "greedy_assortment")
 
+    def _prepare_inputs(self):
+        """Materialise the candidate and elasticity stages. They are independent, so with stage tables their
+        Spark jobs are submitted from two threads and run side by side on the cluster."""
+        if self.stages is None:
+            return
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(lambda: self.candidates.store_products),
+                    pool.submit(lambda: self.elasticity.price_elasticities)]
+            for f in done:
+                f.result()
+
     def _build_store_products(self):
+        self._prepare_inputs()
         return self.candidates.store_products
 
     def _build_price_elasticities(self):
+        self._prepare_inputs()
         return self.elasticity.price_elasticities
 
     def _build_dedupe_products(self):
