@@ -289,6 +289,19 @@ class HistoryStage:
     def ids(self) -> dict[str, DataFrame]:
         return {lv: getattr(self, f"assortment_ids_{_level_name(lv)}") for lv in LEVELS}
 
+    def materialise(self) -> None:
+        """Write the set tables, dictionaries and member purchases. The four levels and the member purchases
+        are independent chains, so their Spark jobs are submitted from several threads at once."""
+        if self.stages is None:
+            return
+        from concurrent.futures import ThreadPoolExecutor
+        self.offered_products  # shared by every level; built once before the fan-out
+        tasks = [lambda lv=lv: getattr(self, f"assortment_ids_{_level_name(lv)}") for lv in LEVELS]
+        tasks.append(lambda: self.member_week_sales)
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            for f in [pool.submit(t) for t in tasks]:
+                f.result()
+
     def _build_scope_divisions(self):
         return scope_divisions(self.t.merch_hierarchy, self.cfg.scope_words)
 

@@ -457,7 +457,6 @@ def product_taxonomy(spark, root):
 def choice_dataset(spark, root):
     """Whole history job: the four set tables, the four dictionaries and the choice dataset are written."""
     h = HistoryStage(_tables(spark, root), stages=StageTables(spark, _out(spark, "choice_dataset")))
-    h.sets()
-    h.ids()
+    h.materialise()
     return h.stages.save("choice_dataset", h.choice_dataset)
 

@@ -7,6 +7,7 @@ loss: a lost task re-reads the stage instead of recomputing the chain. Each run
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,21 @@ class StageTables:
         self.spark = spark
         self.root = root or stage_path(spark, "stages", uuid.uuid4().hex)
         self.saved: dict[str, DataFrame] = {}
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        if name in self.saved:
-            return self.saved[name]
-        path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out = self.spark.read.parquet(path)
-        self.saved[name] = out
-        return out
+        """Write a stage once, even when several threads build it at the same time."""
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name in self.saved:
+                return self.saved[name]
+            path = f"{self.root}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            out = self.spark.read.parquet(path)
+            self.saved[name] = out
+            return out
 
 
 class Lazy:
