@@ -41,6 +41,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _concurrently(*writes) -> None:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure."""
+    if len(writes) <= 1:
+        for w in writes:
+            w()
+        return
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a partitioned table with its known schema, so partition values keep their types (a division
     group such as ``38`` stays a string) and columns keep their order."""
@@ -68,10 +80,13 @@ def export_per_store(spark: SparkSession, store_products: DataFrame, path: str)
 
 def run_elasticities(stage: ElasticityStage, out: str) -> DataFrame:
     """Panel table per job, wide price matrix per job, elasticity CSV per job; returns the elasticities."""
-    write_table(stage.job_panel, f"{out}/panel", partition_by=J)
-    write_csv_per_key(price_matrix(stage.job_panel), f"{out}/price_matrix_csv", J)
-    write_csv_per_key(stage.price_elasticities, f"{out}/elasticities_csv", J)
-    return stage.price_elasticities
+    elasticities = stage.price_elasticities
+    _concurrently(
+        lambda: write_table(stage.job_panel, f"{out}/panel", partition_by=J),
+        lambda: write_csv_per_key(price_matrix(stage.job_panel), f"{out}/price_matrix_csv", J),
+        lambda: write_csv_per_key(elasticities, f"{out}/elasticities_csv", J),
+    )
+    return elasticities
 
 
 def run_plan(stage: PlanStage, out: str, csv: bool = True, results: bool = True) -> DataFrame:
@@ -85,10 +100,12 @@ def run_plan(stage: PlanStage, out: str, csv: bool = True, results: bool = True)
     log = job_keys(stage.grid).select(*J, F.lit(started).alias("started"), F.lit(finished).alias("finished"))
     log.write.mode("append").parquet(f"{out}/plan_runs")
     written = read_partitioned(spark, f"{out}/plan", PLAN_SCHEMA).join(F.broadcast(job_keys(stage.grid)), J, "left_semi")
+    exports = []
     if csv:
-        write_csv_per_key(written, f"{out}/plan_csv", J)
+        exports.append(lambda: write_csv_per_key(written, f"{out}/plan_csv", J))
     if results:
-        append_results(written, f"{out}/results", RESULT_KEYS)
+        exports.append(lambda: append_results(written, f"{out}/results", RESULT_KEYS))
+    _concurrently(*exports)
     return written
 
 
