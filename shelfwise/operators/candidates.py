@@ -83,9 +83,14 @@ def nearest_members(similar_members: DataFrame, top: DataFrame, k: int = DEFAULT
         .withColumn("_sr", F.row_number().over(sim_order))
         .filter(F.col("_sr") <= k)
     )
-    joined = near.join(
-        top.select("member_id", F.col("store").alias("store_b")), "member_id", "inner"
-    ).select(F.col("store").alias("store_a"), "member_id", "neighbour_id", "distance", "store_b")
+    # Likewise, within one similarity row the pairs run in store_b order, so only a member's k lowest top
+    # stores can appear: the fan-out is bounded by k stores per member however many stores rank it.
+    tops = top.select("member_id", F.col("store").alias("store_b")).withColumn(
+        "_br", F.row_number().over(Window.partitionBy("member_id").orderBy("store_b"))
+    ).filter(F.col("_br") <= k).drop("_br")
+    joined = near.join(tops, "member_id", "inner").select(
+        F.col("store").alias("store_a"), "member_id", "neighbour_id", "distance", "store_b"
+    )
     w = Window.partitionBy("store_a", "member_id").orderBy(
         F.col("distance").asc_nulls_last(), F.col("neighbour_id").asc(), F.col("store_b").asc()
     )
@@ -225,10 +230,12 @@ def product_inventory(inventory: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFr
 
 def product_receipts(receipts: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Units received per product and store in the stock window; identical receipt rows count once."""
-    rows = receipts.filter(F.col("day").between(F.lit(cfg.stock_from), F.lit(cfg.stock_to))).distinct()
-    return rows.groupBy(sku_to_product("sku_id").alias("product_id"), "store").agg(
-        F.sum("units").alias("receipt_units")
+    # one shuffle: partitioning by (product, store) serves both the de-duplication and the sum
+    rows = receipts.filter(F.col("day").between(F.lit(cfg.stock_from), F.lit(cfg.stock_to))).withColumn(
+        "product_id", sku_to_product("sku_id")
     )
+    rows = rows.repartition("product_id", "store").distinct()
+    return rows.groupBy("product_id", "store").agg(F.sum("units").alias("receipt_units"))
 
 
 def never_stocked(gaps: DataFrame, receipts_by_product: DataFrame, stock: DataFrame,

@@ -74,7 +74,10 @@ def weekly_receipts(receipts: DataFrame, calendar: DataFrame, skus: DataFrame, c
                     ) -> DataFrame:
     """Units and cost received per SKU, store and fiscal week; identical receipt rows count once."""
     rows = receipts.filter(F.col("day").between(F.lit(cfg.history_receipts_from), F.lit(cfg.history_receipts_to)))
-    rows = rows.join(skus.select("sku_id"), "sku_id", "left_semi").distinct()
+    # partitioning by (sku, store) serves the de-duplication, the broadcast calendar join keeps it, and the
+    # weekly sum reuses it; the SKU list grows with the catalogue, so its join strategy is left to AQE
+    rows = rows.join(skus.select("sku_id"), "sku_id", "left_semi")
+    rows = rows.repartition("sku_id", "store").distinct()
     rows = with_fiscal_week(rows, calendar, "day")
     return rows.groupBy("sku_id", "store", "wk").agg(
         F.sum("units").alias("ttl_receipt_units"), F.sum("cost").alias("ttl_receipt_cost")

@@ -82,3 +82,19 @@ def test_product_inventory_buckets_positive_only(spark):
     t = FakeTables(spark, inventory=inv)
     r = rows_of(cand.product_inventory(t.inventory))[0]
     assert (r["on_hand"], r["damaged"], r["in_transit"], r["on_order"]) == (5, 2, 3, 4)
+
+
+def test_nearest_members_equals_plain_ranking(spark):
+    rng = random.Random(7)
+    sim = [(s, m, rng.randint(100, 130), rng.choice([None, 0.1, 0.2, 0.2, 0.5]))
+           for s in range(1, 6) for m in range(20) for _ in range(rng.randint(0, 8))]
+    top = [(s, m, 1, 1) for m in range(20) for s in rng.sample(range(1, 15), rng.randint(1, 12))]
+    sim_df = spark.createDataFrame(sim, "store long, member_id long, neighbour_id long, distance double")
+    top_df = spark.createDataFrame(top, "store long, member_id long, units long, mem_rank long")
+    got = sorted(map(tuple, cand.nearest_members(sim_df, top_df, k=3).collect()), key=repr)
+    joined = sim_df.join(top_df.select("member_id", F.col("store").alias("store_b")), "member_id").select(
+        F.col("store").alias("store_a"), "member_id", "neighbour_id", "distance", "store_b")
+    w = Window.partitionBy("store_a", "member_id").orderBy(
+        F.col("distance").asc_nulls_last(), "neighbour_id", "store_b")
+    want = joined.withColumn("rnk", F.row_number().over(w).cast("long")).filter("rnk <= 3")
+    assert got == sorted(map(tuple, want.collect()), key=repr)
