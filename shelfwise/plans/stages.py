@@ -38,9 +38,3 @@ class StageTables:
             self.saved[name] = out
             return out
 
-
-class Lazy:
-    """No-op stand-in: stages stay lazy and are planned as one job."""
-
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        return df

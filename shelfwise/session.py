@@ -48,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
         return found.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

@@ -26,7 +26,8 @@ DEFAULT_LATENESS = "12 weeks"
 
 
 def _event_week(df: DataFrame) -> DataFrame:
-    ts = F.to_timestamp(F.col("tran_date"))
+    # midnight UTC of the sale date, independent of the session time zone, so windows align with weeks
+    ts = F.timestamp_seconds(F.unix_date(F.col("tran_date")).cast("long") * F.lit(86400))
     return df.withColumn("_event_ts", ts)
 
 
@@ -93,7 +94,9 @@ def latest_totals(spark: SparkSession, out: str, keys: list[str], values: list[s
     latest = updates.groupBy(*keys, "_week_start").agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    # each window holds a disjoint share of a key's lines; a week maps to one window, but summing keeps the
+    # result right whatever the alignment
+    return latest.groupBy(*keys).agg(*[F.sum(F.col(f"_v.{v}")).alias(v) for v in values])
 
 
 def weekly_sku_sales_result(spark: SparkSession, out: str) -> DataFrame:

@@ -70,3 +70,8 @@ def test_plan_ranks_are_contiguous(full_plan):
         F.count(F.lit(1)).alias("n"), F.max("rank").alias("mx"), F.count_distinct("rank").alias("d"))
     for r in picked.collect():
         assert r["n"] == r["mx"] == r["d"]
+
+
+def test_store_without_sales_plans_no_rows(spark, tables):
+    assert runs.plan_one_store(tables, 987654, "41_43", 103, stages=StageTables(spark)).count() == 0
+    assert runs.plan_one_store(tables, 9300, "41_43", 103, stages=StageTables(spark)).count() == 0
