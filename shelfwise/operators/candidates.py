@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, PlanConfig
 from shelfwise.functions.calendar import sku_to_product
-from shelfwise.operators.sales import line_predicate, product_predicate
+from shelfwise.operators.sales import product_predicate
 
 HIERARCHY = ("soar_no", "div_no", "div_name", "ln_no", "ln_desc", "cls_no", "cls_desc")
 
@@ -112,13 +112,48 @@ def lookalike_pool(nearest: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def candidate_line_totals(transactions: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
+    """One pass over the till lines of the candidate window for all four candidate profiles.
+
+    Lines are summed per member (NULL for anonymous lines), store and product, split by the three flags the
+    profiles differ in: shop format, neither selling nor ringing at the fulfilment centre, and regular or
+    promotional status. Every profile is then a filter and a re-sum of this much smaller table, so the till
+    table is scanned once instead of once per profile.
+    """
+    window = (F.col("tran_date") > F.lit(cfg.candidate_after)) & (F.col("tran_date") < F.lit(cfg.candidate_before))
+    common = (F.col("banner") == "S") & (F.col("tran_type") == "S") & ~F.col("div_no").isin(*cfg.non_merch_divisions)
+    return transactions.filter(window & common).groupBy(
+        "member_id", "store", "product_id",
+        F.col("format").isin(*cfg.shop_formats).alias("shop_format"),
+        ((F.col("store") != cfg.fulfilment_store) & (F.col("ringing_store") != cfg.fulfilment_store))
+        .alias("not_fulfilment"),
+        F.col("sold_status").isin(*cfg.regular_statuses).alias("regular_status"),
+    ).agg(F.sum("qty").alias("qty"), F.sum(F.col("qty") * F.col("otd_amt")).alias("qty_otd"))
+
+
+# profile -> flags it needs on the candidate totals (all four share the candidate window and common tests)
+TOTALS_FLAGS = {
+    "lookalike": ("shop_format", "member"),
+    "own": ("shop_format", "member", "not_fulfilment"),
+    "regular": ("not_fulfilment", "regular_status"),
+    "existing": ("shop_format", "not_fulfilment", "regular_status"),
+}
+
+
+def profile_totals(lines: DataFrame, profile: str, keys, cfg: PlanConfig = DEFAULT) -> DataFrame:
+    """Sums of qty (and qty x realised price) per ``keys`` for one profile, from till lines or from
+    ``candidate_line_totals``."""
+    if "shop_format" not in lines.columns:
+        lines = candidate_line_totals(lines, cfg)
+    cond = F.lit(True)
+    for flag in TOTALS_FLAGS[profile]:
+        cond = cond & (F.col("member_id").isNotNull() if flag == "member" else F.col(flag))
+    return lines.filter(cond).groupBy(*keys).agg(F.sum("qty").alias("qty"), F.sum("qty_otd").alias("qty_otd"))
+
+
 def member_product_units(transactions: DataFrame, profile: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Units per member, selling store and product for lines of a profile (line predicate only)."""
-    return (
-        transactions.filter(line_predicate(profile, cfg))
-        .groupBy("member_id", "store", "product_id")
-        .agg(F.sum("qty").alias("qty"))
-    )
+    return profile_totals(transactions, profile, ["member_id", "store", "product_id"], cfg).drop("qty_otd")
 
 
 def _lookalike_by_neighbour(pool: DataFrame, transactions: DataFrame, products: DataFrame,
@@ -191,10 +226,9 @@ def store_purchases(transactions: DataFrame, products: DataFrame, lookalike: Dat
                     cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Products the planned stores' own members bought there (own profile), units > 0."""
     planned = lookalike.select(F.col("store_a").alias("store")).distinct()
-    lines = transactions.filter(line_predicate("own", cfg))
     # planned stores are bounded by the stores table
-    lines = lines.join(F.broadcast(planned), "store", "left_semi")
-    agg = lines.groupBy("store", "product_id").agg(F.sum("qty").alias("units"))
+    agg = profile_totals(transactions, "own", ["store", "product_id"], cfg).join(
+        F.broadcast(planned), "store", "left_semi").select("store", "product_id", F.col("qty").alias("units"))
     cat = _catalogue(products, "own", cfg).select("product_id", *HIERARCHY, "product_desc")
     return agg.join(cat, "product_id", "inner").filter(F.col("units") > 0).select(
         "store", *HIERARCHY, "product_id", "product_desc", "units"
@@ -253,9 +287,8 @@ def never_stocked(gaps: DataFrame, receipts_by_product: DataFrame, stock: DataFr
 
 def regular_sales(transactions: DataFrame, products: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Regular and promotional units per store and product in the candidate window, units > 0."""
-    agg = transactions.filter(line_predicate("regular", cfg)).groupBy("store", "product_id").agg(
-        F.sum("qty").alias("units")
-    )
+    agg = profile_totals(transactions, "regular", ["store", "product_id"], cfg).select(
+        "store", "product_id", F.col("qty").alias("units"))
     cat = _catalogue(products, "regular", cfg).select(
         "product_id", *HIERARCHY, "product_desc", "item_no", "list_price", "cost"
     )
@@ -327,10 +360,8 @@ def latest_on_hand(stock: DataFrame) -> DataFrame:
 def existing_products(transactions: DataFrame, products: DataFrame, on_hand: DataFrame,
                       cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Products each store already sells (existing profile), with sell-through and realised price."""
-    agg = transactions.filter(line_predicate("existing", cfg)).groupBy("store", "product_id").agg(
-        F.sum("qty").alias("units"),
-        F.sum(F.col("qty") * F.col("otd_amt")).alias("_qty_otd"),
-    )
+    agg = profile_totals(transactions, "existing", ["store", "product_id"], cfg).select(
+        "store", "product_id", F.col("qty").alias("units"), F.col("qty_otd").alias("_qty_otd"))
     cat = _catalogue(products, "existing", cfg).select(
         "product_id", *HIERARCHY, "item_no", "product_desc", "list_price", "cost"
     )
@@ -382,7 +413,11 @@ class CandidateStage:
         return value
 
     # stages read by several later operators
-    SAVED = ("lookalike_purchases", "never_stocked", "regular_sales", "existing_products", "store_products")
+    SAVED = ("line_totals", "lookalike_purchases", "never_stocked", "regular_sales", "existing_products",
+             "store_products")
+
+    def _build_line_totals(self):
+        return candidate_line_totals(self.t.transactions, self.cfg)
 
     def _build_top_members(self):
         return top_members(self.t.store_members, self.top_k)
@@ -394,13 +429,13 @@ class CandidateStage:
         return lookalike_pool(self.nearest_members, self.t.stores)
 
     def _build_lookalike_purchases(self):
-        return lookalike_purchases(self.lookalike_pool, self.t.transactions, self.t.products, self.cfg)
+        return lookalike_purchases(self.lookalike_pool, self.line_totals, self.t.products, self.cfg)
 
     def _build_lookalike_purchases_approx(self):
-        return lookalike_purchases_approx(self.lookalike_pool, self.t.transactions, self.t.products, self.cfg)
+        return lookalike_purchases_approx(self.lookalike_pool, self.line_totals, self.t.products, self.cfg)
 
     def _build_store_purchases(self):
-        return store_purchases(self.t.transactions, self.t.products, self.lookalike_purchases, self.cfg)
+        return store_purchases(self.line_totals, self.t.products, self.lookalike_purchases, self.cfg)
 
     def _build_assortment_gaps(self):
         return assortment_gaps(self.lookalike_purchases, self.store_purchases)
@@ -416,7 +451,7 @@ class CandidateStage:
                              self.cfg.stock_limit)
 
     def _build_regular_sales(self):
-        return regular_sales(self.t.transactions, self.t.products, self.cfg)
+        return regular_sales(self.line_totals, self.t.products, self.cfg)
 
     def _build_peer_candidate_sales(self):
         return peer_candidate_sales(self.t.similar_stores, self.lookalike_purchases, self.regular_sales,
@@ -435,7 +470,7 @@ class CandidateStage:
         return latest_on_hand(self.product_inventory)
 
     def _build_existing_products(self):
-        return existing_products(self.t.transactions, self.t.products, self.latest_on_hand, self.cfg)
+        return existing_products(self.line_totals, self.t.products, self.latest_on_hand, self.cfg)
 
     def _build_store_products(self):
         return store_products(self.new_candidates, self.existing_products)
