@@ -189,6 +189,8 @@ def _spread(reg_input: DataFrame) -> DataFrame:
     few tasks; an explicit partition count keeps every core busy. It also satisfies the grouping below, so no
     second exchange is added.
     """
+    from shelfwise.session import ship_package
+    ship_package(reg_input.sparkSession)
     n = int(reg_input.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return reg_input.repartition(n, *J, "class_1")
 

@@ -159,6 +159,8 @@ def greedy_assortment(eligible: DataFrame, multipliers: DataFrame, quota: DataFr
         .select(*J, "product_id", "class_key", "potential_profit", "quota")
     )
     signs = multipliers.select(*J, "class_1", "class_2", "sign")
+    from shelfwise.session import ship_package
+    ship_package(eligible.sparkSession)
     neutral, digits = cfg.neutral_diagonal, cfg.round_digits
     if cfg.interactions not in ("all", "seed"):
         raise ValueError(f"interactions must be 'all' or 'seed', not {cfg.interactions!r}")

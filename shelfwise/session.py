@@ -61,3 +61,31 @@ def work_dir(spark: SparkSession) -> str:
 
 def stage_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``shelfwise`` importable in the Python workers: grouped pandas functions call its code by name.
+
+    The package's modules are zipped once per application and added with ``addPyFile``, which Spark copies to
+    every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shelfwise
+    pkg = os.path.dirname(os.path.abspath(shelfwise.__file__))
+    fd, path = tempfile.mkstemp(prefix="shelfwise-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as z:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
