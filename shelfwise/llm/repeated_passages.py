@@ -1,8 +1,8 @@
 """Passages that repeat across documents, by a sparse suffix array.
 
 Suffixes are kept only where a stretch of words has the smallest hash among its neighbours, so copies of a passage keep
-the same suffixes wherever they stand. The kept suffixes of all documents are sorted, each is compared with the ones
-next to it, and matches are extended to the right and left by the words that travel with each suffix. Overlapping
+the same suffixes wherever they stand. The kept suffixes of all documents are sorted, neighbours
+are compared, and matches are extended to the left and right by the words that travel with each suffix. Overlapping
 matches in a document join into passages of any length.
 """
 
@@ -30,7 +30,7 @@ def _context(words: np.ndarray, at: np.ndarray, step: int, low: np.ndarray, high
     for k in range(AROUND):
         place = at + k * step
         inside = (place >= low) & (place < high)
-        byte = (words[np.clip(place, 0, len(words) - 1)] >> np.uint64(56)) | np.uint64(1)
+        byte = np.maximum(words[np.clip(place, 0, len(words) - 1)] >> np.uint64(56), np.uint64(1))
         out |= np.where(inside, byte, np.uint64(0)) << np.uint64(56 - 8 * k)
     return out
 
@@ -53,14 +53,12 @@ def kept_suffixes(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...
     return at, keys[at], _context(words, at + CORE, 1, first, end), _context(words, at - 1, -1, first, end)
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two contexts share before the first difference or end."""
-    out, same = np.zeros(len(a), np.int64), np.ones(len(a), bool)
-    for k in range(AROUND):
-        x = (a >> np.uint64(56 - 8 * k)) & np.uint64(255)
-        same &= (x != 0) & (x == (b >> np.uint64(56 - 8 * k)) & np.uint64(255))
-        out += same
-    return out
+def _first(context: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` nearest words of each context, and whether the text has as many."""
+    if not n:
+        return np.zeros_like(context), np.ones(len(context), bool)
+    part = context >> np.uint64(64 - 8 * n)
+    return part, part & np.uint64(255) != 0
 
 
 def _rows(texts: pa.Array) -> pa.Array:
@@ -90,49 +88,55 @@ def _rows(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), rows)
 
 
-def _neighbours(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of rows in the order of the suffix array: which repeat, and start and end in words of what they share."""
-    key, known, at = (rows[c].to_numpy() for c in ("key", "known", "at"))
-    right, left = (rows[c].to_numpy().view(np.uint64) for c in ("right", "left"))
-    alike = (key[1:] == key[:-1]) & ~known[1:] & ~known[:-1]
-    r = np.where(alike, _common(right[1:], right[:-1]), 0)
-    s = np.where(alike, _common(left[1:], left[:-1]), 0)
-    before, after = np.append(False, alike), np.append(alike, False)
-    previous = np.append(-1, r + s) > np.append(r + s, -1)
-    r = np.where(previous, np.append(0, r), np.append(r, 0))
-    s = np.where(previous, np.append(0, s), np.append(s, 0))
-    # Known repeats share all of their context.
-    r, s = np.where(known, _common(right, right), r), np.where(known, _common(left, left), s)
-    # With two or more others of the key, a longer match may stand further off: then the core alone is enough.
-    several = before & after | before & np.append(False, before[:-1]) | after & np.append(after[1:], False)
-    return known | (before | after) & (several | (r + s >= AROUND)), at - s, at + CORE + r
+def _extended(key: np.ndarray, right: np.ndarray, left: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far to the left and to the right of its core each suffix repeats; -1 to the left if it does not.
+
+    A core is ``AROUND`` words short of a passage. For each way of adding them on both sides, suffixes are sorted by what
+    they then hold, and equal neighbours are copies.
+    """
+    to_left, to_right = np.full(len(key), -1), np.zeros(len(key), np.int64)
+    for n in range(AROUND + 1):
+        (a, whole_a), (b, whole_b) = _first(left, n), _first(right, AROUND - n)
+        code = mixed(key + mixed(a + mixed(b)))
+        order = np.argsort(code)
+        same = code[order[1:]] == code[order[:-1]]
+        found = known.copy()
+        found[order] |= np.append(same, False) | np.append(False, same)
+        found &= whole_a & whole_b
+        to_left[found] = n
+        to_right = np.where(found, np.maximum(to_right, AROUND - n), to_right)
+    return to_left, to_right
 
 
 def _sorted_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare neighbours across the borders of batches.
+    """doc_id, start and end of every repeat, from all suffixes in order of their keys.
 
-    A row is judged by the two rows on either side. So the last two of a batch wait for the next one, and the two before
-    them come along as company.
+    The last key of a batch waits for the next one. Its rows are few: each batch of documents sends one for each
+    different context.
     """
-    rest, judged = None, 0
 
-    def found(rows: pa.Table, first: int, end: int) -> pa.RecordBatch:
-        repeats, start, stop = _neighbours(rows)
-        pick = first + np.flatnonzero(repeats[first:end])
+    def found(rows: pa.Table) -> pa.RecordBatch:
+        key = rows["key"].to_numpy()
+        alike = key[1:] == key[:-1]
+        rows = rows.filter(pa.array(rows["known"].to_numpy() | np.append(alike, False) | np.append(False, alike)))
+        key, right, left = (rows[c].to_numpy().view(np.uint64) for c in ("key", "right", "left"))
+        to_left, to_right = _extended(key, right, left, rows["known"].to_numpy())
+        pick = np.flatnonzero(to_left >= 0)
+        at = rows["at"].to_numpy()[pick]
         return pa.RecordBatch.from_arrays(
-            [rows["doc_id"].take(pa.array(pick)).combine_chunks(), pa.array(start[pick].astype(np.int32)),
-             pa.array(stop[pick].astype(np.int32))], ["doc_id", "start", "end"])
+            [rows["doc_id"].take(pa.array(pick)).combine_chunks(), pa.array((at - to_left[pick]).astype(np.int32)),
+             pa.array((at + CORE + to_right[pick]).astype(np.int32))], ["doc_id", "start", "end"])
 
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if rest is None else pa.concat_tables([rest, rows])
-        if len(rows) > 4:
-            yield found(rows, judged, len(rows) - 2)
-            rest, judged = rows.slice(len(rows) - 4), 2
-        else:
-            rest = rows
-    if rest is not None and len(rest):
-        yield found(rest, judged, len(rest))
+        last = int(np.searchsorted(batch["key"].to_numpy(), batch["key"][-1].as_py())) if len(batch) else 0
+        if last or rest and len(batch) and rest[-1]["key"][-1] != batch["key"][0]:
+            yield found(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+            rest = []
+        if last < len(batch):
+            rest.append(batch.slice(last))
+    if rest:
+        yield found(pa.Table.from_batches(rest))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -140,8 +144,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``passages`` are disjoint [start, end) ranges of words that also stand elsewhere, in another document or in the same
     one; ``n_repeated`` is the number of words in them. Words are runs of letters, digits and non-ASCII characters in
-    lower case. A stretch of at least ``CORE`` words found three times or more is reported too. Rows that repeat a doc_id
-    are one document; texts that are null or shorter share nothing.
+    lower case. Rows that repeat a doc_id are one document; texts that are null or shorter share nothing.
     """
     ship_package(docs.sparkSession)
 
