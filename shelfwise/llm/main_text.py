@@ -41,6 +41,8 @@ LABELS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcru
           "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 HEADERS = {"header", "masthead"}
 ARTICLE = {"article", "main"}
+# The end of the path of blocks that are links throughout; they count by themselves, not with their container.
+LINKS = "a"
 LEAST = 0.1
 
 
@@ -52,10 +54,11 @@ class Blocks:
         self.path: list[str] = []
         self.hidden = 0
         self.text: list[str] = []
+        self.in_link = False
+        self.plain = False
         at = 0
         while m := TOKEN.search(page, at):
-            if not self.hidden:
-                self.text.append(page[at:m.start()])
+            self.add(page[at:m.start()])
             at = m.end()
             name = (m[2] or m[5] or "").lower()
             if name in RAW and not (m[1] or m[4]):
@@ -65,14 +68,20 @@ class Blocks:
                 at = close.start() if close else len(page)
             elif name == "br":
                 self.text.append(" ")
+            elif name == "a":
+                self.in_link = not (m[1] or m[4])
             elif name and name not in INLINE:
                 self.end_block()
                 if name in CONTAINERS:
                     self.leave(name) if m[1] or m[4] else self.enter(name, m[3] or m[6] or "")
-        if not self.hidden:
-            self.text.append(page[at:])
+        self.add(page[at:])
         self.end_block()
 
+    def add(self, text: str) -> None:
+        if not self.hidden:
+            self.text.append(text)
+            self.plain |= not self.in_link and not text.isspace() and text != ""
+
     def enter(self, name: str, attributes: str) -> None:
         if name == "body":
             return
@@ -91,9 +100,9 @@ class Blocks:
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.text)).split())
-        self.text = []
         if text and not self.hidden:
-            self.found.append((tuple(self.path), text))
+            self.found.append((tuple(self.path) if self.plain else (*self.path, LINKS), text))
+        self.text, self.plain = [], False
 
 
 def main_text(page: str) -> str:
@@ -111,6 +120,7 @@ def main_text(page: str) -> str:
     scores = {}
     for path in {p for p, _ in blocks}:
         around = [path[:d] for d in range(1, len(path) + 1)] or [()]
+        around = [path] if path[-1:] == (LINKS,) else around
         fused = max((size[p][0] / chars * size[p][1] / marks) ** 0.5 for p in around)
         inside = any(p.split(".")[0] in ARTICLE for p in path)
         scores[path] = 1.0 if inside else fused * (LEAST if labelled else 1)
