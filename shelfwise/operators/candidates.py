@@ -156,9 +156,8 @@ def member_product_units(transactions: DataFrame, profile: str, cfg: PlanConfig
     return profile_totals(transactions, profile, ["member_id", "store", "product_id"], cfg).drop("qty_otd")
 
 
-def _lookalike_by_neighbour(pool: DataFrame, transactions: DataFrame, products: DataFrame,
-                            cfg: PlanConfig) -> DataFrame:
-    """Phase one of the look-alike purchases: units and selling stores per (store_a, product, neighbour).
+def _lookalike_lines(pool: DataFrame, transactions: DataFrame, products: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Units per (store_a, product, neighbour, selling store) that look-alikes bought at other stores.
 
     A line reached through ``m`` pool rows counts ``m`` times, so the pool is first collapsed to
     (store_a, neighbour, m) and purchases are multiplied by ``m``: the join then emits one row per distinct
@@ -171,19 +170,20 @@ def _lookalike_by_neighbour(pool: DataFrame, transactions: DataFrame, products:
     paths = pool.groupBy("store_a", "neighbour_id").agg(
         F.count(F.lit(1)).alias("_paths"), F.max("num_sim_mem").alias("num_sim_mem")
     )
-    joined = paths.join(bought.withColumnRenamed("member_id", "neighbour_id"), "neighbour_id", "inner").filter(
+    return paths.join(bought.withColumnRenamed("member_id", "neighbour_id"), "neighbour_id", "inner").filter(
         F.col("store") != F.col("store_a")
     )
-    return joined.groupBy("store_a", "product_id", "neighbour_id").agg(
-        F.max("num_sim_mem").alias("num_sim_mem"),
-        F.sum(F.col("qty") * F.col("_paths")).alias("qty"),
-        F.collect_set("store").alias("_stores"),
-    )
 
 
-def _store_pool(stores_col: str = "_stores"):
-    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list(stores_col))))
-    return F.array_join(merged.cast("array<string>"), ",").alias("store_pool")
+def _lookalike_totals(lines: DataFrame, products: DataFrame, buyers) -> DataFrame:
+    """One row per (store_a, product) with positive units; the set of selling stores is bounded by the stores table."""
+    agg = lines.groupBy("store_a", "product_id").agg(
+        F.max("num_sim_mem").alias("num_sim_mem"), F.collect_set("store").alias("_stores"),
+        buyers.alias("num_mem"), F.sum(F.col("qty") * F.col("_paths")).alias("units"),
+    ).filter(F.col("units") > 0)
+    agg = agg.withColumn("store_pool", F.array_join(F.array_sort("_stores").cast("array<string>"), ","))
+    hier = products.select("product_id", *HIERARCHY, "product_desc")
+    return agg.join(hier, "product_id", "inner").select(*LOOKALIKE_COLUMNS)
 
 
 def lookalike_purchases(pool: DataFrame, transactions: DataFrame, products: DataFrame,
@@ -191,17 +191,9 @@ def lookalike_purchases(pool: DataFrame, transactions: DataFrame, products: Data
     """What each store's look-alike shoppers bought at *other* stores, per product: the selling stores in
     numeric order, the distinct buying neighbours and the units (a line reached through two pool rows counts
     twice), kept when units are positive.
-
-    Two-phase aggregation: per neighbour first (each neighbour then counts once), then per product, so no
-    distinct aggregate is needed.
     """
-    per_nb = _lookalike_by_neighbour(pool, transactions, products, cfg)
-    agg = per_nb.groupBy("store_a", "product_id").agg(
-        F.max("num_sim_mem").alias("num_sim_mem"), _store_pool(),
-        F.count(F.lit(1)).alias("num_mem"), F.sum("qty").alias("units"),
-    ).filter(F.col("units") > 0)
-    hier = products.select("product_id", *HIERARCHY, "product_desc")
-    return agg.join(hier, "product_id", "inner").select(*LOOKALIKE_COLUMNS)
+    lines = _lookalike_lines(pool, transactions, products, cfg)
+    return _lookalike_totals(lines, products, F.count_distinct("neighbour_id"))
 
 
 def lookalike_purchases_approx(pool: DataFrame, transactions: DataFrame, products: DataFrame,
@@ -209,17 +201,11 @@ def lookalike_purchases_approx(pool: DataFrame, transactions: DataFrame, product
     """``lookalike_purchases`` with the distinct buyer count estimated by a mergeable HLL sketch.
 
     The DataSketches HLL keeps exact coupon lists while a group is small, so small counts come out exact;
-    ``lg_k=14`` gives a relative standard error below 1% for large ones. Sketches merge across partitions, so
-    no group's buyers are ever gathered in one place.
+    ``lg_k=14`` gives a relative standard error below 1% for large ones. Sketches are built before the shuffle and
+    merged after it, so rows are never grouped by buyer.
     """
-    per_nb = _lookalike_by_neighbour(pool, transactions, products, cfg)
-    agg = per_nb.groupBy("store_a", "product_id").agg(
-        F.max("num_sim_mem").alias("num_sim_mem"), _store_pool(),
-        F.hll_sketch_estimate(F.hll_sketch_agg("neighbour_id", lg_k)).cast("long").alias("num_mem"),
-        F.sum("qty").alias("units"),
-    ).filter(F.col("units") > 0)
-    hier = products.select("product_id", *HIERARCHY, "product_desc")
-    return agg.join(hier, "product_id", "inner").select(*LOOKALIKE_COLUMNS)
+    lines = _lookalike_lines(pool, transactions, products, cfg)
+    return _lookalike_totals(lines, products, F.hll_sketch_estimate(F.hll_sketch_agg("neighbour_id", lg_k)).cast("long"))
 
 
 def store_purchases(transactions: DataFrame, products: DataFrame, lookalike: DataFrame,
@@ -322,7 +308,8 @@ def peer_maxima(peer_sales: DataFrame) -> DataFrame:
     """Adds the best peer units per (store_a, product) and the highest peer similarity count per store_a."""
     best = peer_sales.groupBy("store_a", "product_id").agg(F.max("units").alias("cluster_max"))
     top_sim = peer_sales.groupBy("store_a").agg(F.max("sim_mem_cnt").alias("max_sim_mem_cnt"))
-    return peer_sales.join(best, ["store_a", "product_id"]).join(F.broadcast(top_sim), "store_a")
+    return peer_sales.join(best, ["store_a", "product_id"]).join(F.broadcast(top_sim), "store_a").select(
+        *peer_sales.columns, "cluster_max", "max_sim_mem_cnt")
 
 
 def division_units(regular: DataFrame) -> DataFrame:

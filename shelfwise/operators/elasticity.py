@@ -243,6 +243,23 @@ def price_elasticities(cross: DataFrame, support: DataFrame) -> DataFrame:
     return out.select(*J, "class_1", "class_2", value.alias("elasticity"))
 
 
+def class_elasticity_summary(stage: ElasticityStage) -> DataFrame:
+    """Every kept class's own elasticity with its window, the weeks fitted and the number of class prices in the fit.
+
+    A class without a negative own coefficient keeps its row without elasticity, window and weeks.
+    """
+    kept = stage.class_support.filter("kept").select(*J, "class_key", "priced_weeks")
+    regressors = kept.groupBy(*J).agg(F.count("*").alias("n_regressors"))
+    own = stage.own_elasticity.select(*J, "class_key", F.col("elasticity").alias("own_elasticity"), "start_wk", "end_wk")
+    weeks = stage.job_panel.select(*J, "class_key", "wk").distinct()
+    inside = F.col("wk").between(F.col("start_wk"), F.col("end_wk"))
+    fitted = own.join(weeks, J + ["class_key"]).groupBy(*J, "class_key").agg(F.count_if(inside).cast("int").alias("n_obs"))
+    return kept.join(own, J + ["class_key"], "left").join(fitted, J + ["class_key"], "left").join(regressors, J).select(
+        *J, "class_key", "priced_weeks", "own_elasticity", F.col("start_wk").cast("int").alias("start_wk"),
+        F.col("end_wk").cast("int").alias("end_wk"),
+        F.when(F.col("own_elasticity").isNotNull(), F.col("n_obs")).alias("n_obs"), "n_regressors")
+
+
 class ElasticityStage:
     """All elasticity operators over one set of inputs; attributes are lazy DataFrames."""
 

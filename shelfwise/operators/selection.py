@@ -239,3 +239,26 @@ def plan_financial_totals(plan: DataFrame) -> DataFrame:
         F.coalesce(F.sum("expected_rev"), z).alias("expected_rev"),
         F.coalesce(F.sum("expected_mgn"), z).alias("expected_mgn"),
     )
+
+
+def plan_changes(plan: DataFrame) -> DataFrame:
+    """Products a plan adds to and drops from each store's range, with the margin each change and the job gain or lose."""
+    sign = F.when(F.col("type2") == "Optim", 1).otherwise(-1)
+    rows = plan.filter(F.col("type2").isin("Optim", "Current")).select(
+        *J, "product_id", "product_desc", F.when(sign == 1, "added").otherwise("dropped").alias("change"),
+        "expected_units", (sign * F.col("expected_mgn")).alias("margin_change"))
+    # one row per job: bounded by the stores and planned ranges
+    total = rows.groupBy(*J).agg(F.coalesce(F.sum("margin_change"), F.lit(0.0)).alias("job_margin_change"))
+    return rows.join(F.broadcast(total), J).select(*rows.columns, "job_margin_change")
+
+
+def product_rollout(plan: DataFrame) -> DataFrame:
+    """Per product, the stores that add, keep and drop it, and what those that carry it are expected to sell."""
+    rows = plan.filter(F.col("type2").isin("Optim", "Both", "Current"))
+    stays = F.col("type2") != "Current"
+    return rows.groupBy("soar_no", "div_group", "season", "product_id").agg(
+        F.min("product_desc").alias("product_desc"),
+        *[F.count_if(F.col("type2") == kind).alias(name)
+          for kind, name in (("Optim", "n_added"), ("Both", "n_kept"), ("Current", "n_dropped"))],
+        *[F.coalesce(F.sum(F.when(stays, F.col(c))), F.lit(0.0)).alias(c)
+          for c in ("expected_units", "expected_rev", "expected_mgn")])

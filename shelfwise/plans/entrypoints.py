@@ -19,14 +19,15 @@ from shelfwise.functions.season import season_age, season_name, season_year
 from shelfwise.operators import candidates as cand
 from shelfwise.operators import sales, scoring
 from shelfwise.operators.candidates import CandidateStage
-from shelfwise.operators.elasticity import ElasticityStage, price_matrix as _price_matrix
+from shelfwise.operators.elasticity import ElasticityStage, class_elasticity_summary as _class_summary
+from shelfwise.operators.elasticity import price_matrix as _price_matrix
 from shelfwise.operators.history import HistoryStage
 from shelfwise.plans import runs
-from shelfwise.plans.jobs import job_grid as _job_grid
+from shelfwise.plans.jobs import job_grid as _job_grid, planned_grid
 from shelfwise.plans.planning import PlanStage
 from shelfwise.plans.stages import StageTables
 from shelfwise.session import stage_path
-from shelfwise.sources.files import read_csv, write_csv_per_key
+from shelfwise.sources.files import read_csv, read_current, write_csv_per_key
 from shelfwise.sources.prices import load_price_history as _load_prices
 from shelfwise.sources.tables import Tables
 
@@ -43,6 +44,12 @@ def _out(spark: SparkSession, name: str) -> str:
     return stage_path(spark, "outputs", name, uuid.uuid4().hex)
 
 
+def _kept_out(spark: SparkSession, root: str, name: str) -> str:
+    """The output folder that all runs of a named job over the same inputs share, so that each builds on the last."""
+    import hashlib
+    return stage_path(spark, "outputs", name, hashlib.sha256(root.encode()).hexdigest()[:16])
+
+
 def _candidates(spark, root) -> CandidateStage:
     return CandidateStage(_tables(spark, root), stages=StageTables(spark))
 
@@ -181,9 +188,9 @@ def existing_products(spark, root):
     return _candidates(spark, root).existing_products
 
 
-def store_products(spark, root):
+def store_products(spark, root, out: str | None = None):
     """Whole candidate job: the store products table and one CSV per planned store are written."""
-    return runs.run_store_products(_candidates(spark, root), _out(spark, "store_products"))
+    return runs.run_store_products(_candidates(spark, root), out or _kept_out(spark, root, "store_products"))
 
 
 def export_store_products_csv(spark, root):
@@ -263,9 +270,15 @@ def cross_elasticities(spark, root):
     return _elasticity(spark, root).cross_elasticities
 
 
-def price_elasticities(spark, root):
+def price_elasticities(spark, root, out: str | None = None):
     """Whole elasticity job: panel table, wide matrix and elasticity CSV per job are written."""
-    return runs.run_elasticities(_elasticity(spark, root), _out(spark, "price_elasticities"))
+    return runs.run_elasticities(_elasticity(spark, root), out or _kept_out(spark, root, "price_elasticities"))
+
+
+def class_elasticity_summary(spark, root):
+    """Own elasticities of every planned range, with the window and size of each fit, for review before planning."""
+    t = _tables(spark, root)
+    return _class_summary(ElasticityStage(t, planned_grid(t.stores, t.planned_ranges), stages=StageTables(spark)))
 
 
 def read_stage_csv(spark, root):
@@ -336,22 +349,32 @@ def expected_financials(spark, root):
                                                          "expected_rev", "expected_mgn")
 
 
-def assortment_plan(spark, root):
+def assortment_plan(spark, root, out: str | None = None):
     """Whole scoring job: plans written by job, one plan CSV per job, rows added to the results table."""
-    return runs.run_plan(_plan(spark, root), _out(spark, "assortment_plan"))
+    return runs.run_plan(_plan(spark, root), out or _kept_out(spark, root, "assortment_plan"))
 
 
 def plan_financial_totals(spark, root):
     return _plan(spark, root).plan_financial_totals
 
 
-def plan_assortments(spark, root):
+def plan_changes(spark, root):
+    """What the plan changes in each store's range, and what that is expected to do to its margin."""
+    return _plan(spark, root).plan_changes
+
+
+def product_rollout(spark, root):
+    """How many stores are to add, keep and drop each product, with expected totals, for central buying."""
+    return _plan(spark, root).product_rollout
+
+
+def plan_assortments(spark, root, out: str | None = None):
     """The whole chain for every job of the default grid, written by job with a run log."""
-    return runs.run_plan(_plan(spark, root), _out(spark, "plan_assortments"), csv=False, results=False)
+    return runs.run_plan(_plan(spark, root), out or _kept_out(spark, root, "plan_assortments"), csv=False, results=False)
 
 
-def plan_all_stores_resume(spark, root):
-    return runs.plan_all_stores_resume(_tables(spark, root), _out(spark, "plan_all_stores_resume"))
+def plan_all_stores_resume(spark, root, out: str | None = None):
+    return runs.plan_all_stores_resume(_tables(spark, root), out or _kept_out(spark, root, "plan_all_stores_resume"))
 
 
 def busiest_store(tables: Tables) -> int:
@@ -367,11 +390,11 @@ def plan_one_store(spark, root, store: int | None = None, div_group: str = "41_4
     return runs.plan_one_store(t, store, div_group, soar, stages=StageTables(spark))
 
 
-def append_season_results(spark, root):
+def append_season_results(spark, root, out: str | None = None):
     """Plans appended to the per-season results table; returns the table's rows."""
-    out = _out(spark, "append_season_results")
+    out = out or _kept_out(spark, root, "append_season_results")
     plan = runs.run_plan(_plan(spark, root), out, csv=False, results=True)
-    return runs.read_partitioned(spark, f"{out}/results", plan.schema)
+    return read_current(spark, f"{out}/results", plan.schema, J)
 
 
 # ---------------------------------------------------------------- assortment history

@@ -42,6 +42,21 @@ def job_grid(stores: DataFrame, soar: int = DEFAULT.soar, season: str = DEFAULT.
     )
 
 
+def planned_grid(stores: DataFrame, ranges: DataFrame, exclude=DEFAULT.exclude_stores) -> DataFrame:
+    """The grid for every planned store and every range of a planning round (soar_no, div_group, season, div_no).
+
+    The ranges are a short fixed list, so they are attached as a literal array like the groups of ``job_grid``.
+    """
+    listed = [F.struct(*[F.lit(r[c]).cast(t).alias(c) for c, t in
+                         (("soar_no", "long"), ("div_group", "string"), ("season", "string"), ("div_no", "long"))])
+              for r in ranges.distinct().collect()]
+    planned = stores.select(F.col("store").alias("store_a")).distinct()
+    if exclude:
+        planned = planned.filter(~F.col("store_a").isin(*[int(s) for s in exclude]))
+    kind = "array<struct<soar_no: bigint, div_group: string, season: string, div_no: bigint>>"
+    return planned.select("store_a", F.inline(F.array(*listed).cast(kind)))
+
+
 def job_keys(grid: DataFrame) -> DataFrame:
     return grid.select(*JOB_KEY).distinct()
 

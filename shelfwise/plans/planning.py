@@ -149,3 +149,9 @@ class PlanStage:
 
     def _build_plan_financial_totals(self):
         return selection.plan_financial_totals(self.assortment_plan)
+
+    def _build_plan_changes(self):
+        return selection.plan_changes(self.assortment_plan)
+
+    def _build_product_rollout(self):
+        return selection.product_rollout(self.assortment_plan)

@@ -1,17 +1,17 @@
 """Whole jobs with their outputs: stage tables, per-job exports, restartable runs and the results table.
 
-Layout under an output folder ``out``::
-
-    out/store_products/                 parquet, replaced by each run
-    out/store_products_csv/part_store_a=<s>/   one headered CSV per planned store
-    out/panel/                          demand and price panel, partitioned by job
-    out/price_matrix_csv/...            wide week x class matrix, one CSV per job
-    out/elasticities_csv/...            class x class elasticities, one CSV per job
-    out/plan/                           plans, partitioned by job, each job replaced as a whole
-    out/plan_csv/...                    one headered plan CSV per job
+Layout under an output folder ``out``; ``<run>`` is a run's own folder, and tables with ``rows`` and ``jobs`` are read
+with ``read_current``::
+
+    out/store_products/<run>/           parquet
+    out/store_products_csv/<run>/part_store_a=<s>/   one headered CSV per planned store
+    out/panel/                          demand and price panel by job: rows and jobs
+    out/price_matrix_csv/<run>/...      wide week x class matrix, one CSV per job
+    out/elasticities_csv/<run>/...      class x class elasticities, one CSV per job
+    out/plan/                           plans by job: rows and jobs
+    out/plan_csv/<run>/...              one headered plan CSV per job
     out/plan_runs/                      run start and finish per job (appended)
-    out/plan_done/                      completed jobs of a restartable run (appended)
-    out/results/                        per-season results table, partitioned by season and job
+    out/results/                        results table by job, each run partitioned by season: rows and jobs
 """
 
 from __future__ import annotations
@@ -28,17 +28,10 @@ from shelfwise.plans.jobs import job_grid, job_keys
 from shelfwise.plans.planning import PLAN_SCHEMA, PlanStage
 from shelfwise.plans.stages import StageTables
 from shelfwise.session import work_dir
-from shelfwise.sources.files import append_results, write_csv_per_key, write_table
+from shelfwise.sources.files import (CATALOGUE_NULL, new_run, read_current, recorded_jobs, write_csv_per_key,
+                                     write_run)
 
 J = list(JOB_KEY)
-RESULT_KEYS = ["season", "store_a", "soar_no", "div_group"]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
 
 def _concurrently(*writes) -> None:
@@ -53,94 +46,76 @@ def _concurrently(*writes) -> None:
             f.result()
 
 
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a partitioned table with its known schema, so partition values keep their types (a division
-    group such as ``38`` stays a string) and columns keep their order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def run_store_products(stage: CandidateStage, out: str) -> DataFrame:
-    """Store products table (replacing the last run) and one headered CSV per planned store."""
-    spark = stage.t.spark
-    write_table(stage.store_products, f"{out}/store_products")
-    table = spark.read.parquet(f"{out}/store_products")
-    write_csv_per_key(table, f"{out}/store_products_csv", ["store_a"])
+    """Store products table and one headered CSV per planned store, in a folder of this run."""
+    run = new_run()
+    stage.store_products.write.parquet(f"{out}/store_products/{run}")
+    table = stage.t.spark.read.parquet(f"{out}/store_products/{run}")
+    write_csv_per_key(table, f"{out}/store_products_csv/{run}", ["store_a"], CATALOGUE_NULL)
     return table
 
 
 def export_per_store(spark: SparkSession, store_products: DataFrame, path: str) -> DataFrame:
     """Write one CSV per store and report the data rows in each file written."""
-    write_csv_per_key(store_products, path, ["store_a"])
+    write_csv_per_key(store_products, path, ["store_a"], CATALOGUE_NULL)
     files = (spark.read.option("header", True).option("multiLine", True).option("recursiveFileLookup", True)
-             .option("nullValue", "null").csv(path)).select(
+             .option("nullValue", CATALOGUE_NULL).csv(path)).select(
         F.input_file_name().alias("_file"), F.col("store_a").cast("long").alias("store_a")
     )
     return files.groupBy("_file", "store_a").agg(F.count(F.lit(1)).alias("row_count")).select("store_a", "row_count")
 
 
 def run_elasticities(stage: ElasticityStage, out: str) -> DataFrame:
-    """Panel table per job, wide price matrix per job, elasticity CSV per job; returns the elasticities."""
-    elasticities = stage.price_elasticities
+    """Panel table by job, wide price matrix per job, elasticity CSV per job; returns the elasticities."""
+    elasticities, run = stage.price_elasticities, new_run()
     _concurrently(
-        lambda: write_table(stage.job_panel, f"{out}/panel", partition_by=J),
-        lambda: write_csv_per_key(price_matrix(stage.job_panel), f"{out}/price_matrix_csv", J),
-        lambda: write_csv_per_key(elasticities, f"{out}/elasticities_csv", J),
+        lambda: write_run(stage.job_panel, f"{out}/panel", run, job_keys(stage.grid), J),
+        lambda: write_csv_per_key(price_matrix(stage.job_panel), f"{out}/price_matrix_csv/{run}", J),
+        lambda: write_csv_per_key(elasticities, f"{out}/elasticities_csv/{run}", J),
     )
     return elasticities
 
 
 def run_plan(stage: PlanStage, out: str, csv: bool = True, results: bool = True) -> DataFrame:
-    """Plan every job of the stage's grid: plan table by job (each job replaced whole), run log, one plan CSV
-    per job, and the per-season results table."""
+    """Plan every job of the stage's grid: plan table by job, run log, one plan CSV per job, and the results table.
+
+    Each planned job replaces its last plan, also by no rows; other jobs keep theirs.
+    """
     spark = stage.t.spark
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    plan = stage.assortment_plan
-    write_table(plan, f"{out}/plan", partition_by=J)
+    run, jobs = new_run(), job_keys(stage.grid)
+    write_run(stage.assortment_plan, f"{out}/plan", run, jobs, J)
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = job_keys(stage.grid).select(*J, F.lit(started).alias("started"), F.lit(finished).alias("finished"))
+    log = jobs.select(*J, F.lit(started).alias("started"), F.lit(finished).alias("finished"))
     log.write.mode("append").parquet(f"{out}/plan_runs")
-    written = read_partitioned(spark, f"{out}/plan", PLAN_SCHEMA).join(F.broadcast(job_keys(stage.grid)), J, "left_semi")
+    written = read_current(spark, f"{out}/plan", PLAN_SCHEMA, J).join(F.broadcast(jobs), J, "left_semi")
     exports = []
     if csv:
-        exports.append(lambda: write_csv_per_key(written, f"{out}/plan_csv", J))
+        exports.append(lambda: write_csv_per_key(written, f"{out}/plan_csv/{run}", J, CATALOGUE_NULL))
     if results:
-        exports.append(lambda: append_results(written, f"{out}/results", RESULT_KEYS))
+        exports.append(lambda: write_run(written, f"{out}/results", run, jobs, J, ["season"]))
     _concurrently(*exports)
     return written
 
 
 def plan_all_stores_resume(tables, out: str, cfg: PlanConfig = DEFAULT, exclude=DEFAULT.exclude_stores,
                            batches: int = 4, stop_after: int | None = None) -> DataFrame:
-    """Plan every job of the grid in batches of jobs, recording each batch's jobs as done once its plan is
-    committed; a restart skips done jobs. Returns the committed plans of all done jobs.
+    """Plan every job of the grid in batches of jobs; a restart skips the jobs on record and returns all their plans.
 
-    A stop between a batch's write and its done record only means the batch is planned again; its jobs'
-    partitions are then overwritten whole, never doubled. ``stop_after`` ends the run after that many batches
-    (to exercise restarts).
+    A job is on record once its plan is written whole, so a stop at any moment only means that a batch is planned again.
+    ``stop_after`` ends the run after that many batches (to exercise restarts).
     """
-    spark = tables.spark
+    spark, path = tables.spark, f"{out}/plan"
     grid = job_grid(tables.stores, cfg.soar, cfg.season, cfg.div_groups, exclude)
-    done_path = f"{out}/plan_done"
     bucket = F.pmod(F.xxhash64(*J), F.lit(batches))
-    for b in range(batches):
-        if stop_after is not None and b >= stop_after:
-            break
-        todo = grid.filter(bucket == b)
-        if _exists(spark, done_path):
-            todo = todo.join(spark.read.parquet(done_path), J, "left_anti")
-        if todo.isEmpty():
-            continue
-        # freeze this batch's job list before its done records are written
-        work_dir(spark)
-        todo = todo.checkpoint(eager=True)
-        stage = PlanStage(tables, todo, cfg, stages=StageTables(spark))
-        write_table(stage.assortment_plan, f"{out}/plan", partition_by=J)
-        job_keys(todo).write.mode("append").parquet(done_path)
-    if not _exists(spark, f"{out}/plan"):
-        return spark.createDataFrame([], PLAN_SCHEMA)
-    plan = read_partitioned(spark, f"{out}/plan", PLAN_SCHEMA)
-    done = spark.read.parquet(done_path) if _exists(spark, done_path) else job_keys(grid).limit(0)
-    return plan.join(F.broadcast(done.distinct()), J, "left_semi")
+    work_dir(spark)
+    for b in range(batches if stop_after is None else min(batches, stop_after)):
+        # freeze this batch's job list before its records are written
+        todo = grid.filter(bucket == b).join(recorded_jobs(spark, path, PLAN_SCHEMA, J), J, "left_anti").checkpoint()
+        if not todo.isEmpty():
+            stage = PlanStage(tables, todo, cfg, stages=StageTables(spark))
+            write_run(stage.assortment_plan, path, new_run(), job_keys(todo), J)
+    return read_current(spark, path, PLAN_SCHEMA, J)
 
 
 def plan_one_store(tables, store: int, div_group: str, soar: int, cfg: PlanConfig = DEFAULT,

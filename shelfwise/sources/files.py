@@ -1,12 +1,14 @@
-"""Stage files: tables, per-key CSV exports, the CSV reader and the per-season results table.
+"""Stage files: tables kept by run, per-key CSV exports and the CSV reader.
 
-Tables are parquet. Writes partitioned by a key use dynamic partition overwrite, so a run replaces exactly the
-partitions (jobs, stores) it writes and leaves the others untouched; Spark stages the files of a partition and
-moves them into place at commit, so a reader never sees half a partition.
+A table that is planned job by job keeps every run in a folder of its own, and a record of the jobs each run covered.
+Readers take each job's latest recorded run. So a run replaces exactly the jobs it planned, also those that now have no
+rows, a run that stopped half-way stays invisible, and nothing written before is deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +17,48 @@ from pyspark.sql import types as T
 
 # text written for and read as a missing value in stage CSVs
 CSV_NULL = "null"
+# the same for exports whose text columns may hold the word null
+CATALOGUE_NULL = "\\N"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Materialise a stage, replacing the previous run (per partition when partitioned)."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def new_run() -> str:
+    """A run id; later runs sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_csv_per_key(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_run(df: DataFrame, path: str, run: str, jobs: DataFrame, keys: Sequence[str],
+              partition_by: Sequence[str] = ()) -> None:
+    """Write one run's rows, then record the jobs it covers; with the record the run becomes current."""
+    df.write.partitionBy(*partition_by).parquet(f"{path}/rows/run={run}")
+    jobs.select(*keys).distinct().withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}/jobs")
+
+
+def recorded_jobs(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Each job on record with its latest run; none before the first record is complete."""
+    known = T.StructType([*(schema[k] for k in keys), T.StructField("run", T.StringType())])
+    if not path_exists(spark, f"{path}/jobs"):
+        return spark.createDataFrame([], known)
+    return spark.read.schema(known).parquet(f"{path}/jobs").groupBy(*keys).agg(F.max("run").alias("run"))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The rows of each job's latest recorded run."""
+    if not path_exists(spark, f"{path}/rows"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])) \
+        .parquet(f"{path}/rows")
+    # one row per planned job: bounded by the stores and planned ranges
+    current = F.broadcast(recorded_jobs(spark, path, schema, keys))
+    return rows.join(current, [*keys, "run"], "left_semi").select(*schema.fieldNames())
+
+
+def write_csv_per_key(df: DataFrame, path: str, keys: Sequence[str], null: str = CSV_NULL) -> None:
     """One headered CSV file per distinct key, in a ``key=value`` folder per key.
 
     Rows are hash-partitioned on the key first, so every key's rows are written by a single task and land in
@@ -34,26 +67,19 @@ def write_csv_per_key(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """
     parts = [f"part_{k}" for k in keys]
     out = df.select(*df.columns, *[F.col(k).alias(p) for k, p in zip(keys, parts)])
-    (out.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).option("nullValue", CSV_NULL).option("emptyValue", '""')
+    (out.repartition(*parts).write.option("header", True).option("nullValue", null).option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy(*parts).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null: str = CSV_NULL) -> DataFrame:
     """Read headered stage CSVs with a fixed schema; the text ``null`` means missing.
 
-    Columns are matched by header name, so the result follows the schema's order, not the file's.
+    Columns are matched by header name, so the result follows the schema's order, not the file's. A missing column or a
+    value that is not of its type is an error.
     """
-    df = (spark.read.option("header", True).option("nullValue", CSV_NULL).option("emptyValue", "")
+    df = (spark.read.option("header", True).option("nullValue", null).option("emptyValue", "")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("multiLine", True).option("enforceSchema", False).option("mode", "FAILFAST")
-          .option("recursiveFileLookup", True)
-          .schema(schema).csv(path))
-    return df.select(*[f.name for f in schema.fields])
-
-
-def append_results(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Add plans to the results table partitioned by ``keys`` (season first); a job written again replaces
-    its own rows and no one else's."""
-    write_table(df, path, partition_by=keys)
+          .option("recursiveFileLookup", True).csv(path))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

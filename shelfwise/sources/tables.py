@@ -50,6 +50,7 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
     "store_members": [("store", L), ("member_id", L), ("units", L)],
     "similar_members": [("store", L), ("member_id", L), ("neighbour_id", L), ("distance", D)],
     "similar_stores": [("store_a", L), ("store_b", L), ("sim_mem_cnt", L)],
+    "planned_ranges": [("soar_no", L), ("div_group", S), ("season", S), ("div_no", L)],
 }
 
 

@@ -1,7 +1,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfwise.sources.files import read_csv, write_csv_per_key
+from shelfwise.sources.files import CATALOGUE_NULL, read_csv, write_csv_per_key
 from shelfwise.sources.prices import load_price_history
 from shelfwise.sources.tables import struct_of
 from tests.conftest import rows_of
@@ -48,3 +48,16 @@ def test_per_key_export_holds_one_store_per_file(spark, tmp_path):
     per_file = files.groupBy("f").agg(F.count_distinct("store_a").alias("n"), F.count(F.lit(1)).alias("rows"))
     got = rows_of(per_file)
     assert len(got) == 3 and all(r["n"] == 1 and r["rows"] == 5 for r in got)
+
+
+def test_stage_csv_columns_are_matched_by_name(spark, tmp_path):
+    (tmp_path / "e.csv").write_text("b,c,a\nx,0.5,7\nnull,null,8\n")
+    back = read_csv(spark, str(tmp_path), spark.createDataFrame([], "a long, b string, c double").schema)
+    assert sorted(map(tuple, back.collect())) == [(7, "x", 0.5), (8, None, None)]
+
+
+def test_catalogue_text_null_survives_an_export(spark, tmp_path):
+    df = spark.createDataFrame([(1, "null"), (1, None), (1, ""), (2, " N, \"q\"")], "store_a long, product_desc string")
+    write_csv_per_key(df, str(tmp_path / "x"), ["store_a"], CATALOGUE_NULL)
+    back = read_csv(spark, str(tmp_path / "x"), df.schema, CATALOGUE_NULL)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import JOB_KEY
 from shelfwise.plans import runs
-from shelfwise.plans.planning import PlanStage
+from shelfwise.plans.planning import PLAN_SCHEMA, PlanStage
 from shelfwise.plans.stages import StageTables
+from shelfwise.sources.files import new_run, read_current, recorded_jobs, write_run
 from shelfwise.sources.tables import Tables
 
 J = list(JOB_KEY)
@@ -59,8 +60,7 @@ def test_results_rerun_replaces_job_rows(spark, tables, tmp_path):
     first = runs.run_plan(stage, out)
     n = first.count()
     runs.run_plan(PlanStage(tables, stages=StageTables(spark)), out)
-    from shelfwise.plans.planning import PLAN_SCHEMA
-    results = runs.read_partitioned(spark, f"{out}/results", PLAN_SCHEMA)
+    results = read_current(spark, f"{out}/results", PLAN_SCHEMA, J)
     assert results.count() == n
     assert spark.read.parquet(f"{out}/plan_runs").count() == 2 * stage.grid.select(*J).distinct().count()
 
@@ -75,3 +75,52 @@ def test_plan_ranks_are_contiguous(full_plan):
 def test_store_without_sales_plans_no_rows(spark, tables):
     assert runs.plan_one_store(tables, 987654, "41_43", 103, stages=StageTables(spark)).count() == 0
     assert runs.plan_one_store(tables, 9300, "41_43", 103, stages=StageTables(spark)).count() == 0
+
+
+def test_a_replanned_job_without_rows_loses_its_old_plan(spark, tables, full_plan, tmp_path):
+    class Planned:
+        """A stage whose plan is given."""
+
+        def __init__(self, plan):
+            self.t, self.assortment_plan = tables, plan
+            self.grid = full_plan.select(*J).distinct()
+
+    out = str(tmp_path / "plans")
+    job = full_plan.select("store_a").orderBy("store_a").first()["store_a"]
+    before = runs.run_plan(Planned(full_plan), out)
+    assert before.filter(F.col("store_a") == job).count() > 0
+    after = runs.run_plan(Planned(full_plan.filter(F.col("store_a") != job)), out)
+    want = bag(full_plan.filter(F.col("store_a") != job))
+    assert bag(after) == want
+    assert bag(read_current(spark, f"{out}/results", PLAN_SCHEMA, J)) == want
+    latest = sorted((tmp_path / "plans" / "plan_csv").iterdir())[-1]
+    assert latest.is_dir() and not (latest / f"part_store_a={job}").exists()
+
+
+def test_jobs_of_other_runs_stay_and_unrecorded_rows_are_invisible(spark, tmp_path):
+    df = lambda rows: spark.createDataFrame(rows, "job long, v string")
+    path, jobs = str(tmp_path / "t"), df([(1, ""), (2, "")])
+    schema = jobs.schema
+    assert read_current(spark, path, schema, ["job"]).count() == 0
+    write_run(df([(1, "a"), (2, "b")]), path, new_run(), jobs, ["job"])
+    write_run(df([(2, "c")]), path, new_run(), jobs.filter("job = 2"), ["job"])
+    df([(1, "half-written")]).write.parquet(f"{path}/rows/run={new_run()}")
+    assert bag(read_current(spark, path, schema, ["job"])) == [(1, "a"), (2, "c")]
+
+
+def test_restart_after_a_stop_in_the_first_record(spark, tables, full_plan, tmp_path):
+    out = tmp_path / "resume"
+    (out / "plan" / "jobs" / "_temporary").mkdir(parents=True)
+    assert recorded_jobs(spark, str(out / "plan"), PLAN_SCHEMA, J).count() == 0
+    assert bag(runs.plan_all_stores_resume(tables, str(out), batches=1)) == bag(full_plan)
+
+
+def test_named_resume_job_continues_a_stopped_run(spark, data_dir, full_plan):
+    from shelfwise.plans import entrypoints
+    root = os.path.join(data_dir, "sf0.001")
+    out = entrypoints._kept_out(spark, root, "plan_all_stores_resume")
+    runs.plan_all_stores_resume(Tables(spark, root), out, batches=4, stop_after=1)
+    recorded = recorded_jobs(spark, f"{out}/plan", PLAN_SCHEMA, J).count()
+    assert bag(entrypoints.plan_all_stores_resume(spark, root)) == bag(full_plan)
+    runs_of = recorded_jobs(spark, f"{out}/plan", PLAN_SCHEMA, J).groupBy("run").count().count()
+    assert recorded > 0 and runs_of > 1
