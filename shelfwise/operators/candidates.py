@@ -112,27 +112,8 @@ def lookalike_pool(nearest: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def candidate_line_totals(transactions: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
-    """One pass over the till lines of the candidate window for all four candidate profiles.
-
-    Lines are summed per member (NULL for anonymous lines), store and product, split by the three flags the
-    profiles differ in: shop format, neither selling nor ringing at the fulfilment centre, and regular or
-    promotional status. Every profile is then a filter and a re-sum of this much smaller table, so the till
-    table is scanned once instead of once per profile.
-    """
-    window = (F.col("tran_date") > F.lit(cfg.candidate_after)) & (F.col("tran_date") < F.lit(cfg.candidate_before))
-    common = (F.col("banner") == "S") & (F.col("tran_type") == "S") & ~F.col("div_no").isin(*cfg.non_merch_divisions)
-    return transactions.filter(window & common).groupBy(
-        "member_id", "store", "product_id",
-        F.col("format").isin(*cfg.shop_formats).alias("shop_format"),
-        ((F.col("store") != cfg.fulfilment_store) & (F.col("ringing_store") != cfg.fulfilment_store))
-        .alias("not_fulfilment"),
-        F.col("sold_status").isin(*cfg.regular_statuses).alias("regular_status"),
-    ).agg(F.sum("qty").alias("qty"), F.sum(F.col("qty") * F.col("otd_amt")).alias("qty_otd"))
-
-
-# profile -> flags it needs on the candidate totals (all four share the candidate window and common tests)
-TOTALS_FLAGS = {
+# what the lines of each candidate profile need beside the common window, banner, type and division
+PROFILE_TESTS = {
     "lookalike": ("shop_format", "member"),
     "own": ("shop_format", "member", "not_fulfilment"),
     "regular": ("not_fulfilment", "regular_status"),
@@ -140,15 +121,24 @@ TOTALS_FLAGS = {
 }
 
 
-def profile_totals(lines: DataFrame, profile: str, keys, cfg: PlanConfig = DEFAULT) -> DataFrame:
-    """Sums of qty (and qty x realised price) per ``keys`` for one profile, from till lines or from
-    ``candidate_line_totals``."""
-    if "shop_format" not in lines.columns:
-        lines = candidate_line_totals(lines, cfg)
-    cond = F.lit(True)
-    for flag in TOTALS_FLAGS[profile]:
-        cond = cond & (F.col("member_id").isNotNull() if flag == "member" else F.col(flag))
-    return lines.filter(cond).groupBy(*keys).agg(F.sum("qty").alias("qty"), F.sum("qty_otd").alias("qty_otd"))
+def profile_totals(transactions: DataFrame, profile: str, keys, cfg: PlanConfig = DEFAULT) -> DataFrame:
+    """Sums of qty (and qty x realised price) per ``keys`` over the till lines of one profile.
+
+    Each profile scans the till table for itself: the scan reads few columns, and sums per output key shrink the lines
+    before they are shuffled, which a total shared by all profiles would not.
+    """
+    tests = {
+        "shop_format": F.col("format").isin(*cfg.shop_formats),
+        "member": F.col("member_id").isNotNull(),
+        "not_fulfilment": (F.col("store") != cfg.fulfilment_store) & (F.col("ringing_store") != cfg.fulfilment_store),
+        "regular_status": F.col("sold_status").isin(*cfg.regular_statuses),
+    }
+    cond = (F.col("tran_date") > F.lit(cfg.candidate_after)) & (F.col("tran_date") < F.lit(cfg.candidate_before))
+    cond &= (F.col("banner") == "S") & (F.col("tran_type") == "S") & ~F.col("div_no").isin(*cfg.non_merch_divisions)
+    for name in PROFILE_TESTS[profile]:
+        cond &= tests[name]
+    return transactions.filter(cond).groupBy(*keys).agg(
+        F.sum("qty").alias("qty"), F.sum(F.col("qty") * F.col("otd_amt")).alias("qty_otd"))
 
 
 def member_product_units(transactions: DataFrame, profile: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
@@ -400,12 +390,9 @@ class CandidateStage:
         return value
 
     # stages read by several later operators
-    SAVED = ("line_totals", "lookalike_purchases", "never_stocked", "regular_sales", "existing_products",
+    SAVED = ("lookalike_purchases", "never_stocked", "regular_sales", "existing_products",
              "store_products")
 
-    def _build_line_totals(self):
-        return candidate_line_totals(self.t.transactions, self.cfg)
-
     def _build_top_members(self):
         return top_members(self.t.store_members, self.top_k)
 
@@ -416,13 +403,13 @@ class CandidateStage:
         return lookalike_pool(self.nearest_members, self.t.stores)
 
     def _build_lookalike_purchases(self):
-        return lookalike_purchases(self.lookalike_pool, self.line_totals, self.t.products, self.cfg)
+        return lookalike_purchases(self.lookalike_pool, self.t.transactions, self.t.products, self.cfg)
 
     def _build_lookalike_purchases_approx(self):
-        return lookalike_purchases_approx(self.lookalike_pool, self.line_totals, self.t.products, self.cfg)
+        return lookalike_purchases_approx(self.lookalike_pool, self.t.transactions, self.t.products, self.cfg)
 
     def _build_store_purchases(self):
-        return store_purchases(self.line_totals, self.t.products, self.lookalike_purchases, self.cfg)
+        return store_purchases(self.t.transactions, self.t.products, self.lookalike_purchases, self.cfg)
 
     def _build_assortment_gaps(self):
         return assortment_gaps(self.lookalike_purchases, self.store_purchases)
@@ -438,7 +425,7 @@ class CandidateStage:
                              self.cfg.stock_limit)
 
     def _build_regular_sales(self):
-        return regular_sales(self.line_totals, self.t.products, self.cfg)
+        return regular_sales(self.t.transactions, self.t.products, self.cfg)
 
     def _build_peer_candidate_sales(self):
         return peer_candidate_sales(self.t.similar_stores, self.lookalike_purchases, self.regular_sales,
@@ -457,7 +444,7 @@ class CandidateStage:
         return latest_on_hand(self.product_inventory)
 
     def _build_existing_products(self):
-        return existing_products(self.line_totals, self.t.products, self.latest_on_hand, self.cfg)
+        return existing_products(self.t.transactions, self.t.products, self.latest_on_hand, self.cfg)
 
     def _build_store_products(self):
         return store_products(self.new_candidates, self.existing_products)

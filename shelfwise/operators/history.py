@@ -98,30 +98,11 @@ LINE_KEYS = ("member_id", "wk", "store", "ringing_store", "tran_type", "sold_sta
              "product_id")
 
 
-def history_line_totals(transactions: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
-    """One pass over the till lines for both history profiles.
-
-    Lines of the panel profile are summed per member (NULL for anonymous lines), week, store, till, type,
-    status, division, SKU and product, flagged by whether they fall after the first day of the sales window
-    (the member profile excludes that day). Amounts, raw units and sold units (a zero-quantity line counting as
-    one) are kept, so weekly SKU sales and member-week sales both read this table instead of the till table.
-    """
-    sold = F.when(F.col("qty") == 0, F.lit(1)).otherwise(F.col("qty"))
-    return transactions.filter(line_predicate("panel", cfg)).groupBy(
-        *LINE_KEYS, (F.col("tran_date") > F.lit(cfg.history_sales_from)).alias("after_start")
-    ).agg(*[F.sum(a).alias(a) for a in AMOUNTS], F.sum("qty").alias("qty"),
-          F.sum(sold).cast("long").alias("sold_units"))
-
-
-def _line_totals(lines: DataFrame, cfg: PlanConfig) -> DataFrame:
-    return lines if "sold_units" in lines.columns else history_line_totals(lines, cfg)
-
-
 def weekly_sku_sales(transactions: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
-    """Units sold per store, fiscal week and SKU (panel profile); a zero-quantity line counts as one.
-    Reads till lines or ``history_line_totals``."""
-    return _line_totals(transactions, cfg).groupBy("store", "wk", "sku_id").agg(
-        F.sum("sold_units").cast("long").alias("sold_qty")
+    """Units sold per store, fiscal week and SKU (panel profile); a zero-quantity line counts as one."""
+    sold = F.when(F.col("qty") == 0, F.lit(1)).otherwise(F.col("qty"))
+    return transactions.filter(line_predicate("panel", cfg)).groupBy("store", "wk", "sku_id").agg(
+        F.sum(sold).cast("long").alias("sold_qty")
     )
 
 
@@ -232,7 +213,8 @@ def member_week_sales(transactions: DataFrame, products: DataFrame, positions: D
     """
     stocked = positions.select("div_no").distinct()
     # the member profile is the panel profile without anonymous lines and without the window's first day
-    lines = _line_totals(transactions, cfg).filter(F.col("member_id").isNotNull() & F.col("after_start"))
+    lines = transactions.filter(line_predicate("panel", cfg) & F.col("member_id").isNotNull()
+                                & (F.col("tran_date") > F.lit(cfg.history_sales_from)))
     lines = lines.join(F.broadcast(stocked), "div_no", "left_semi")
     agg = lines.groupBy(*LINE_KEYS).agg(*[F.sum(a).alias(a) for a in AMOUNTS], F.sum("qty").alias("qty"))
     cat = products.select("product_id", "ln_no", "cls_no", "season_code")
@@ -280,12 +262,9 @@ def choice_dataset(member_sales: DataFrame, taxonomy: DataFrame, labels: DataFra
 class HistoryStage:
     """All history operators over one set of inputs; attributes are lazy DataFrames."""
 
-    SAVED = ("line_totals", "sku_hierarchy", "inventory_positions", "offered_products", "member_week_sales",
+    SAVED = ("sku_hierarchy", "inventory_positions", "offered_products", "member_week_sales",
              "label_assortments")
 
-    def _build_line_totals(self):
-        return history_line_totals(self.t.transactions, self.cfg)
-
     def __init__(self, tables, cfg: PlanConfig = DEFAULT, stages=None):
         self.t = tables
         self.cfg = cfg
@@ -347,7 +326,7 @@ class HistoryStage:
         return inventory_positions(self.t.inventory, self.sku_hierarchy, self.cfg)
 
     def _build_weekly_sku_sales(self):
-        return weekly_sku_sales(self.line_totals, self.cfg)
+        return weekly_sku_sales(self.t.transactions, self.cfg)
 
     def _build_sku_week_panel(self):
         return sku_week_panel(self.inventory_positions, self.t.products, self.t.product_attributes,
@@ -360,7 +339,7 @@ class HistoryStage:
         return label_assortments(self.sets(), self.ids())
 
     def _build_member_week_sales(self):
-        return member_week_sales(self.line_totals, self.t.products, self.inventory_positions, self.cfg)
+        return member_week_sales(self.t.transactions, self.t.products, self.inventory_positions, self.cfg)
 
     def _build_product_taxonomy(self):
         return product_taxonomy(self.t.product_attributes)

@@ -76,3 +76,12 @@ def test_qualified_sales_keeps_lines_of_the_profile(spark, data_dir):
     assert lines.filter("product_id <> sku_id div 1000").count() == 0
     kept = sales.qualified_sales(lines, "regular")
     assert 0 < kept.count() < lines.count() and kept.filter("sold_status = 'C'").count() == 0
+
+
+def test_store_level_totals_never_group_by_member(spark):
+    from shelfwise.operators import candidates, history
+    t = FakeTables(spark)
+    for df in (candidates.regular_sales(t.transactions, t.products), history.weekly_sku_sales(t.transactions),
+               candidates.profile_totals(t.transactions, "existing", ["store", "product_id"])):
+        assert "Aggregate" in (plan := df._jdf.queryExecution().optimizedPlan().toString())
+        assert not any("member_id" in line for line in plan.splitlines() if "Aggregate" in line or "Project" in line)
