@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import FACTOR, INVERSE, _powers_of, mixed, word_hashes
+from shelfwise.llm.words import FACTOR, INVERSE, powers_of, mixed, word_hashes
 from shelfwise.session import ship_package
 
 LEAST = 50
@@ -43,8 +43,8 @@ def kept_suffixes(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...
     n = len(words) - CORE + 1
     if n < AROUND + 1:
         return (np.zeros(0, np.int64),) + (np.zeros(0, np.uint64),) * 3
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(words * _powers_of(FACTOR, len(words))[:len(words)])])
-    keys = mixed((sums[CORE:] - sums[:-CORE]) * _powers_of(INVERSE, n)[:n])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words * powers_of(FACTOR, len(words))[:len(words)])])
+    keys = mixed((sums[CORE:] - sums[:-CORE]) * powers_of(INVERSE, n)[:n])
     low = np.lib.stride_tricks.sliding_window_view(keys, AROUND + 1).argmin(axis=1) + np.arange(n - AROUND)
     text = np.searchsorted(begin, np.arange(n - AROUND), "right") - 1
     at = np.unique(low[np.arange(n - AROUND) + LEAST <= begin[text + 1]])

@@ -23,6 +23,7 @@ SEGMENTS = ((0, 21), (21, 21), (42, 22))
 SEED = 42
 BLOCK = 8192
 SMALL = 48
+# Ids from here on are made up for rows without one; real ids are smaller.
 NO_ID = 1 << 62
 
 

@@ -35,7 +35,8 @@ INSIDE = CODES != 0
 _powers = {FACTOR: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
+    """At least ``n`` powers of FACTOR or INVERSE modulo 2**64, from the zeroth on."""
     if len(_powers[base]) < n:
         steps = np.full(n + n // 4, base, np.uint64)
         steps[0] = 1
@@ -64,6 +65,6 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         a = some[0]
         b = begin[k + len(some)] if k + len(some) < len(begin) else len(data)
         some = some - a
-        sums = np.add.reduceat(CODES[data[a:b]] * _powers_of(FACTOR, b - a)[:b - a], some)
-        out[k:k + len(some)] = mixed(sums * _powers_of(INVERSE, b - a)[some]) | np.uint64(1)
+        sums = np.add.reduceat(CODES[data[a:b]] * powers_of(FACTOR, b - a)[:b - a], some)
+        out[k:k + len(some)] = mixed(sums * powers_of(INVERSE, b - a)[some]) | np.uint64(1)
     return out, np.searchsorted(begin, at)
