@@ -46,6 +46,31 @@ def _concurrently(*writes) -> None:
             f.result()
 
 
+class PlannedTables:
+    """The input tables as some planned stores need them.
+
+    Look-alikes and peers are looked up by planned store, so those two tables are cut to the stores of ``grid``; what
+    they then lead to at other stores, and each store's ranking of members, still come from the whole tables.
+    """
+
+    PLANNED_STORE = {"similar_members": "store", "similar_stores": "store_a"}
+
+    def __init__(self, tables, grid: DataFrame):
+        self.spark = tables.spark
+        self._tables = tables
+        self._stores = grid.select("store_a").distinct()
+
+    def __getattr__(self, name):
+        if name.startswith("_"):
+            raise AttributeError(name)
+        table = getattr(self._tables, name)
+        if name not in self.PLANNED_STORE:
+            return table
+        key = self.PLANNED_STORE[name]
+        # bounded by the stores table
+        return table.join(F.broadcast(self._stores.withColumnRenamed("store_a", key)), key, "left_semi")
+
+
 def run_store_products(stage: CandidateStage, out: str) -> DataFrame:
     """Store products table and one headered CSV per planned store, in a folder of this run."""
     run = new_run()
@@ -113,7 +138,7 @@ def plan_all_stores_resume(tables, out: str, cfg: PlanConfig = DEFAULT, exclude=
         # freeze this batch's job list before its records are written
         todo = grid.filter(bucket == b).join(recorded_jobs(spark, path, PLAN_SCHEMA, J), J, "left_anti").checkpoint()
         if not todo.isEmpty():
-            stage = PlanStage(tables, todo, cfg, stages=StageTables(spark))
+            stage = PlanStage(PlannedTables(tables, todo), todo, cfg, stages=StageTables(spark))
             write_run(stage.assortment_plan, path, new_run(), job_keys(todo), J)
     return read_current(spark, path, PLAN_SCHEMA, J)
 
@@ -126,4 +151,4 @@ def plan_one_store(tables, store: int, div_group: str, soar: int, cfg: PlanConfi
     cfg = cfg.with_(soar=int(soar), season="fw", div_groups=(str(div_group),))
     stores = tables.stores.filter(F.col("store") == int(store))
     grid = job_grid(stores, cfg.soar, cfg.season, cfg.div_groups, cfg.exclude_stores)
-    return PlanStage(tables, grid, cfg, stages=stages).assortment_plan
+    return PlanStage(PlannedTables(tables, grid), grid, cfg, stages=stages).assortment_plan
