@@ -1,8 +1,8 @@
 """Passages that repeat across documents, by a sparse suffix array.
 
 Suffixes are kept only where a stretch of words has the smallest hash among its neighbours, so copies of a passage keep
-the same suffixes wherever they stand. The kept suffixes of all documents are sorted, neighbours
-are compared, and matches are extended to the left and right by the words that travel with each suffix. Overlapping
+the same suffixes wherever they stand. The kept suffixes of all documents are sorted and neighbours are compared. Matches
+are extended to the left and right by the hashes of all passages around it that travel with each suffix. Overlapping
 matches in a document join into passages of any length.
 """
 
@@ -12,67 +12,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import FACTOR, INVERSE, powers_of, mixed, word_hashes
+from shelfwise.llm.words import FACTOR, INVERSE, mixed, powers_of, word_hashes
 from shelfwise.session import ship_package
 
 LEAST = 50
 AROUND = 8
 CORE = LEAST - AROUND
-ROW = "struct<key: bigint, right: bigint, left: bigint, at: int, known: boolean>"
+ROW = "struct<key: bigint, windows: binary, at: int, length: int>"
+SPAN = "doc_id bigint, start int, end int"
 
 
-def _context(words: np.ndarray, at: np.ndarray, step: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """One byte for each of the ``AROUND`` words from ``at`` on, the nearest first; zero beyond the text."""
-    out = np.zeros(len(at), np.uint64)
-    for k in range(AROUND):
-        place = at + k * step
-        inside = (place >= low) & (place < high)
-        byte = np.maximum(words[np.clip(place, 0, len(words) - 1)] >> np.uint64(56), np.uint64(1))
-        out |= np.where(inside, byte, np.uint64(0)) << np.uint64(56 - 8 * k)
-    return out
+def kept_suffixes(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place and key of the ``CORE`` words of each kept suffix, and the hashes of the windows around it.
 
-
-def kept_suffixes(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Place, key of the ``CORE`` words there, and the words to the right and left, of each kept suffix.
-
-    Every ``LEAST`` consecutive words of a text hold a kept suffix with all of its core.
+    Window ``n`` is the ``LEAST`` words that begin ``n`` words before the core; 0 stands for one that leaves the text.
+    Every ``LEAST`` consecutive words of a text are a window of some kept suffix.
     """
-    n = len(words) - CORE + 1
-    if n < AROUND + 1:
-        return (np.zeros(0, np.int64),) + (np.zeros(0, np.uint64),) * 3
+    n = len(words) - LEAST + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, AROUND + 1), np.uint32)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(words * powers_of(FACTOR, len(words))[:len(words)])])
-    keys = mixed((sums[CORE:] - sums[:-CORE]) * powers_of(INVERSE, n)[:n])
-    low = np.lib.stride_tricks.sliding_window_view(keys, AROUND + 1).argmin(axis=1) + np.arange(n - AROUND)
-    text = np.searchsorted(begin, np.arange(n - AROUND), "right") - 1
-    at = np.unique(low[np.arange(n - AROUND) + LEAST <= begin[text + 1]])
-    text = np.searchsorted(begin, at, "right") - 1
-    first, end = begin[text], begin[text + 1]
-    return at, keys[at], _context(words, at + CORE, 1, first, end), _context(words, at - 1, -1, first, end)
-
-
-def _first(context: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` nearest words of each context, and whether the text has as many."""
-    if not n:
-        return np.zeros_like(context), np.ones(len(context), bool)
-    part = context >> np.uint64(64 - 8 * n)
-    return part, part & np.uint64(255) != 0
-
-
-def _rows(texts: pa.Array) -> pa.Array:
-    """Suffixes of each text. Of those equal with all their context within the batch, one is left to be compared.
+    cores, wholes = (mixed((sums[size:] - sums[:-size]) * powers_of(INVERSE, len(words))[:len(words) - size + 1])
+                     for size in (CORE, LEAST))
+    wholes = np.maximum(wholes >> np.uint64(32), np.uint64(1)).astype(np.uint32)
+    wholes[np.arange(n) + LEAST > np.repeat(begin[1:], np.diff(begin))[:n]] = 0
+    low = np.lib.stride_tricks.sliding_window_view(cores, AROUND + 1).argmin(axis=1) + np.arange(n)
+    at = np.unique(low[wholes != 0])
+    windows = np.zeros((len(at), AROUND + 1), np.uint32)
+    for k in range(AROUND + 1):
+        inside = (at >= k) & (at - k < n)
+        windows[inside, k] = wholes[at[inside] - k]
+    return at, cores[at], windows
+
+
+def _by_window(at: np.ndarray, key: np.ndarray, windows: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same suffixes, those with a common core as one row per window, under a key of that window."""
+    hot = np.isin(key, common)
+    if not hot.any():
+        return at, key, windows
+    row, n = np.nonzero(np.where(hot[:, None], windows, 0))
+    alone = np.zeros((len(row), AROUND + 1), np.uint32)
+    alone[np.arange(len(row)), n] = windows[row, n]
+    at = np.concatenate([at[~hot], at[row]])
+    key = np.concatenate([key[~hot], mixed(key[row] + windows[row, n])])
+    order = np.argsort(at, kind="stable")
+    return at[order], key[order], np.vstack([windows[~hot], alone])[order]
+
+
+def _rows(texts: pa.Array, common: np.ndarray) -> pa.Array:
+    """Suffixes of each text. Of those equal with all their windows within the batch, one is left to be compared.
 
     That keeps a passage that a large share of all documents holds from meeting in one task: its copies are known to
-    repeat before anything is shuffled.
+    repeat before anything is shuffled. They travel as finished spans, ``length`` words from ``at``; ``length`` is 0 for a
+    suffix that is still to be compared.
     """
     words, begin = word_hashes(texts)
-    at, key, right, left = kept_suffixes(words, begin)
-    order = np.lexsort((left, right, key))
-    k, r, s = key[order], right[order], left[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (k[1:] != k[:-1]) | (r[1:] != r[:-1]) | (s[1:] != s[:-1])
+    at, key, windows = _by_window(*kept_suffixes(words, begin), common)
+    full = key
+    for n in range(AROUND + 1):
+        full = mixed(full + windows[:, n])
+    order = np.argsort(full)
+    new = np.append(True, full[order[1:]] != full[order[:-1]])[:len(order)]
     size = np.diff(np.append(np.flatnonzero(new), len(order)))
     known, asked = np.zeros(len(at), bool), np.zeros(len(at), bool)
     known[order] = np.repeat(size > 1, size)
@@ -80,63 +84,95 @@ def _rows(texts: pa.Array) -> pa.Array:
     pick = np.sort(np.concatenate([np.flatnonzero(known) * 2, np.flatnonzero(asked) * 2 + 1]))
     of, known = pick // 2, pick % 2 == 0
     text = np.searchsorted(begin, at[of], "right") - 1
-    # Known repeats need no company: a key of their own spreads them.
+    inside = windows[of] != 0
+    least, most = inside.argmax(axis=1), AROUND - inside[:, ::-1].argmax(axis=1)
+    # Finished spans need no company: a key of their own spreads them.
     keys = np.where(known, mixed(key[of] + at[of].astype(np.uint64)), key[of])
+    ends = np.concatenate([[0], np.cumsum(np.where(known, 0, windows.itemsize * (AROUND + 1)))]).astype(np.int32)
     rows = pa.StructArray.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(right[of].view(np.int64)), pa.array(left[of].view(np.int64)),
-         pa.array((at[of] - begin[text]).astype(np.int32)), pa.array(known)], ["key", "right", "left", "at", "known"])
+        [pa.array(keys.view(np.int64)),
+         pa.Array.from_buffers(pa.binary(), len(of), [None, pa.py_buffer(ends), pa.py_buffer(windows[of[~known]])]),
+         pa.array((at[of] - begin[text] - np.where(known, most, 0)).astype(np.int32)),
+         pa.array(np.where(known, LEAST + most - least, 0).astype(np.int32))], ["key", "windows", "at", "length"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), rows)
 
 
-def _extended(key: np.ndarray, right: np.ndarray, left: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far to the left and to the right of its core each suffix repeats; -1 to the left if it does not.
+def _repeats(key: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last window of each suffix that another suffix shares; -1 if there is none.
 
-    A core is ``AROUND`` words short of a passage. For each way of adding them on both sides, suffixes are sorted by what
-    they then hold, and equal neighbours are copies.
+    For each window suffixes are sorted by what they hold there, and equal neighbours are copies.
     """
-    to_left, to_right = np.full(len(key), -1), np.zeros(len(key), np.int64)
+    first, last = np.full(len(key), -1), np.full(len(key), -1)
     for n in range(AROUND + 1):
-        (a, whole_a), (b, whole_b) = _first(left, n), _first(right, AROUND - n)
-        code = mixed(key + mixed(a + mixed(b)))
+        code = mixed(key + windows[:, n])
         order = np.argsort(code)
         same = code[order[1:]] == code[order[:-1]]
-        found = known.copy()
-        found[order] |= np.append(same, False) | np.append(False, same)
-        found &= whole_a & whole_b
-        to_left[found] = n
-        to_right = np.where(found, np.maximum(to_right, AROUND - n), to_right)
-    return to_left, to_right
+        found = np.zeros(len(key), bool)
+        found[order] = np.append(same, False) | np.append(False, same)
+        found &= windows[:, n] != 0
+        first[found & (first < 0)] = n
+        last[found] = n
+    return first, last
 
 
 def _sorted_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, start and end of every repeat, from all suffixes in order of their keys.
 
-    The last key of a batch waits for the next one. Its rows are few: each batch of documents sends one for each
-    different context.
+    The last key of a batch waits for the next one. Its rows are few: common cores come by window, and each batch of
+    documents sends one row for each different window.
     """
 
-    def found(rows: pa.Table) -> pa.RecordBatch:
+    def spans(rows: pa.Table, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows["doc_id"].combine_chunks(), pa.array(start.astype(np.int32)),
+                                           pa.array(end.astype(np.int32))], ["doc_id", "start", "end"])
+
+    def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        known = rows.filter(pc.greater(rows["length"], 0))
+        at = known["at"].to_numpy()
+        yield spans(known, at, at + known["length"].to_numpy())
+        rows = rows.filter(pc.equal(rows["length"], 0))
         key = rows["key"].to_numpy()
         alike = key[1:] == key[:-1]
-        rows = rows.filter(pa.array(rows["known"].to_numpy() | np.append(alike, False) | np.append(False, alike)))
-        key, right, left = (rows[c].to_numpy().view(np.uint64) for c in ("key", "right", "left"))
-        to_left, to_right = _extended(key, right, left, rows["known"].to_numpy())
-        pick = np.flatnonzero(to_left >= 0)
-        at = rows["at"].to_numpy()[pick]
-        return pa.RecordBatch.from_arrays(
-            [rows["doc_id"].take(pa.array(pick)).combine_chunks(), pa.array((at - to_left[pick]).astype(np.int32)),
-             pa.array((at + CORE + to_right[pick]).astype(np.int32))], ["doc_id", "start", "end"])
+        if alike.any():
+            rows = rows.filter(pa.array(np.append(alike, False) | np.append(False, alike)))
+            windows = np.frombuffer(b"".join(rows["windows"].to_pylist()), np.uint32).reshape(-1, AROUND + 1)
+            first, last = _repeats(rows["key"].to_numpy().view(np.uint64), windows)
+            pick = np.flatnonzero(last >= 0)
+            at = rows["at"].to_numpy()[pick]
+            yield spans(rows.take(pa.array(pick)), at - last[pick], at - first[pick] + LEAST)
 
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         last = int(np.searchsorted(batch["key"].to_numpy(), batch["key"][-1].as_py())) if len(batch) else 0
         if last or rest and len(batch) and rest[-1]["key"][-1] != batch["key"][0]:
-            yield found(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+            yield from found(pa.Table.from_batches([*rest, batch.slice(0, last)]))
             rest = []
         if last < len(batch):
             rest.append(batch.slice(last))
     if rest:
-        yield found(pa.Table.from_batches(rest))
+        yield from found(pa.Table.from_batches(rest))
+
+
+def common_cores(docs: DataFrame, share: float = 1 / 16, least: int = 64) -> np.ndarray:
+    """Keys of cores that so many documents hold that their suffixes should not meet in one task.
+
+    They are counted in a share of the documents. That only decides how suffixes are dealt to tasks, never what is found.
+    The bound rises with the number of documents, so the list stays a few megabytes.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
+        words, begin = word_hashes(texts)
+        at, key, _ = kept_suffixes(words, begin)
+        text = np.searchsorted(begin, at, "right") - 1
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()),
+                                        pa.array(key.view(np.int64)))
+
+    bound = max(least, docs.count() // 100_000)
+    found = docs.sample(share, seed=0).select(F.explode(keys.asNondeterministic()("text")).alias("key")) \
+        .groupBy("key").count().where(F.col("count") >= bound).select("key").toArrow()
+    return found["key"].to_numpy().view(np.uint64)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -146,15 +182,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one; ``n_repeated`` is the number of words in them. Words are runs of letters, digits and non-ASCII characters in
     lower case. Rows that repeat a doc_id are one document; texts that are null or shorter share nothing.
     """
-    ship_package(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(common_cores(docs))
 
     @F.arrow_udf(f"array<{ROW}>")
     def suffixes(texts: pa.Array) -> pa.Array:
-        return _rows(texts)
+        return _rows(texts, sent.value)
 
     rows = docs.select("doc_id", F.inline(suffixes.asNondeterministic()("text")))
-    found = rows.repartition("key").sortWithinPartitions("key", "right", "left") \
-        .mapInArrow(_sorted_scan, "doc_id bigint, start int, end int")
+    found = rows.repartition("key").sortWithinPartitions("key").mapInArrow(_sorted_scan, SPAN)
     spans = F.sort_array(F.collect_set(F.struct("start", "end")))
     none = F.array().cast("array<struct<start: int, end: int>>")
 

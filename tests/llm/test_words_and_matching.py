@@ -91,3 +91,13 @@ def test_repeated_passages_equal_brute_force(spark):
         want = {x for s in range(len(w) - 49) if count[tuple(w[s:s + 50])] > 1 for x in range(s, s + 50)}
         assert got.get(i, set()) == want
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_passage_that_many_documents_share_ends_where_they_differ(spark):
+    rng = random.Random(8)
+    say = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    shared = say(61)
+    docs = docs_of(spark, [" ".join(say(20 + k % 9) + shared + say(20)) for k in range(3000)]).repartition(40)
+    assert len(repeated_passages.common_cores(docs)) > 0
+    got = {r.doc_id: [tuple(s) for s in r.passages] for r in repeated_passages.repeated_passages(docs).collect()}
+    assert got == {k: [(20 + k % 9, 81 + k % 9)] for k in range(3000)}
