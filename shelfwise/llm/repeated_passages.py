@@ -22,6 +22,7 @@ from shelfwise.session import ship_package
 LEAST = 50
 AROUND = 8
 CORE = LEAST - AROUND
+WORDS_AT_ONCE = 1 << 18
 ROW = "struct<key: bigint, windows: binary, at: int, length: int>"
 SPAN = "doc_id bigint, start int, end int"
 
@@ -30,8 +31,18 @@ def kept_suffixes(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.
     """Place and key of the ``CORE`` words of each kept suffix, and the hashes of the windows around it.
 
     Window ``n`` is the ``LEAST`` words that begin ``n`` words before the core; 0 stands for one that leaves the text.
-    Every ``LEAST`` consecutive words of a text are a window of some kept suffix.
+    Every ``LEAST`` consecutive words of a text are a window of some kept suffix. Texts are taken a few at a time, as
+    hashing needs many times the memory of the result.
     """
+    edges = np.searchsorted(begin, np.arange(0, len(words), WORDS_AT_ONCE))
+    edges = np.unique(np.append(edges, len(begin) - 1))
+    parts = [_kept(words[begin[a]:begin[b]], begin[a:b + 1] - begin[a]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    at = [part[0] + begin[a] for part, a in zip(parts, edges[:-1], strict=True)]
+    nothing = _kept(words[:0], begin[:1])
+    return np.concatenate([nothing[0], *at]), *(np.concatenate([nothing[k], *(part[k] for part in parts)]) for k in (1, 2))
+
+
+def _kept(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(words) - LEAST + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, AROUND + 1), np.uint32)
