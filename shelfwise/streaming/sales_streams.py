@@ -1,10 +1,11 @@
 """Weekly sales totals maintained from till lines arriving as a stream.
 
-Lines arrive in posting order, up to ten weeks after their sale date. Each stream is a stateful aggregation in
-``update`` mode: every micro-batch emits the current totals of the keys it touched. The totals are keyed by the
-sale week, with a Sunday-aligned 7-day event-time window on the sale date beside it, so a watermark on the sale
-date (``lateness`` behind the newest sale seen, longer than the longest posting delay) lets Spark drop the state
-of weeks that can no longer change.
+Lines arrive in posting order, most of them within ten weeks of their sale date. Each stream is a stateful aggregation
+in ``update`` mode: every micro-batch emits the current totals of the keys it touched. The totals are keyed by the
+sale week, with a 7-day event-time window beside it, so a watermark lets Spark drop the state of windows that can no
+longer change. A line's event time is its sale date, but never more than ``HELD`` before its posting: a line that comes
+later than that opens a new window of its key instead of missing a closed one. A key's total is the sum over its windows,
+so no line is lost however long after its sale it is posted.
 
 Sink: ``foreachBatch`` writes each micro-batch's updates to ``updates/batch_id=<n>`` with overwrite, so a batch
 re-run after a failure replaces its own output - together with the checkpointed offsets and state this gives
@@ -21,13 +22,16 @@ from shelfwise.operators.history import AMOUNTS, MEMBER_WEEK_KEYS, with_season
 from shelfwise.operators.sales import line_predicate
 from shelfwise.sources.tables import struct_of
 
-# longest posting delay is ten weeks; keep two more of slack
+# sale weeks stay open this long; one more week of slack lets lines arrive out of posting order
+HELD = "11 weeks"
 DEFAULT_LATENESS = "12 weeks"
 
 
 def _event_week(df: DataFrame) -> DataFrame:
     # midnight UTC of the sale date, independent of the session time zone, so windows align with weeks
     ts = F.timestamp_seconds(F.unix_date(F.col("tran_date")).cast("long") * F.lit(86400))
+    # a sale dated after its posting must not close the weeks of others
+    ts = F.greatest(F.least(ts, F.col("posted_ts")), F.col("posted_ts") - F.expr(f"INTERVAL {HELD}"))
     return df.withColumn("_event_ts", ts)
 
 
@@ -94,8 +98,7 @@ def latest_totals(spark: SparkSession, out: str, keys: list[str], values: list[s
     latest = updates.groupBy(*keys, "_week_start").agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
-    # each window holds a disjoint share of a key's lines; a week maps to one window, but summing keeps the
-    # result right whatever the alignment
+    # each window holds a disjoint share of a key's lines
     return latest.groupBy(*keys).agg(*[F.sum(F.col(f"_v.{v}")).alias(v) for v in values])
 
 
