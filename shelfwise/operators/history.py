@@ -23,6 +23,7 @@ from shelfwise.functions.keys import div_ln, div_ln_cls, joined_key, product_tok
 from shelfwise.functions.season import season_age, season_name, season_year
 from shelfwise.operators.candidates import _stock_buckets
 from shelfwise.operators.sales import line_predicate
+from shelfwise.session import work_dir
 
 HIERARCHY_NODE = ("group_no", "category_no", "vertical_no", "div_no", "ln_no", "subline_no", "cls_no",
                   "group_desc", "category_desc", "vertical_desc", "div_desc")
@@ -168,6 +169,28 @@ def weekly_assortment(offers: DataFrame, level: str) -> DataFrame:
     return out.select(*set_group(level), F.when(F.size("_t") > 0, F.array_join("_t", ",")).alias("assortment"))
 
 
+def _numbered(rows: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
+    """Number rows 1, 2, ... within each group by ``order``, with large groups spread over many tasks.
+
+    Rows are cut into ranges of (group, order), numbered within each range, and moved up by the group's rows in the
+    ranges before. The ranges are checkpointed, as recomputed ones could be cut elsewhere.
+    """
+    spark = rows.sparkSession
+    work_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(parts, *group, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(g).alias(f"_{g}") for g in group], F.col("_range").alias("_r"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(order))
+    same = F.col("_range") == F.col("_r")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_{g}"))
+    return rows.withColumn("_at", within).join(sizes, same).select(
+        *[c for c in rows.columns if c != "_range"], (F.col("_before") + F.col("_at")).cast("long").alias(name))
+
+
 def assortment_ids(sets: DataFrame, level: str) -> DataFrame:
     """Numbers the distinct sets 1, 2, ... within each numbering group, in code-point order of the set string.
 
@@ -181,19 +204,23 @@ def assortment_ids(sets: DataFrame, level: str) -> DataFrame:
     if level == "ima":
         rows = rows.filter(F.col("ima_type").isNotNull())
     rows = rows.select(*cols).distinct()
-    w = Window.partitionBy(*number_by).orderBy("assortment")
     prefix = F.concat(F.lit(spec["prefix"] + "_"), joined_key(spec["prefix_key"], *SET_TAIL))
-    out = rows.withColumn("unique_id", F.row_number().over(w).cast("long")).withColumn("prefix", prefix)
+    out = _numbered(rows, number_by, "assortment", "unique_id").withColumn("prefix", prefix)
     return out.withColumn("label", F.concat(F.col("prefix"), F.lit("_"), F.col("unique_id").cast("string")))
 
 
 def label_assortments(sets: dict[str, DataFrame], ids: dict[str, DataFrame]) -> DataFrame:
-    """Every store-week set of the four levels that has a label, in one long table."""
+    """Every store-week set of the four levels that has a label, in one long table.
+
+    Set strings can hold thousands of products, so sets meet their labels by a digest.
+    """
+    digest = F.sha2("assortment", 256).alias("_set")
     parts = []
     for level, spec in LEVELS.items():
         number_by = [*spec["number_by"], *SET_TAIL]
-        key = ["div_no"] + [c for c in number_by if c != "div_no"] + ["assortment"]
-        joined = sets[level].join(ids[level].select(*key, "label"), key, "inner")
+        key = ["div_no"] + [c for c in number_by if c != "div_no"]
+        joined = sets[level].select(*set_group(level), digest).join(
+            ids[level].select(*key, digest, "label"), [*key, "_set"], "inner")
         level_key = F.col(spec["key"]) if spec["key"] else F.lit(None).cast("string")
         parts.append(joined.select(
             F.lit(level).alias("level"), "store", "wk", "div_no", level_key.alias("level_key"), *SET_TAIL, "label"

@@ -68,3 +68,14 @@ def test_assortment_ids_number_sets_in_code_point_order(spark):
     ids = rows_of(h.assortment_ids(sets, "prod"), ["unique_id"])
     assert [(r["assortment"], r["unique_id"]) for r in ids] == [("B", 1), ("b", 2)]
     assert ids[0]["label"] == "prd_7_T_fall_current_1"
+
+
+def test_one_large_group_is_numbered_over_many_tasks(spark):
+    cols = "div_no long, product_type string, season string, season_age string, wk int, store long, assortment string"
+    names = [f"{k * 7919 % 5003}-x" for k in range(5003)]
+    sets = spark.createDataFrame([(7, "T", "fall", None, 1, 1, n) for n in names]
+                                 + [(8, "T", "fall", "current", 1, 1, n) for n in names[:3]], cols)
+    ids = h.assortment_ids(sets, "prod")
+    got = {r["assortment"]: r["unique_id"] for r in rows_of(ids) if r["div_no"] == 7}
+    assert got == {n: k + 1 for k, n in enumerate(sorted(names))}
+    assert sorted(r["unique_id"] for r in rows_of(ids) if r["div_no"] == 8) == [1, 2, 3]
