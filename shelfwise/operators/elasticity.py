@@ -100,15 +100,16 @@ def job_panel(panel: DataFrame, grid: DataFrame) -> DataFrame:
     return panel.join(F.broadcast(jobs), ["store_a", "soar_no", "div_no"], "inner")
 
 
-def price_matrix(jpanel: DataFrame, classes: list[str] | None = None) -> DataFrame:
-    """Wide export: each panel row beside one log-price column per class for that week.
+def price_matrix(jpanel: DataFrame) -> DataFrame:
+    """Each panel row beside that week's log price of every class of its job, for export.
 
-    Pivot needs the column list; it is the set of class keys (catalogue nodes, not data rows), taken from the
-    panel when not given.
+    ``log_prices`` follows ``class_keys``, the job's own classes in order; NULL where a class has no price in the week.
     """
-    if classes is None:
-        classes = sorted(r[0] for r in jpanel.select("class_key").distinct().collect())
-    wide = jpanel.groupBy(*J, "wk").pivot("class_key", classes).agg(F.first("log_price"))
+    classes = jpanel.groupBy(*J).agg(F.array_sort(F.collect_set("class_key")).alias("class_keys"))
+    prices = jpanel.groupBy(*J, "wk", "class_key").agg(F.first("log_price").alias("log_price")).groupBy(*J, "wk").agg(
+        F.map_from_entries(F.collect_list(F.struct("class_key", "log_price"))).alias("_p"))
+    wide = prices.join(classes, J).select(
+        *J, "wk", "class_keys", F.transform("class_keys", lambda c: F.try_element_at("_p", c)).alias("log_prices"))
     return jpanel.select(*J, "wk", "class_key", "log_units").join(wide, J + ["wk"], "left")
 
 
@@ -155,14 +156,21 @@ def fit_windows(jpanel: DataFrame, support: DataFrame, cfg: PlanConfig = DEFAULT
     )
 
 
+def _kept_classes(support: DataFrame) -> DataFrame:
+    """The kept classes of each job in order; fits refer to them by position."""
+    return support.filter("kept").groupBy(*J).agg(F.array_sort(F.collect_list("class_key")).alias("classes"))
+
+
 def regression_input(jpanel: DataFrame, support: DataFrame, grid_prices: DataFrame,
                      cfg: PlanConfig = DEFAULT) -> DataFrame:
-    """Long rows (job, target class, week, y, regressor class, x) for the target's fit weeks."""
+    """One row per job, target class and fit week: y, the log prices of all kept classes, and the target's place there."""
     target = _kept_panel(jpanel, support).filter(F.col("wk") > cfg.fit_after_week).select(
         *J, F.col("class_key").alias("class_1"), "wk", "log_units"
     )
-    x = grid_prices.select(*J, "wk", F.col("class_key").alias("class_2"), "log_price")
-    return target.join(x, J + ["wk"], "inner")
+    x = grid_prices.groupBy(*J, "wk").agg(F.array_sort(F.collect_list(F.struct("class_key", "log_price"))).alias("_x"))
+    own = F.array_position("classes", F.col("class_1")) - 1
+    return target.join(x, J + ["wk"]).join(_kept_classes(support), J).select(
+        *J, "class_1", "wk", "log_units", F.col("_x.log_price").alias("log_prices"), own.cast("int").alias("own"))
 
 
 _KEY_FIELDS = [
@@ -172,13 +180,13 @@ _KEY_FIELDS = [
 ]
 WINDOW_SCHEMA = T.StructType(_KEY_FIELDS + [
     T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-    T.StructField("class_2", T.StringType()), T.StructField("coefficient", T.DoubleType()),
+    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
 ])
 BEST_SCHEMA = T.StructType(_KEY_FIELDS + [
     T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
     T.StructField("start_wk", T.IntegerType()), T.StructField("end_wk", T.IntegerType()),
     T.StructField("own", T.DoubleType()),
-    T.StructField("class_2", T.StringType()), T.StructField("coefficient", T.DoubleType()),
+    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
 ])
 
 
@@ -195,24 +203,30 @@ def _spread(reg_input: DataFrame) -> DataFrame:
     return reg_input.repartition(n, *J, "class_1")
 
 
-def window_regressions(reg_input: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
+def _by_class(fits: DataFrame, support: DataFrame) -> DataFrame:
+    """One row per regressor class of every fit, in place of the array of coefficients."""
+    pairs = F.inline(F.arrays_zip("classes", "coefficients")).alias("class_2", "coefficient")
+    return fits.join(_kept_classes(support), J).select(*[c for c in fits.columns if c != "coefficients"], pairs)
+
+
+def window_regressions(reg_input: DataFrame, support: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Every window's slope of every regressor class, per job and target class."""
     mw, rc = cfg.min_window, cfg.rcond
 
     def run(key, pdf):
         return regression.all_windows(key, pdf, mw, rc)
 
-    return _spread(reg_input).groupBy(*J, "class_1").applyInPandas(run, WINDOW_SCHEMA)
+    return _by_class(_spread(reg_input).groupBy(*J, "class_1").applyInPandas(run, WINDOW_SCHEMA), support)
 
 
-def best_windows(reg_input: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
+def best_windows(reg_input: DataFrame, support: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Per job and target class, only the chosen window's coefficients (no row when none is negative)."""
     mw, rc, dg = cfg.min_window, cfg.rcond, cfg.round_digits
 
     def run(key, pdf):
         return regression.best_window(key, pdf, mw, rc, dg)
 
-    return _spread(reg_input).groupBy(*J, "class_1").applyInPandas(run, BEST_SCHEMA)
+    return _by_class(_spread(reg_input).groupBy(*J, "class_1").applyInPandas(run, BEST_SCHEMA), support)
 
 
 def own_elasticity(best: DataFrame, support: DataFrame) -> DataFrame:
@@ -324,10 +338,10 @@ class ElasticityStage:
         return regression_input(self.job_panel, self.class_support, self.impute_class_prices, self.cfg)
 
     def _build_window_regressions(self):
-        return window_regressions(self.regression_input, self.cfg)
+        return window_regressions(self.regression_input, self.class_support, self.cfg)
 
     def _build_best_windows(self):
-        return best_windows(self.regression_input, self.cfg)
+        return best_windows(self.regression_input, self.class_support, self.cfg)
 
     def _build_own_elasticity(self):
         return own_elasticity(self.best_windows, self.class_support)

@@ -13,26 +13,10 @@ import numpy as np
 import pandas as pd
 
 
-def window_pairs(n: int, min_window: int = 4) -> list[tuple[int, int]]:
-    """All (i, j) with ``i >= 0`` and ``i + min_window - 1 <= j <= n - 2``; the last week is in no window."""
-    return [(i, j) for i in range(n) for j in range(i + min_window - 1, n - 1)]
-
-
-def min_norm_slopes(x: np.ndarray, y: np.ndarray, rcond: float) -> np.ndarray:
-    xc = x - x.mean(axis=0)
-    yc = y - y.mean()
-    coef, *_ = np.linalg.lstsq(xc, yc, rcond=rcond)
-    return coef
-
-
-def design(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Weeks, y and the week x class price matrix of one target class's rows (long form)."""
-    wide = group.pivot_table(index="wk", columns="class_2", values="log_price", aggfunc="first")
-    wide = wide.sort_index()
-    regressors = sorted(wide.columns)
-    wide = wide[regressors]
-    y = group.drop_duplicates("wk").set_index("wk")["log_units"].reindex(wide.index)
-    return wide.index.to_numpy(), y.to_numpy(dtype=float), wide.to_numpy(dtype=float), regressors
+def design(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weeks, y and the week x class price matrix of one target class's rows."""
+    rows = group.drop_duplicates("wk").sort_values("wk")
+    return rows["wk"].to_numpy(), rows["log_units"].to_numpy(dtype=float), np.vstack(rows["log_prices"]).astype(float)
 
 
 def fit_windows_batched(weeks: np.ndarray, y: np.ndarray, x: np.ndarray, min_window: int, rcond: float):
@@ -65,34 +49,20 @@ def fit_windows_batched(weeks: np.ndarray, y: np.ndarray, x: np.ndarray, min_win
 
 
 def all_windows(key, group: pd.DataFrame, min_window: int, rcond: float) -> pd.DataFrame:
-    weeks, y, x, regressors = design(group)
-    i, j, coef = fit_windows_batched(weeks, y, x, min_window, rcond)
-    k = len(regressors)
-    out = pd.DataFrame({
-        "i": np.repeat(i, k).astype(np.int32), "j": np.repeat(j, k).astype(np.int32),
-        "class_2": np.tile(np.asarray(regressors, dtype=object), len(i)),
-        "coefficient": coef.reshape(-1).astype(float),
-    })
-    return _with_key(out, key)
+    i, j, coef = fit_windows_batched(*design(group), min_window, rcond)
+    return _with_key(pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32), "coefficients": pd.Series(list(coef), dtype=object)}), key)
 
 
 def best_window(key, group: pd.DataFrame, min_window: int, rcond: float, digits: int) -> pd.DataFrame:
     """The window with the most negative own coefficient (rounded; ties to smallest i, then j) and all of
     its coefficients; no rows when no own coefficient is negative."""
-    target = key[-1]
-    weeks, y, x, regressors = design(group)
+    weeks, y, x = design(group)
     i, j, coef = fit_windows_batched(weeks, y, x, min_window, rcond)
-    own = np.round(coef[:, regressors.index(target)], digits) if len(i) else np.empty(0)
-    neg = np.flatnonzero(own < 0)
-    if neg.size == 0:
-        out = pd.DataFrame(columns=["i", "j", "start_wk", "end_wk", "own", "class_2", "coefficient"])
-        return _with_key(out, key)
+    own = np.round(coef[:, group["own"].iloc[0]], digits)
     # rows are in (i, j) order, so the first minimum is the smallest (i, j) among ties
-    b = neg[np.argmin(own[neg])]
-    out = pd.DataFrame({
-        "i": int(i[b]), "j": int(j[b]), "start_wk": int(weeks[i[b]]), "end_wk": int(weeks[j[b]]),
-        "own": float(own[b]), "class_2": regressors, "coefficient": [float(v) for v in coef[b]],
-    })
+    best = [int(np.argmin(own))] if (own < 0).any() else []
+    out = pd.DataFrame({"i": i[best], "j": j[best], "start_wk": weeks[i[best]], "end_wk": weeks[j[best]],
+                        "own": own[best], "coefficients": pd.Series(list(coef[best]), dtype=object)})
     return _with_key(out, key)
 
 

@@ -28,7 +28,7 @@ from shelfwise.plans.jobs import job_grid, job_keys
 from shelfwise.plans.planning import PLAN_SCHEMA, PlanStage
 from shelfwise.plans.stages import StageTables
 from shelfwise.session import work_dir
-from shelfwise.sources.files import (CATALOGUE_NULL, new_run, read_current, recorded_jobs, write_csv_per_key,
+from shelfwise.sources.files import (CATALOGUE_NULL, new_run, read_current, recorded_jobs, write_csv_matrix, write_csv_per_key,
                                      write_run)
 
 J = list(JOB_KEY)
@@ -95,7 +95,7 @@ def run_elasticities(stage: ElasticityStage, out: str) -> DataFrame:
     elasticities, run = stage.price_elasticities, new_run()
     _concurrently(
         lambda: write_run(stage.job_panel, f"{out}/panel", run, job_keys(stage.grid), J),
-        lambda: write_csv_per_key(price_matrix(stage.job_panel), f"{out}/price_matrix_csv/{run}", J),
+        lambda: write_csv_matrix(price_matrix(stage.job_panel), f"{out}/price_matrix_csv/{run}", J, "class_keys", "log_prices"),
         lambda: write_csv_per_key(elasticities, f"{out}/elasticities_csv/{run}", J),
     )
     return elasticities

@@ -72,6 +72,23 @@ def write_csv_per_key(df: DataFrame, path: str, keys: Sequence[str], null: str =
      .partitionBy(*parts).csv(path))
 
 
+def write_csv_matrix(df: DataFrame, path: str, keys: Sequence[str], names: str, values: str) -> None:
+    """One headered CSV file per distinct key, whose last columns differ from key to key.
+
+    They are named by the array column ``names``, the same throughout a key, and filled from the array ``values``. Names
+    hold no commas or quotes. All else is as in ``write_csv_per_key``.
+    """
+    fixed = [c for c in df.columns if c not in (names, values)]
+    parts = [F.col(k).alias(f"part_{k}") for k in keys]
+    cells = F.array_join(F.transform(values, lambda v: v.cast("string")), ",", CSV_NULL)
+    row = F.concat_ws(",", F.to_csv(F.struct(*fixed), {"nullValue": CSV_NULL}), cells)
+    head = F.concat_ws(",", F.lit(",".join(fixed)), F.array_join(names, ","))
+    lines = df.select(*parts, F.lit(1).alias("_n"), row.alias("value")) \
+        .union(df.select(*keys, names).distinct().select(*parts, F.lit(0), head))
+    by = [f"part_{k}" for k in keys]
+    lines.repartition(*by).sortWithinPartitions(*by, "_n", "value").drop("_n").write.partitionBy(*by).text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, null: str = CSV_NULL) -> DataFrame:
     """Read headered stage CSVs with a fixed schema; the text ``null`` means missing.
 

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.config import JOB_KEY
 from shelfwise.operators import elasticity as el
 from shelfwise.operators import regression
+from shelfwise.sources.files import write_csv_matrix
 from tests.conftest import rows_of
 
 JOB = (1, 103, "41_43", "fw")
@@ -22,11 +25,17 @@ def stage_fits(spark, series, min_weeks, best=True):
     support = el.class_support(jp, min_weeks)
     grid = el.impute_class_prices(jp, support)
     reg = el.regression_input(jp, support, grid)
-    return (el.best_windows(reg) if best else el.window_regressions(reg)), support, jp, grid
+    return (el.best_windows if best else el.window_regressions)(reg, support), support, jp, grid
+
+
+def pairs(n):
+    return [(i, j) for i in range(n) for j in range(i + 3, n - 1)]
 
 
 def test_window_counts():
-    assert [len(regression.window_pairs(n)) for n in (4, 5, 30, 52)] == [0, 1, 351, 1176]
+    for n, count in ((4, 0), (5, 1), (30, 351), (52, 1176)):
+        i, j, _ = regression.fit_windows_batched(np.arange(n), np.ones(n), np.ones((n, 1)), 4, 1e-9)
+        assert list(zip(i, j, strict=True)) == pairs(n) and len(i) == count
 
 
 def test_fit_windows_in_spark(spark):
@@ -52,9 +61,10 @@ def test_regression_recovers_known_coefficients(spark):
 
 
 def test_collinear_window_takes_minimum_norm():
-    x = np.array([[1, 1], [2, 2], [3, 3], [4, 4]], dtype=float)
-    y = np.array([8, 6, 4, 2], dtype=float)
-    assert regression.min_norm_slopes(x, y, 1e-9) == pytest.approx([-1.0, -1.0])
+    x = np.array([[1, 1], [2, 2], [3, 3], [4, 4], [9, 5]], dtype=float)
+    y = np.array([8, 6, 4, 2, 7], dtype=float)
+    i, j, slopes = regression.fit_windows_batched(np.arange(5), y, x, 4, 1e-9)
+    assert (i.tolist(), j.tolist()) == ([0], [3]) and slopes[0] == pytest.approx([-1.0, -1.0])
 
 
 def test_brute_force_against_numpy(spark):
@@ -64,11 +74,11 @@ def test_brute_force_against_numpy(spark):
     series = {c: [(201710 + i, float(rng.normal()), float(prices[c][i])) for i in range(n)] for c in "ABC"}
     fits, *_ = stage_fits(spark, series, 5, best=False)
     got = {(r["class_1"], r["i"], r["j"], r["class_2"]): r["coefficient"] for r in rows_of(fits)}
-    assert len(got) == 3 * len(regression.window_pairs(n)) * 3
+    assert len(got) == 3 * len(pairs(n)) * 3
     for c1 in "ABC":
         y = np.array([s[1] for s in series[c1]])
         x = np.column_stack([prices[c] for c in "ABC"])
-        for i, j in regression.window_pairs(n):
+        for i, j in pairs(n):
             xi = np.column_stack([np.ones(j - i + 1), x[i:j + 1]])
             beta = np.linalg.lstsq(xi, y[i:j + 1], rcond=None)[0][1:] if j - i + 1 > 4 else None
             if beta is not None:
@@ -120,3 +130,25 @@ def test_as_of_join_example(spark):
     assert [r["next_wk"] for r in intervals] == [201720, 999999]
     out = rows_of(el.demand_price_panel(sales, el.price_intervals(prices)), ["wk"])
     assert [r["log_price"] for r in out] == [None, 0.5, 0.7]
+
+
+def test_fits_take_each_weeks_prices_once(spark):
+    series = {c: [(201710 + i, 1.0, float(i)) for i in range(6)] for c in "ABC"}
+    jp = panel(spark, series)
+    support = el.class_support(jp, 5)
+    rows = rows_of(el.regression_input(jp, support, el.impute_class_prices(jp, support)), ["class_1", "wk"])
+    assert len(rows) == 3 * 6
+    assert [(r["own"], r["log_prices"]) for r in rows[::6]] == [(k, [0.0] * 3) for k in range(3)]
+
+
+def test_exported_matrix_has_the_classes_of_its_job_only(spark, tmp_path):
+    first = panel(spark, {"A": [(201701, 1.5, 2.0), (201702, 2.5, None)], "B": [(201702, 3.5, 5.0)]})
+    other = panel(spark, {"C": [(201701, 4.5, 6.0)]}).withColumn("store_a", F.lit(2).cast("long"))
+    matrix = el.price_matrix(first.union(other))
+    write_csv_matrix(matrix, str(tmp_path / "m"), list(JOB_KEY), "class_keys", "log_prices")
+    files = {p.read_text() for p in (tmp_path / "m").rglob("*.txt")}
+    head = "store_a,soar_no,div_group,season,wk,class_key,log_units,"
+    assert files == {
+        f"{head}A,B\n1,103,41_43,fw,201701,A,1.5,2.0,null\n1,103,41_43,fw,201702,A,2.5,null,5.0\n"
+        "1,103,41_43,fw,201702,B,3.5,null,5.0\n",
+        f"{head}C\n2,103,41_43,fw,201701,C,4.5,6.0\n"}
