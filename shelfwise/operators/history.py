@@ -286,6 +286,23 @@ def choice_dataset(member_sales: DataFrame, taxonomy: DataFrame, labels: DataFra
     )
 
 
+def choice_shares(labels: DataFrame, ids: DataFrame, choices: DataFrame) -> DataFrame:
+    """How purchases divide over the products of each distinct product set, those never bought included.
+
+    ``ids`` is the dictionary of product sets: its set strings are the products on offer, so store-weeks are counted and
+    never multiplied by products.
+    """
+    group = ["div_no", *SET_TAIL, "label"]
+    weeks = labels.filter(F.col("level") == "prod").groupBy(*group).agg(F.count_distinct("store", "wk").alias("store_weeks"))
+    offer = ids.select(*group, F.explode(F.split("assortment", ",")).alias("product_token"))
+    bought = choices.withColumnRenamed("assortment_id_prod", "label").groupBy(*group, "product_token").agg(
+        F.sum("qty").cast("long").alias("units"), F.count_distinct("member_id").alias("buyers"))
+    rows = offer.join(weeks, group).join(bought, [*group, "product_token"], "left").fillna(0, ["units", "buyers"])
+    total = F.sum("units").over(Window.partitionBy(*group))
+    return rows.select(*group, "product_token", "store_weeks", "units", "buyers",
+                       F.try_divide(F.col("units").cast("double"), total.cast("double")).alias("share"))
+
+
 class HistoryStage:
     """All history operators over one set of inputs; attributes are lazy DataFrames."""
 
@@ -371,6 +388,9 @@ class HistoryStage:
     def _build_product_taxonomy(self):
         return product_taxonomy(self.t.product_attributes)
 
+    def _build_choice_shares(self):
+        return choice_shares(self.label_assortments, self.assortment_ids_product, self.choice_dataset)
+
     def _build_choice_dataset(self):
         return choice_dataset(self.member_week_sales, self.product_taxonomy, self.label_assortments)
 
@@ -587,3 +607,22 @@ JOIN lab li ON li.level = 'ima' AND li.store = m.store AND li.wk = m.wk AND li.d
   AND li.product_type = tax.product_type AND li.season = m.season AND li.season_age = m.season_age
   AND li.level_key = tax.ima_type
 """
+
+CHOICE_SHARES_SQL = f"""
+WITH sets AS (SELECT * FROM ({LABEL_ASSORTMENTS_SQL}) WHERE level = 'prod'),
+weeks AS (SELECT div_no, product_type, season, season_age, label, count(*) AS store_weeks FROM sets GROUP BY ALL),
+offer AS (
+  SELECT DISTINCT s.div_no, s.product_type, s.season, s.season_age, s.label, o.product_token
+  FROM sets s JOIN ({OFFERED_PRODUCTS_SQL}) o USING (store, wk, div_no, product_type, season, season_age)
+  WHERE o.product_token IS NOT NULL),
+bought AS (
+  SELECT div_no, product_type, season, season_age, assortment_id_prod AS label, product_token, sum(qty) AS units,
+         count(DISTINCT member_id) AS buyers
+  FROM ({CHOICE_DATASET_SQL}) GROUP BY ALL)
+SELECT div_no, product_type, season, season_age, label, product_token, store_weeks,
+       CAST(coalesce(units, 0) AS BIGINT) AS units, coalesce(buyers, 0) AS buyers,
+       coalesce(units, 0) / nullif(sum(coalesce(units, 0)) OVER (PARTITION BY div_no, product_type, season, season_age, label), 0)
+         AS share
+FROM offer JOIN weeks USING (div_no, product_type, season, season_age, label)
+LEFT JOIN bought USING (div_no, product_type, season, season_age, label, product_token)
+"""

@@ -17,7 +17,7 @@ from shelfwise.functions.keys import class_key as _class_key
 from shelfwise.functions.keys import div_ln, div_ln_cls, product_token
 from shelfwise.functions.season import season_age, season_name, season_year
 from shelfwise.operators import candidates as cand
-from shelfwise.operators import sales, scoring
+from shelfwise.operators import refresh, sales, scoring
 from shelfwise.operators.candidates import CandidateStage
 from shelfwise.operators.elasticity import ElasticityStage, class_elasticity_summary as _class_summary
 from shelfwise.operators.elasticity import price_matrix as _price_matrix
@@ -27,7 +27,7 @@ from shelfwise.plans.jobs import job_grid as _job_grid, planned_grid
 from shelfwise.plans.planning import PlanStage
 from shelfwise.plans.stages import StageTables
 from shelfwise.session import stage_path
-from shelfwise.sources.files import read_csv, read_current, write_csv_per_key
+from shelfwise.sources.files import read_csv, read_current, replace_table, write_csv_per_key
 from shelfwise.sources.prices import load_price_history as _load_prices
 from shelfwise.sources.tables import Tables
 
@@ -397,6 +397,28 @@ def append_season_results(spark, root, out: str | None = None):
     return read_current(spark, f"{out}/results", plan.schema, J)
 
 
+# ---------------------------------------------------------------- tables for a new season
+
+def member_store_units(spark, root, out: str | None = None):
+    """Loyalty members' units per store from the season's sales, stored in place of the last run's."""
+    t = _tables(spark, root)
+    return replace_table(refresh.member_store_units(t.transactions, t.products),
+                         out or _kept_out(spark, root, "member_store_units"))
+
+
+def store_similarity(spark, root, k: int = 10, out: str | None = None):
+    """The stores where each store's look-alike shoppers also shop, stored in place of the last run's."""
+    t = _tables(spark, root)
+    return replace_table(refresh.store_similarity(t.similar_members, t.store_members, k),
+                         out or _kept_out(spark, root, "store_similarity"))
+
+
+def peer_demand_accuracy(spark, root):
+    """How far demand scaled from peer stores is from the actual sales of products a store already carries."""
+    c = _candidates(spark, root)
+    return refresh.peer_demand_accuracy(c.regular_sales, c.division_units, c.t.similar_stores)
+
+
 # ---------------------------------------------------------------- assortment history
 
 def scope_divisions(spark, root):
@@ -483,3 +505,7 @@ def choice_dataset(spark, root):
     h.materialise()
     return h.stages.save("choice_dataset", h.choice_dataset)
 
+
+def choice_shares(spark, root):
+    """How member purchases divide over the products on offer in each distinct product set."""
+    return _history(spark, root).choice_shares

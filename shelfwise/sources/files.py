@@ -58,6 +58,20 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: Seq
     return rows.join(current, [*keys, "run"], "left_semi").select(*schema.fieldNames())
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a whole table so that readers see it in place of the last run's, and return it as stored."""
+    spark = df.sparkSession
+    whole = spark.createDataFrame([("all",)], "part string")
+    write_run(df.withColumn("part", F.lit("all")), path, new_run(), whole, ["part"])
+    return read_table(spark, path, df.schema)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that ``replace_table`` last wrote to ``path``; empty before the first run."""
+    stored = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
+    return read_current(spark, path, stored, ["part"]).drop("part")
+
+
 def write_csv_per_key(df: DataFrame, path: str, keys: Sequence[str], null: str = CSV_NULL) -> None:
     """One headered CSV file per distinct key, in a ``key=value`` folder per key.
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shelfwise.functions import calendar, keys, season
-from shelfwise.operators import candidates, elasticity, history, scoring
+from shelfwise.operators import candidates, elasticity, history, refresh, scoring
 from shelfwise.plans import jobs
 from shelfwise.sources import prices
 from shelfwise.plans import entrypoints as q
@@ -50,6 +50,10 @@ CASES = {
     "member_week_sales": history.MEMBER_WEEK_SALES_SQL,
     "product_taxonomy": history.PRODUCT_TAXONOMY_SQL,
     "choice_dataset": history.CHOICE_DATASET_SQL,
+    "member_store_units": refresh.MEMBER_STORE_UNITS_SQL,
+    "store_similarity": refresh.STORE_SIMILARITY_SQL,
+    "peer_demand_accuracy": refresh.PEER_DEMAND_ACCURACY_SQL,
+    "choice_shares": history.CHOICE_SHARES_SQL,
     "calendar_week": calendar.CALENDAR_WEEK_SQL,
     "fiscal_week": calendar.FISCAL_WEEK_SQL,
     "hierarchy_keys": keys.HIERARCHY_KEYS_SQL,
