@@ -1,9 +1,10 @@
 """Main text of web pages by tag-path ratios.
 
 Menus, adverts and other furniture sit on their own tag paths, and articles put much text and punctuation on few paths.
-A page's text blocks are summed by path; each path takes over the ratio of the fullest container around it, so that a
-heading or a short paragraph counts with its article; text and punctuation ratios are fused, and paths far below the
-page's best are dropped. Elements that say what they are, by name, role or class, are left out before.
+Each container is rated by the text and punctuation directly in it, smoothed with the mean of its tag path, so that one
+story outweighs many cards. What lies within a rated container counts with it, unless that holds nearly the whole page:
+then only what interrupts its text does. <article> and <main> add to a rating, names of furniture in class, id or role
+take from it, and blocks far below the page's best are dropped.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,21 +43,57 @@ LABELS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcru
           "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 HEADERS = {"header", "masthead"}
 ARTICLE = {"article", "main"}
-# The end of the path of blocks that are links throughout; they count by themselves, not with their container.
-LINKS = "a"
-LEAST = 0.1
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# They continue the text before them.
+FLOW = {"blockquote", "dl", "figure", "ol", "table", "ul"}
+BONUS, LABELLED, LEAST = 2.0, 0.1, 0.25
+NEARLY = 0.9
+
+
+class Container:
+    """An element that holds blocks, with characters and marks of the text in it.
+
+    ``chars`` counts all text and ``other`` that of furniture and links; ``inside`` is the rest, ``own`` what of the rest
+    stands directly in it, and ``first`` and ``last`` are the blocks where that begins and ends.
+    """
+
+    def __init__(self, name: str, labels: set[str], parent: Container | None, hidden: bool):
+        self.name, self.parent, self.hidden = name, parent, hidden
+        self.labelled = bool(labels & (LABELS | HEADERS))
+        # Stands for the tag path; a number, as pages may nest thousands deep.
+        self.kind = hash((parent.kind if parent else 0, name, *sorted(labels)))
+        self.chars = self.other = 0
+        self.inside, self.own = [0, 1], [0, 1]
+        self.first, self.last = -1, -1
+        # Whether it lies in or holds <main>, or holds a first-level heading.
+        self.title = False
+
+    def around(self) -> list[Container]:
+        """This container and those that hold it, innermost first."""
+        out, at = [], self
+        while at:
+            out.append(at)
+            at = at.parent
+        return out
+
+
+class Block(NamedTuple):
+    text: str
+    within: Container
+    plain: bool
+    heading: str
 
 
 class Blocks:
-    """Text blocks of a page in order, each with its path of containers."""
+    """Text blocks of a page in order, each with its container; the first container is the page."""
 
     def __init__(self, page: str):
-        self.found: list[tuple[tuple[str, ...], str]] = []
-        self.path: list[str] = []
-        self.hidden = 0
+        self.found: list[Block] = []
+        self.at = self.page = Container("body", set(), None, False)
         self.text: list[str] = []
         self.in_link = False
         self.plain = False
+        self.heading = ""
         at = 0
         while m := TOKEN.search(page, at):
             self.add(page[at:m.start()])
@@ -72,60 +110,106 @@ class Blocks:
                 self.in_link = not (m[1] or m[4])
             elif name and name not in INLINE:
                 self.end_block()
+                self.heading = name if name in HEADINGS and not (m[1] or m[4]) else ""
                 if name in CONTAINERS:
                     self.leave(name) if m[1] or m[4] else self.enter(name, m[3] or m[6] or "")
         self.add(page[at:])
         self.end_block()
 
     def add(self, text: str) -> None:
-        if not self.hidden:
-            self.text.append(text)
-            self.plain |= not self.in_link and not text.isspace() and text != ""
+        self.text.append(text)
+        self.plain |= not self.in_link and not text.isspace() and text != ""
 
     def enter(self, name: str, attributes: str) -> None:
         if name == "body":
             return
-        labels = {w for x in LABEL.findall(attributes) for w in re.split(r"[\W_]+", "".join(x).lower())}
-        in_article = any(p.split(".")[0] in ARTICLE for p in self.path)
-        furniture = name in FURNITURE or labels & LABELS or not in_article and (name in HEADERS or labels & HEADERS)
-        self.path.append(f"{name}.{'-'.join(sorted(labels - {''}))}" + "!" * bool(furniture))
-        self.hidden += bool(furniture)
+        labels = {w for x in LABEL.findall(attributes) for w in re.split(r"[\W_]+", "".join(x).lower())} - {""}
+        site_header = name in HEADERS and not any(c.name in ARTICLE for c in self.at.around())
+        self.at = Container(name, labels, self.at, self.at.hidden or name in FURNITURE or site_header
+                            or bool(labels & LABELS))
 
     def leave(self, name: str) -> None:
         """Close the innermost open container of this name, with all that was left open in it."""
-        at = next((i for i in reversed(range(len(self.path))) if self.path[i].split(".")[0] == name), None)
-        if at is not None:
-            self.hidden -= sum(p[-1] == "!" for p in self.path[at:])
-            del self.path[at:]
+        found = next((c for c in self.at.around() if c.name == name and c.parent), None)
+        if found:
+            self.at = found.parent
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.text)).split())
-        if text and not self.hidden:
-            self.found.append((tuple(self.path) if self.plain else (*self.path, LINKS), text))
+        if text:
+            self.count(Block(text, self.at, self.plain, self.heading))
         self.text, self.plain = [], False
 
+    def count(self, block: Block) -> None:
+        shown = block.plain and not self.at.hidden
+        marks = len(PUNCTUATION.findall(block.text))
+        around = self.at.around()
+        title = not self.at.hidden and (block.heading == "h1" or any(c.name == "main" for c in around))
+        for c in around:
+            c.chars += len(block.text)
+            c.other += 0 if shown else len(block.text)
+            c.title |= title
+            if shown:
+                c.inside = [c.inside[0] + len(block.text), c.inside[1] + marks]
+        if shown:
+            self.at.own = [self.at.own[0] + len(block.text), self.at.own[1] + marks]
+            self.at.first = len(self.found) if self.at.first < 0 else self.at.first
+            self.at.last = len(self.found)
+        if not self.at.hidden:
+            self.found.append(block)
+
+
+def _ratings(blocks: list[Block], page: Container) -> tuple[dict[Container, float], set[Container]]:
+    """How much text and punctuation speaks for each container, and which containers hold nearly the whole page."""
+    containers = {c for b in blocks for c in b.within.around()}
+    whole = {c for c in containers if c.chars >= NEARLY * page.chars and 2 * c.other >= page.other
+             and (page.other or c.name != "article")}
+    fused = {c: BONUS * (c.inside[0] * c.inside[1]) ** 0.5 if c.name in ARTICLE and c not in whole
+             else (c.own[0] * c.own[1]) ** 0.5 for c in containers}
+    kinds = defaultdict(list)
+    for c, x in fused.items():
+        if x:
+            kinds[c.kind].append(x)
+    return {c: (x * sum(kinds[c.kind]) / len(kinds[c.kind])) ** 0.5 if x else 0.0 for c, x in fused.items()}, whole
+
+
+def _doubted(c: Container, page: Container) -> bool:
+    """Whether a label speaks against a container: a wrapper of the story may be named after another of its parts."""
+    share = c.inside[0] / max(1, page.inside[0])
+    return c.labelled and not (share > 0.1 if c.title else share > 0.5 and not page.title)
+
+
+def _score(at: int, block: Block, ratings: dict[Container, float], whole: set[Container], page: Container) -> float:
+    """The best rating around a block, less what labels on the way say against it."""
+    best, doubt, below = 0.0, 1.0, None
+    if not block.plain:
+        best = len(block.text) ** 0.5
+    for c in block.within.around():
+        amid = c.first < at < c.last
+        follows = below is not None and below.name in FLOW and 0 <= c.first < at
+        if amid or (block.plain and (below is None or c not in whole or follows)) or c.name in ARTICLE and c not in whole:
+            best = max(best, doubt * ratings[c])
+        if _doubted(c, page):
+            doubt *= LABELLED
+            best *= LABELLED
+        below = c
+    return best
+
 
 def main_text(page: str) -> str:
     """The page's content blocks in order, two line feeds between them; empty if there is none."""
-    blocks = Blocks(page).found
-    size: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0])
-    for path, text in blocks:
-        marks = len(PUNCTUATION.findall(text)) + 1
-        for depth in range(len(path) + 1) if path else [0]:
-            if depth or not path:
-                size[path[:depth]][0] += len(text)
-                size[path[:depth]][1] += marks
-    chars, marks = sum(len(t) for _, t in blocks), sum(size[p][1] for p in {p[:1] for p, _ in blocks})
-    labelled = any(p.split(".")[0] in ARTICLE for path, _ in blocks for p in path)
-    scores = {}
-    for path in {p for p, _ in blocks}:
-        around = [path[:d] for d in range(1, len(path) + 1)] or [()]
-        around = [path] if path[-1:] == (LINKS,) else around
-        fused = max((size[p][0] / chars * size[p][1] / marks) ** 0.5 for p in around)
-        inside = any(p.split(".")[0] in ARTICLE for p in path)
-        scores[path] = 1.0 if inside else fused * (LEAST if labelled else 1)
-    best = max(scores.values(), default=0)
-    return "\n\n".join(text for path, text in blocks if scores[path] > LEAST * best)
+    found = Blocks(page)
+    blocks = found.found
+    ratings, whole = _ratings(blocks, found.page)
+    scores = [_score(i, b, ratings, whole, found.page) for i, b in enumerate(blocks)]
+    least = LEAST * max(scores, default=0)
+    kept = [x > least for x in scores]
+    for i in reversed(range(len(blocks) - 1)):
+        # A heading goes with the text that it heads.
+        if blocks[i].heading and kept[i + 1]:
+            apart = set(blocks[i].within.around()) - set(blocks[i + 1].within.around())
+            kept[i] |= not any(_doubted(c, found.page) for c in apart)
+    return "\n\n".join(b.text for b, k in zip(blocks, kept, strict=True) if k)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -108,6 +108,29 @@ def test_main_text_keeps_the_article_alone():
     assert [main_text(x) for x in ("", "<!-- open", "<script>x", "<p title='", "</div></p>")] == [""] * 5
 
 
+STORY = "".join(f"<p>Part {i} is long, with commas and more. {'So it goes on, and on. ' * 8}</p>" for i in range(6))
+
+
+def kept_parts(page):
+    """The blocks of the main text that are not paragraphs of STORY, if all of those are there."""
+    parts = main_text(page).split("\n\n")
+    assert [p[:6] for p in parts if p.startswith("Part ")] == [f"Part {i}" for i in range(6)]
+    return [p for p in parts if not p.startswith("Part ")]
+
+
+def test_main_text_is_the_story_and_not_its_teasers():
+    cards = "".join(f"<article class=card><h3>Card {i}</h3><p>Short teaser, number {i}.</p></article>" for i in range(12))
+    assert kept_parts(f"<div class=grid>{cards}</div><div><h1>Title</h1>{STORY}</div>") == ["Title"]
+
+
+@pytest.mark.parametrize("wrapper", ["div", "main", "section"])
+def test_a_wrapper_around_the_page_says_nothing(wrapper):
+    menu, notice = "<ul><li>Home<li>About us<li>Contact</ul>", "<div>We use cookies, sorry.</div>"
+    story = f"<h1>Title</h1>{STORY}<ul><li>one<li>two</ul><p>End.</p>"
+    for page in (f"{menu}{notice}<div>{story}</div>{notice}", f"{menu}{notice}{story}{notice}"):
+        assert kept_parts(f"<body><{wrapper}>{page}</{wrapper}></body>") == ["Title", "one", "two", "End."]
+
+
 def test_pages_without_html_have_empty_texts(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "<p>é x</p>", 1)],
                                   "page_id bigint, url string, html string, text int")
