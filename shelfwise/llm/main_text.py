@@ -125,8 +125,7 @@ class Blocks:
             return
         labels = {w for x in LABEL.findall(attributes) for w in re.split(r"[\W_]+", "".join(x).lower())} - {""}
         site_header = name in HEADERS and not any(c.name in ARTICLE for c in self.at.around())
-        self.at = Container(name, labels, self.at, self.at.hidden or name in FURNITURE or site_header
-                            or bool(labels & LABELS))
+        self.at = Container(name, labels, self.at, self.at.hidden or name in FURNITURE or site_header)
 
     def leave(self, name: str) -> None:
         """Close the innermost open container of this name, with all that was left open in it."""

@@ -131,6 +131,15 @@ def test_a_wrapper_around_the_page_says_nothing(wrapper):
         assert kept_parts(f"<body><{wrapper}>{page}</{wrapper}></body>") == ["Title", "one", "two", "End."]
 
 
+@pytest.mark.parametrize("label", ["id='content-sidebar-wrap'", "class='layout has-sidebar'"])
+def test_a_wrapper_named_after_the_sidebar_keeps_its_story(label):
+    side = "<div class=sidebar><p>Popular things, here.</p></div>"
+    for story in (f"<article><h1>Title</h1>{STORY}</article>", f"<div><h2>Title</h2>{STORY}</div>"):
+        assert kept_parts(f"<nav>Menu</nav><div {label}>{story}{side}</div>") == ["Title"]
+    comments = f"<div id=comments>{STORY.replace('Part', 'Comment') * 2}</div>"
+    assert kept_parts(f"<div {label}><article><h1>Title</h1>{STORY}</article>{comments}</div>") == ["Title"]
+
+
 def test_pages_without_html_have_empty_texts(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "<p>é x</p>", 1)],
                                   "page_id bigint, url string, html string, text int")
