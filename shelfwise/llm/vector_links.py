@@ -1,14 +1,13 @@
-"""Near-duplicate embeddings by product quantisation.
+"""Near-duplicate embeddings by inverted lists with exact bounds.
 
-Vectors are dealt into coarse inverted lists and their residuals are coded subspace by subspace. A query visits the
-lists nearest to it, sums table entries for every code, and only what may reach the threshold given each code's own
-error is compared exactly. Equal vectors are one entry with a count.
+Vectors are dealt into lists by their nearest centre. A vector visits every list that can hold one near enough to it, as
+its distance from the plane between two centres tells, and is compared there with all by one matrix product. So no link
+is missed, however many lists there are. Equal vectors are one entry with a count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from shelfwise.llm.components import components
 from shelfwise.llm.stages import cut
 from shelfwise.session import ship_package
 
-CODES = 64
-MEMBERS, QUERIES, AT_ONCE, PAIRS = 4096, 16384, 1024, 1 << 16
+# Vectors in a list on average; each vector is sent to as many lists as it visits.
+LIST = 8192
+MEMBERS, QUERIES, AT_ONCE, PAIRS = 16384, 16384, 1024, 1 << 16
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -48,56 +48,44 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres ** 2).sum(axis=1) - 2 * x @ centres.T, axis=1)
 
 
-@dataclass
-class Index:
-    """Centres of the inverted lists, and per subspace the centres of the residuals."""
+def _visits(x: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each vector's own list, and the lists to compare it with: its own and others that can hold a link.
 
-    lists: np.ndarray
-    books: list[np.ndarray]
-    cuts: list[slice]
-
-    @staticmethod
-    def fit(sample: np.ndarray, lists: int, subspaces: int = 8) -> Index:
-        centres = _centres(sample, lists)
-        rest = sample - centres[_nearest(sample, centres)]
-        edges = np.linspace(0, sample.shape[1], min(subspaces, sample.shape[1]) + 1).astype(int)
-        cuts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return Index(centres, [_centres(rest[:, c], CODES) for c in cuts], cuts)
-
-    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """List, codes, and how far each vector lies from what its codes stand for."""
-        own = _nearest(x, self.lists)
-        rest = x - self.lists[own]
-        codes = np.stack([_nearest(rest[:, c], b) for c, b in zip(self.cuts, self.books, strict=True)], axis=1)
-        made = np.hstack([b[codes[:, m]] for m, b in enumerate(self.books)])
-        return own, codes.astype(np.uint8), np.linalg.norm(rest - made, axis=1)
-
-    def visits(self, x: np.ndarray, probes: int) -> np.ndarray:
-        distance = (self.lists ** 2).sum(axis=1) - 2 * x @ self.lists.T
-        return np.argsort(distance, axis=1)[:, :probes]
-
-
-def _linked(index: Index, table: pa.Table, least: float) -> pa.Table:
-    """One block of queries against one block of an inverted list: links per query, and links that connect."""
+    What lies in another list is beyond the plane midway between the two centres, so the distance to the plane is a lower
+    bound. Of two lists only one visits the other, in turns, so that visits spread evenly.
+    """
+    squares = np.maximum(0, (x ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * x @ centres.T)
+    own = _nearest(x, centres)
+    apart = {i: np.linalg.norm(centres - centres[i], axis=1) for i in np.unique(own)}
+    beyond = squares - squares[np.arange(len(x)), own][:, None]
+    near = beyond <= 2 * np.stack([apart[i] for i in own]) * max(0, 2 - 2 * least) ** 0.5 + 1e-6
+    other = np.arange(len(centres))
+    turn = ((own[:, None] + other) % 2 == 1) == (own[:, None] < other)
+    return own, [np.flatnonzero(v) for v in near & turn | (own[:, None] == other)]
+
+
+def _linked(table: pa.Table, least: float) -> pa.Table:
+    """One block of queries against one block of a list: links of both, and links that connect."""
     member = table["member"].to_numpy()
-    x, ids, times = _matrix(table["v"]), table["id"].to_numpy(), table["times"].to_numpy()
-    q, q_ids = x[~member], ids[~member]
+    x, ids, times, home = _matrix(table["v"]), table["id"].to_numpy(), table["times"].to_numpy(), table["home"].to_numpy()
+    q, q_ids, q_times, home = x[~member], ids[~member], times[~member], home[~member]
     x, x_ids, times = x[member], ids[member], times[member]
     out = []
     if len(x) and len(q):
-        _, codes, error = index.encode(x)
-        centre = index.lists[table["list"][0].as_py()]
+        # Single precision finds the candidates, within its error; double precision decides.
+        rough, error = x.astype(np.float32), 1e-6 + x.shape[1] * 2e-7
         for k in range(0, len(q), AT_ONCE):
-            some, some_ids = q[k:k + AT_ONCE], q_ids[k:k + AT_ONCE]
-            near = np.repeat((some @ centre)[:, None], len(x), axis=1)
-            for m, (part, book) in enumerate(zip(index.cuts, index.books, strict=True)):
-                near += (some[:, part] @ book.T)[:, codes[:, m]]
-            a, b = np.nonzero(near + error >= least - 1e-9)
+            here = slice(k, k + AT_ONCE)
+            some, some_ids = q[here], q_ids[here]
+            a, b = np.nonzero(some.astype(np.float32) @ rough.T >= least - error)
             good = np.concatenate([np.einsum("ij,ij->i", some[a[i:i + PAIRS]], x[b[i:i + PAIRS]])
                                    for i in range(0, len(a), PAIRS)] or [np.zeros(0)]) >= least
             a, b = a[good], b[good]
             a, b = a[some_ids[a] != x_ids[b]], b[some_ids[a] != x_ids[b]]
             out.append((some_ids, some_ids, np.bincount(a, times[b], len(some)).astype(np.int64)))
+            # Within a list both ends are queries; a visitor's links count for the members too.
+            away = ~home[here][a]
+            out.append((x_ids, x_ids, np.bincount(b[away], q_times[here][a[away]], len(x)).astype(np.int64)))
             out += _connecting(some_ids, x_ids, a, b)
     ids, others, links = (np.concatenate([o[i] for o in out]) if out else np.zeros(0, np.int64) for i in range(3))
     keep = (links > 0) | (ids != others)
@@ -119,13 +107,13 @@ def _usable(v: str) -> Column:
     return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = None, probes: int = 8,
+def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = None,
                  sample: int = 16384) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding).
 
-    Vectors link if their cosine is ``least`` or more. The index is fitted on ``sample`` vectors drawn by hash; every
-    vector is indexed and every vector is a query. By default there are as many lists as the square root of the number
-    of distinct vectors, up to 4096. Null, zero and non-finite vectors link with nothing, nor do vectors of another
+    Vectors link if their cosine is ``least`` or more. All links are found, and both ends count them. The centres of
+    the lists are fitted on ``sample`` vectors drawn by hash. By default there is a list for every ``LIST`` distinct
+    vectors, up to 4096. Null, zero and non-finite vectors link with nothing, nor do vectors of another
     length than the commonest. Lists of any size are compared in blocks.
     """
     spark = vectors.sparkSession
@@ -141,23 +129,27 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = Non
                   .groupBy("key").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("times"),
                                       F.first("embedding").alias("v")))
     n = entries.count()
-    lists = min(n, lists or max(1, min(4096, int(n ** 0.5))))
+    lists = min(n, lists or min(4096, -(-n // LIST)))
     drawn = entries.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(min(1, sample / n) * (1 << 30))) \
         .orderBy("id").select("v").toArrow()
-    sent = spark.sparkContext.broadcast(Index.fit(_matrix((drawn if len(drawn) else entries.select("v").limit(1)
-                                                           .toArrow())["v"]), lists))
+    sent = spark.sparkContext.broadcast(_centres(_matrix((drawn if len(drawn) else entries.select("v").limit(1)
+                                                          .toArrow())["v"]), lists))
 
     @F.arrow_udf("struct<list: int, visits: array<int>>")
     def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for v in batches:
             x = _matrix(v)
-            visits = sent.value.visits(x, probes).astype(np.int32)
-            yield pa.StructArray.from_arrays([pa.array(_nearest(x, sent.value.lists).astype(np.int32)),
-                                              pa.array(list(visits), pa.list_(pa.int32()))], ["list", "visits"])
+            own, visits = np.zeros(len(x), np.int32), []
+            for k in range(0, len(x), AT_ONCE):
+                own[k:k + AT_ONCE], found = _visits(x[k:k + AT_ONCE], sent.value, least)
+                visits += found
+            yield pa.StructArray.from_arrays([pa.array(own), pa.array(visits, pa.list_(pa.int32()))], ["list", "visits"])
 
     where = cut(entries.select("id", "times", "v", placed.asNondeterministic()("v").alias("p")))
-    members = where.select(F.col("p.list").alias("list"), F.lit(True).alias("member"), "id", "times", "v")
-    queries = where.select(F.explode("p.visits").alias("list"), F.lit(False).alias("member"), "id", "times", "v")
+    members = where.select(F.col("p.list").alias("list"), F.lit(True).alias("member"), F.lit(True).alias("home"),
+                           "id", "times", "v")
+    queries = where.select(F.explode("p.visits").alias("list"), F.col("p.list").alias("own"), "id", "times", "v") \
+        .select("list", F.lit(False).alias("member"), (F.col("list") == F.col("own")).alias("home"), "id", "times", "v")
     both = members.union(queries)
     # At most ``lists`` rows, so they can be sent along.
     sizes = both.groupBy("list").agg(F.ceil(F.count_if("member") / MEMBERS).cast("int").alias("m"),
@@ -165,12 +157,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = Non
     here = F.pmod(F.xxhash64("id"), F.when(F.col("member"), F.col("m")).otherwise(F.col("q"))).cast("int")
     met = F.sequence(F.lit(0), F.when(F.col("member"), F.col("q")).otherwise(F.col("m")) - 1)
     dealt = both.join(F.broadcast(sizes.where("m > 0 and q > 0")), "list") \
-        .select("list", "member", "id", "times", "v", here.alias("here"), F.explode(met).alias("there")) \
+        .select("list", "member", "home", "id", "times", "v", here.alias("here"), F.explode(met).alias("there")) \
         .withColumn("block", F.when(F.col("member"), F.struct("here", "there")).otherwise(
             F.struct(F.col("there").alias("here"), F.col("here").alias("there")))).drop("here", "there")
 
     def compare(table: pa.Table) -> pa.Table:
-        return _linked(sent.value, table, least)
+        return _linked(table, least)
 
     found = cut(dealt.groupBy("list", "block").applyInArrow(compare, "id bigint, other bigint, links bigint"))
     counts = found.groupBy("id").agg(F.sum("links").alias("others"))

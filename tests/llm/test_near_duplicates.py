@@ -89,8 +89,22 @@ def test_vector_links_equal_brute_force(spark):
     cosine = y @ y.T
     found = sum(got[i].n_links for i in range(400))
     links = (cosine >= 0.9).sum() - 400
-    assert 0.9 * links <= found <= links
+    assert found == links
     groups = groups_of(set(range(400)), lambda a, b: cosine[a, b] >= 0.9)
-    assert np.mean([got[i].component_id == groups[i] for i in range(400)]) >= 0.9
+    assert all(got[i].component_id == groups[i] for i in range(400))
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(400, 406))
     assert len(got) == 406 and vector_links.link_vectors(df.limit(0)).count() == 0
+
+
+def test_links_just_near_enough_are_found_across_many_lists(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1500, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1)[:, None] * x
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    x = np.vstack([x, 0.905 * x + (1 - 0.905 ** 2) ** 0.5 * aside, x[:20]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_links.link_vectors(df, lists=300).collect()}
+    want = (x @ x.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(x, axis=1)) >= 0.9).sum(axis=1) - 1
+    assert [got[i] for i in range(len(x))] == want.tolist() and want.min() >= 1
