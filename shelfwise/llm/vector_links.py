@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,36 +114,43 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = Non
 
     Vectors link if their cosine is ``least`` or more. All links are found, and both ends count them. The centres of
     the lists are fitted on ``sample`` vectors drawn by hash. By default there is a list for every ``LIST`` distinct
-    vectors, up to 4096. Null, zero and non-finite vectors link with nothing, nor do vectors of another
-    length than the commonest. Lists of any size are compared in blocks.
+    vectors of one length, up to 4096. Vectors link with those of their own length; null, zero and non-finite vectors link
+    with nothing. Lists of any size are compared in blocks.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     key = F.struct(F.xxhash64("embedding"), F.hash("embedding"))
     rows = vectors.select("vec_id", "embedding", F.when(_usable("embedding"), key).alias("key"))
-    lengths = rows.where("key is not null and vec_id is not null").groupBy(F.size("embedding").alias("n")).count() \
-        .orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    entries = cut(rows.where(F.col("key").isNotNull() & F.col("vec_id").isNotNull() & (F.size("embedding") == lengths.n))
-                  .groupBy("key").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("times"),
-                                      F.first("embedding").alias("v")))
-    n = entries.count()
-    lists = min(n, lists or min(4096, -(-n // LIST)))
-    drawn = entries.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(min(1, sample / n) * (1 << 30))) \
-        .orderBy("id").select("v").toArrow()
-    sent = spark.sparkContext.broadcast(_centres(_matrix((drawn if len(drawn) else entries.select("v").limit(1)
-                                                          .toArrow())["v"]), lists))
+    entries = cut(rows.where("key is not null and vec_id is not null").groupBy("key")
+                  .agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("times"),
+                       F.first("embedding").alias("v")))
+    # By length: the number of its first list, and the centres. A single list needs no true centre.
+    index, first = {}, 0
+    for length, n in entries.groupBy(F.size("v")).count().collect():
+        k = min(n, lists or min(4096, -(-n // LIST)))
+        index[length] = first, np.zeros((1, length))
+        if k > 1:
+            drawn = entries.where((F.size("v") == length) & (F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+                                                             <= int(min(1, sample / n) * (1 << 30)))) \
+                .orderBy("id").select("v").toArrow()
+            index[length] = first, _centres(_matrix(drawn["v"]), k) if len(drawn) else np.zeros((1, length))
+        first += len(index[length][1])
+    sent = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf("struct<list: int, visits: array<int>>")
     def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for v in batches:
-            x = _matrix(v)
-            own, visits = np.zeros(len(x), np.int32), []
-            for k in range(0, len(x), AT_ONCE):
-                own[k:k + AT_ONCE], found = _visits(x[k:k + AT_ONCE], sent.value, least)
-                visits += found
+            own, visits = np.zeros(len(v), np.int32), [None] * len(v)
+            lengths = pc.list_value_length(v).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths).tolist():
+                first, centres = sent.value[length]
+                rows = np.flatnonzero(lengths == length)
+                for k in range(0, len(rows), AT_ONCE):
+                    some = rows[k:k + AT_ONCE]
+                    lists, found = _visits(_matrix(v.take(pa.array(some))), centres, least)
+                    own[some] = first + lists
+                    for i, visited in zip(some, found, strict=True):
+                        visits[i] = first + visited
             yield pa.StructArray.from_arrays([pa.array(own), pa.array(visits, pa.list_(pa.int32()))], ["list", "visits"])
 
     where = cut(entries.select("id", "times", "v", placed.asNondeterministic()("v").alias("p")))
@@ -151,7 +159,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = Non
     queries = where.select(F.explode("p.visits").alias("list"), F.col("p.list").alias("own"), "id", "times", "v") \
         .select("list", F.lit(False).alias("member"), (F.col("list") == F.col("own")).alias("home"), "id", "times", "v")
     both = members.union(queries)
-    # At most ``lists`` rows, so they can be sent along.
+    # A row for each list, so they can be sent along.
     sizes = both.groupBy("list").agg(F.ceil(F.count_if("member") / MEMBERS).cast("int").alias("m"),
                                      F.ceil(F.count_if(~F.col("member")) / QUERIES).cast("int").alias("q"))
     here = F.pmod(F.xxhash64("id"), F.when(F.col("member"), F.col("m")).otherwise(F.col("q"))).cast("int")

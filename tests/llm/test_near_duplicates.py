@@ -108,3 +108,12 @@ def test_links_just_near_enough_are_found_across_many_lists(spark):
     got = {r.vec_id: r.n_links for r in vector_links.link_vectors(df, lists=300).collect()}
     want = (x @ x.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(x, axis=1)) >= 0.9).sum(axis=1) - 1
     assert [got[i] for i in range(len(x))] == want.tolist() and want.min() >= 1
+
+
+def test_vectors_of_every_length_link_with_their_own(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [3.0, -1.0, 0.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]),
+            (6, [2.0, 4.1]), (7, [5.0]), (8, [])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in vector_links.link_vectors(df).collect())
+    assert got == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 2, 4, True), (5, 2, 4, False), (6, 2, 4, False),
+                   (7, 0, 7, True), (8, 0, 8, True)]
