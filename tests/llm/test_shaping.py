@@ -89,11 +89,35 @@ def test_every_speaker_gets_the_dialogue_with_own_lines_marked(spark):
         "<|im_start|>assistant\n<|im_end|>\n<|im_start|>user name=unknown\n?<|im_end|>\n")
     shown = lambda r: [r.text[s.start:s.end] for s in r["mask"]]
     assert shown(first["ann"]) == ["Hi<|im_end|>\n", "<|im_end|>\n"] and shown(first["bob"]) == ["Hé<|im_end|>\n"]
-    assert sorted((r.conv_id or 0, r.speaker, shown(r)[0][:4]) for r in got if r.conv_id != 1) == [
+    assert sorted((r.conv_id or 0, r.speaker, shown(r)[0][:4]) for r in got if r.conv_id != 1 and r["mask"]) == [
         (0, "ann", "lost"), (0, "ann", "too<"), (3, "ann", "earl"), (3, "bob", "late"), (4, "ann", "when")]
+    late = {(r.speaker, r.part): r.text for r in got if r.conv_id == 3}
+    assert late["bob", 0] + late["bob", 1] == (
+        "<|im_start|>user name=ann\nearly<|im_end|>\n<|im_start|>assistant\nlate<|im_end|>\n")
     assert chat.perspectives(talk.limit(0)).count() == 0
 
 
+def test_long_dialogues_keep_their_whole_context(spark):
+    # A made-up dialogue; only the system speaks from turn 256 to 511, and "cé" speaks once.
+    rows = [(1, t, "system" if t % 200 == 0 or 256 <= t < 512 else ("ann", "bob")[t % 2], f"é{t}") for t in range(900)]
+    rows += [(1, 700, "cé", "Hi"), (1, 700, "cé", "Hi"), (1, 701, "system", None), (2, 0, "ann", "short")]
+    talk = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(5)
+    got = sorted((r for r in chat.perspectives(talk).collect() if r.conv_id == 1), key=lambda r: r.part)
+    said = sorted({(t, role, text or "") for c, t, role, text in rows if c == 1})
+    assert {r.speaker for r in got} == {"ann", "bob", "cé"}
+    for speaker in ("ann", "bob", "cé"):
+        whole, own = "", []
+        for _, role, text in said:
+            label = "assistant" if role == speaker else role if role == "system" else f"user name={role}"
+            whole += f"<|im_start|>{label}\n"
+            own += [(len(whole), len(whole) + len(text) + 11)] if role == speaker else []
+            whole += f"{text}<|im_end|>\n"
+        parts = [r for r in got if r.speaker == speaker]
+        assert "".join(r.text for r in parts) == whole and [r.part for r in parts] == [0, 1, 2, 3]
+        assert all(whole.startswith(r.text, r.offset) for r in parts)
+        assert [(r.offset + s.start, r.offset + s.end) for r in parts for s in r["mask"]] == own
+
+
 def test_main_text_keeps_the_article_alone():
     page = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="no sidebar">
     <header>Site</header><nav><p>Menu. One, two.</p></nav><div class="cookie-notice">We use cookies, a lot.</div>
