@@ -10,6 +10,7 @@ its number within that length; a join hands them out to any number of documents.
 from __future__ import annotations
 
 import bisect
+import functools
 import json
 import os
 import zlib
@@ -34,7 +35,7 @@ GROUPS = 256
 
 
 def encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Ids of a text for a byte-level BPE ``tokenizer.json``; strings of special tokens are ordinary text.
+    """Ids of a text for a byte-level BPE ``tokenizer.json``; a string of its added tokens is that one token.
 
     The vocabulary runs in a faster library, which needs byte strings ranked by id. The file spells a byte that has no
     visible character as one of the characters from 256 on.
@@ -46,9 +47,10 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in visible]
     spelled = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(rest)}
-    special = {x["content"] for x in found["added_tokens"]}
-    ranks = {bytes(spelled[c] for c in word): i for word, i in found["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+    added = {x["content"]: x["id"] for x in found["added_tokens"]}
+    ranks = {bytes(spelled[c] for c in word): i for word, i in found["model"]["vocab"].items() if word not in added}
+    made = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return functools.partial(made.encode_to_numpy, allowed_special="all")
 
 
 def pieces_of(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int]]:

@@ -58,7 +58,8 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, tokenizer_file):
     import numpy as np
     from tokenizers import Tokenizer
     texts = [None, "", "Hello  world \n\n it's 12 o'clock\t", "naïve Straße 漢字 🙂   x", " a", "word " * 3000, "\x00\x1c\x85",
-             "'S 'll I'LL", "a" * 200, "trailing   ", "\r\n\r\n x"] + ["same text"] * 4
+             "'S 'll I'LL", "a" * 200, "trailing   ", "\r\n\r\n x",
+             "one <|endoftext|> two  <|endoftext|><|endoftext|>\n", "  <|endoftext|>"] + ["same text"] * 4
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
     pieces = defaultdict(list)
     for r in sorted(packing.pack(docs, tokenizer_file, capacity=64).collect(), key=lambda r: (r.doc_id, r.piece)):
