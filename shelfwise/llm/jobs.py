@@ -7,19 +7,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import (chat, decontamination, main_text, packing, pii, repeated_passages, sharding, simhash, toxicity,
-                           vector_links)
+from shelfwise.llm import (chat, decontamination, filter_audit, main_text, packing, phrases, pii, repeated_passages, sharding,
+                           simhash, token_counts, toxicity, vector_links)
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def tokenizer() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer(name: str = TOKENIZER) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +71,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Chat training examples, one for each speaker of each conversation."""
     return chat.perspectives(table(spark, root, "conversations"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 most characteristic phrases of each language, to find templates and set expressions."""
+    return phrases.phrases(table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document costs, and which exceed a context of 4096."""
+    return token_counts.token_counts(table(spark, root, "documents"), tokenizer(PIECES))
+
+
+def quality_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes, in every order of the filters, with the good and toxic documents lost."""
+    return filter_audit.filter_audit(table(spark, root, "documents"), table(spark, root, "labels"))
