@@ -5,8 +5,8 @@ count bounds the score of every phrase that grows from it: with few of its first
 score high. The best pairs are grown first, those whose bound reaches a threshold; if a language then has too few phrases
 at or above it, the threshold falls and the next pairs grow. Once enough are found, everything left scores less.
 
-Words travel as 64-bit hashes. What tasks need to know about pairs is a table of fixed size with a few bits per slot; pairs
-that share a slot only cause some phrases to be counted for nothing.
+Words travel as 64-bit hashes of word and language. What tasks need to know about words and pairs is a table of fixed size
+with a few bits per slot; those that share a slot only cause some phrases to be counted for nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +31,11 @@ SPACES = b" \t"
 STOPS = b".,;:!?\n\v\f\r"
 STOP = re.compile(f"[{STOPS.decode()}]")
 SCALE = 1_000_000
-SLICE = 1 << 23
+SLICE = 1 << 22
 SLOTS = 1 << 23
-# How a pair takes part in growth: as the beginning or end of a phrase that may score enough, or as one that does itself.
+# Frequent words grow into pairs.
+FREQUENT = 1
+# How a pair grows: as the beginning or end of a phrase that may score enough, or as one that does itself.
 BEGINS, ENDS, CONTENDS = 1, 2, 4
 SALTS = 64
 
@@ -70,7 +73,7 @@ def _slices(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[pa.Array, pa.Arr
 class Words:
     """The words of some texts in order: hash, whether the word before is in the same piece, and number of the text."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, langs: pa.Array):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         at = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
         self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0]:at[-1]]
@@ -91,7 +94,10 @@ class Words:
             a, b = edges[k], edges[min(k + WORDS_AT_ONCE, len(self.begin))]
             some = self.begin[k:k + WORDS_AT_ONCE] - a
             sums = np.add.reduceat(CODES[self.data[a:b]] * powers_of(FACTOR, b - a)[:b - a], some)
-            self.hash[k:k + WORDS_AT_ONCE] = mixed(sums * powers_of(INVERSE, b - a)[some]) | np.uint64(1)
+            self.hash[k:k + WORDS_AT_ONCE] = sums * powers_of(INVERSE, b - a)[some]
+        kinds = langs.dictionary_encode()
+        seeds = np.array([xxhash.xxh64_intdigest(x) for x in kinds.dictionary.to_pylist()], np.uint64)
+        self.hash = mixed(self.hash ^ seeds[kinds.indices.to_numpy()][self.text]) | np.uint64(1)
 
     def spelled(self, which: np.ndarray) -> pa.Array:
         """These words in lower case."""
@@ -103,47 +109,62 @@ class Words:
         return pc.utf8_rtrim(found, (SPACES + STOPS).decode()).cast(pa.string())
 
 
-def _counted(langs: pa.Array, text: np.ndarray, *words: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """Where each distinct phrase of a language first occurs, and its columns: lang, hashes and count."""
-    encoded = langs.dictionary_encode()
-    key = mixed(encoded.indices.to_numpy(zero_copy_only=False).astype(np.uint64)[text])
-    for w in words:
+def _slot(*words: np.ndarray | Column) -> np.ndarray | Column:
+    """The place of a word or pair in the table of roles, for hashes in numpy and in columns alike."""
+    if isinstance(words[0], np.ndarray):
+        mixed_up = words[0] >> np.uint64(1) ^ (words[1] >> np.uint64(24) if len(words) > 1 else np.uint64(0))
+        return mixed_up & np.uint64(SLOTS - 1)
+    low = F.shiftrightunsigned(words[0], 1)
+    return (low.bitwiseXOR(F.shiftrightunsigned(words[1], 24)) if len(words) > 1 else low).bitwiseAND(SLOTS - 1)
+
+
+def _counted(*words: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Where each distinct phrase first occurs, and its hashes and count."""
+    key = words[0]
+    for w in words[1:]:
         key = mixed(key * np.uint64(3) + w)
     _, at, n = np.unique(key, return_index=True, return_counts=True)
-    return at, [langs.take(pa.array(text[at])), *(pa.array(w[at].view(np.int64)) for w in words), pa.array(n)]
+    return at, pa.RecordBatch.from_arrays([*(pa.array(w[at].view(np.int64)) for w in words), pa.array(n)], [*"abc"[:len(words)], "n"])
 
 
-def _words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["lang", "a", "b", "n", "word"]
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array]]:
     for batch in batches:
         for texts, langs in _slices(batch["text"], batch["lang"]):
-            w = Words(texts)
-            none = np.zeros(len(w.hash), np.uint64)
-            at, found = _counted(langs, w.text, w.hash)
-            zero = pa.array(np.zeros(len(at), np.int64))
-            yield pa.RecordBatch.from_arrays([*found[:2], zero, found[2], w.spelled(at)], names)
-            at, found = _counted(langs, w.text, none, none)
-            yield pa.RecordBatch.from_arrays([*found, pa.nulls(len(at), pa.string())], names)
-            i = np.flatnonzero(w.follows)
-            at, found = _counted(langs, w.text[i], w.hash[i - 1], w.hash[i])
-            yield pa.RecordBatch.from_arrays([*found, pa.nulls(len(at), pa.string())], names)
+            yield Words(texts, langs), langs
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for w, langs in _read(batches):
+        at, found = _counted(w.hash)
+        yield found.append_column("lang", langs.take(pa.array(w.text[at]))).append_column("word", w.spelled(at))
+
+
+def _pairs(roles: Broadcast):
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for w, _ in _read(batches):
+            grows = np.frombuffer(roles.value, np.uint8)[_slot(w.hash)] > 0
+            i = np.flatnonzero(w.follows[1:] & grows[:-1] & grows[1:])
+            yield _counted(w.hash[i], w.hash[i + 1])[1]
+    return pairs
 
 
 def _triples(roles: Broadcast):
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts, langs in _slices(batch["text"], batch["lang"]):
-                w = Words(texts)
-                slot = (w.hash[:-1] >> np.uint64(1) ^ w.hash[1:] >> np.uint64(24)) & np.uint64(SLOTS - 1)
-                role = np.frombuffer(roles.value, np.uint8)[slot]
-                head, tail = role[:-1], role[1:]
-                grows = ((head & BEGINS) & ((tail & ENDS) >> 1)) | ((head | tail) & CONTENDS)
-                i = np.flatnonzero(w.follows[1:-1] & w.follows[2:] & (grows > 0))
-                yield pa.RecordBatch.from_arrays(_counted(langs, w.text[i], w.hash[i], w.hash[i + 1], w.hash[i + 2])[1],
-                                                 ["lang", "a", "b", "c", "n"])
+        for w, _ in _read(batches):
+            role = np.frombuffer(roles.value, np.uint8)[_slot(w.hash[:-1], w.hash[1:])]
+            head, tail = role[:-1], role[1:]
+            grows = ((head & BEGINS) & ((tail & ENDS) >> 1)) | ((head | tail) & CONTENDS)
+            i = np.flatnonzero(w.follows[1:-1] & w.follows[2:] & (grows > 0))
+            yield _counted(w.hash[i], w.hash[i + 1], w.hash[i + 2])[1]
     return triples
 
 
+def _summed(counts: DataFrame, least: int) -> DataFrame:
+    """Phrases with at least ``least`` occurrences. Tasks have counted their own, so sums are left to the reading side."""
+    keys = [c for c in counts.columns if c != "n"]
+    return counts.repartition(*[c for c in keys if c in "abc"]).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
 def _whole(x: Column | str) -> Column:
     return (F.col(x) if isinstance(x, str) else x).cast("decimal(15,0)")
 
@@ -164,36 +185,38 @@ def _thresholds(pairs: DataFrame, langs: DataFrame, wanted: int) -> DataFrame:
     return langs.join(reached, "lang", "left").select("lang", F.coalesce("low", F.lit(0)).alias("low"))
 
 
-def _roles(pairs: DataFrame) -> Broadcast:
-    """The roles of all pairs by slot; ``SLOTS`` bytes whatever their number."""
-    reaches = [(F.col("n") * SCALE >= F.col("low") * F.col("left"), BEGINS),
-               (F.col("n") * SCALE >= F.col("low") * F.col("right"), ENDS), (F.col("score") >= F.col("low"), CONTENDS)]
-    role = sum((F.when(x, r).otherwise(0) for x, r in reaches), F.lit(0)).cast("long")
-    slot = F.shiftrightunsigned("a", 1).bitwiseXOR(F.shiftrightunsigned("b", 24)).bitwiseAND(SLOTS - 1)
-    packed = pairs.select(slot.alias("slot"), role.alias("role")).where("role > 0") \
-        .groupBy((F.col("slot") % 4).alias("byte"), F.floor(F.col("slot") / 4).alias("at")).agg(F.bit_or("role").alias("role")) \
-        .groupBy("at").agg(F.sum(F.element_at(F.lit([1 << 8 * k for k in range(4)]), (F.col("byte") + 1).cast("int"))
-                                 * F.col("role")).alias("roles")).toArrow()
+def _table(rows: DataFrame, slot: Column, role: Column) -> Broadcast:
+    """The roles of all rows by slot; ``SLOTS`` bytes whatever their number."""
+    shifts = F.lit([1 << 8 * k for k in range(4)])
+    packed = rows.select(slot.alias("slot"), role.cast("long").alias("role")).where("role > 0") \
+        .groupBy("slot").agg(F.bit_or("role").alias("role")).groupBy(F.floor(F.col("slot") / 4).alias("at")) \
+        .agg(F.sum(F.col("role") * F.element_at(shifts, (F.col("slot") % 4 + 1).cast("int"))).alias("roles")).toArrow()
     table = np.zeros(SLOTS // 4, "<u4")
     table[packed["at"].to_numpy()] = packed["roles"].to_numpy()
-    return pairs.sparkSession.sparkContext.broadcast(table.tobytes())
+    return rows.sparkSession.sparkContext.broadcast(table.tobytes())
+
+
+def _role() -> Column:
+    """Which growth of a pair can reach ``low``, by how much of its first or last word the pair holds."""
+    reaches = [(F.col("n") * SCALE >= F.col("low") * F.col("left"), BEGINS),
+               (F.col("n") * SCALE >= F.col("low") * F.col("right"), ENDS), (F.col("score") >= F.col("low"), CONTENDS)]
+    return sum((F.when(x, r).otherwise(0) for x, r in reaches), F.lit(0))
 
 
 def _surviving(docs: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
     """Phrases that score at least ``low`` and aren't mostly part of a longer one."""
-    found = docs.mapInArrow(_triples(_roles(pairs)), "lang string, a bigint, b bigint, c bigint, n bigint") \
-        .groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    roles = _table(pairs, _slot(F.col("a"), F.col("b")), _role())
+    found = _summed(docs.mapInArrow(_triples(roles), "a bigint, b bigint, c bigint, n bigint"), least)
     head = pairs.select("lang", "a", "b", F.col("n").alias("head"), F.col("left").alias("first"), "low")
-    tail = pairs.select("lang", F.col("a").alias("b"), F.col("b").alias("c"), F.col("n").alias("tail"), F.col("right").alias("last"))
-    triples = cut(found.join(head, ["lang", "a", "b"]).join(tail, ["lang", "b", "c"])
+    tail = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("n").alias("tail"), F.col("right").alias("last"))
+    triples = cut(found.join(head, ["a", "b"]).join(tail, ["b", "c"])
                   .withColumn("one", _score("n", "first", "tail")).withColumn("two", _score("n", "head", "last")))
     second = F.col("two") < F.col("one")
     scored = triples.select("lang", "a", "b", "c", "n", F.when(second, F.col("head")).otherwise(F.col("first")).alias("left"),
                             F.when(second, F.col("last")).otherwise(F.col("tail")).alias("right"),
                             F.least("one", "two").alias("score"), "low")
-    longer = triples.select("lang", "a", "b", "n").union(triples.select("lang", "b", "c", "n")) \
-        .groupBy("lang", "a", "b").agg(F.max("n").alias("longer"))
-    alone = pairs.where("score >= low").join(longer, ["lang", "a", "b"], "left") \
+    longer = triples.select("a", "b", "n").union(triples.select("b", "c", "n")).groupBy("a", "b").agg(F.max("n").alias("longer"))
+    alone = pairs.where("score >= low").join(longer, ["a", "b"], "left") \
         .where(F.coalesce(F.col("longer"), F.lit(0)) * 2 < F.col("n"))
     return alone.select("lang", "a", "b", F.lit(None).cast("long").alias("c"), "n", "left", "right", "score", "low") \
         .union(scored.where("score >= low"))
@@ -208,16 +231,17 @@ def phrases(docs: DataFrame, top: int = 2000, least: int = 10) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    counts = cut(docs.mapInArrow(_words_and_pairs, "lang string, a bigint, b bigint, n bigint, word string")
-                 .groupBy("lang", "a", "b", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("a") == 0)))
-    total = counts.where("a = 0").select("lang", F.col("n").alias("total"))
-    words = counts.where("a <> 0 and b = 0").select("lang", F.col("a").alias("hash"), F.col("n").alias("times"), "word")
+    counts = cut(_summed(docs.mapInArrow(_words, "a bigint, n bigint, lang string, word string"), 1))
+    total = cut(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    words = counts.where(F.col("n") >= least)
 
     def with_word(rows: DataFrame, at: str, **names: str) -> DataFrame:
-        here = words.select(F.col("lang"), F.col("hash").alias(at), *[F.col(k).alias(v) for k, v in names.items()])
-        return rows.join(here, ["lang", at], "left")
+        here = words.select(F.col("a").alias(at), *[F.col(k).alias(v) for k, v in names.items()])
+        return rows.join(here, at, "left")
 
-    pairs = with_word(with_word(counts.where("b <> 0").drop("word"), "a", times="left"), "b", times="right")
+    frequent = _table(words, _slot(F.col("a")), F.lit(FREQUENT))
+    pairs = _summed(docs.mapInArrow(_pairs(frequent), "a bigint, b bigint, n bigint"), least)
+    pairs = with_word(with_word(pairs, "a", lang="lang", n="left"), "b", n="right")
     pairs = cut(pairs.withColumn("score", _score("n", "left", "right")))
     open_, rows, wanted = total.select("lang"), None, 2 * top
     while rows is None or not open_.isEmpty():
