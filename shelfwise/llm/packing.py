@@ -13,6 +13,7 @@ import bisect
 import functools
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -29,6 +30,8 @@ from shelfwise.session import ship_package
 
 # The split pattern that byte-level BPE vocabularies of this family were made with, without backtracking.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# White space as the pattern means it. It backtracks over a run, up to its last character, which goes with the next word.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}+")
 END = 2
 LARGE = 0.25
 GROUPS = 256
@@ -50,7 +53,14 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     added = {x["content"]: x["id"] for x in found["added_tokens"]}
     ranks = {bytes(spelled[c] for c in word): i for word, i in found["model"]["vocab"].items() if word not in added}
     made = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    return functools.partial(made.encode_to_numpy, allowed_special="all")
+    encode = functools.partial(made.encode_to_numpy, allowed_special="all")
+
+    def encoded(text: str) -> np.ndarray:
+        # A part that ends in white space needs no backtracking, and the ids are the same.
+        cuts = [0, *(m.end() - 1 for m in LONG_SPACE.finditer(text) if m.end() < len(text)), len(text)]
+        return encode(text) if len(cuts) == 2 else np.concatenate([encode(text[a:b]) for a, b in zip(cuts, cuts[1:])])
+
+    return encoded
 
 
 def pieces_of(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int]]:

@@ -76,6 +76,15 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, tokenizer_file):
     assert packing.pack(docs.limit(0), tokenizer_file).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    " " * 2_000_000 + "word", "\n" * 2_000_000 + "word", " " * 2_000_000, "a" + "\t" * 1000 + "b" + "\n \u3000\x85" * 400 + "\x1cc",
+    " " * 999 + "x" + " " * 1001 + "<|endoftext|>" + " " * 1001])
+def test_long_white_space_has_the_ids_of_the_tokenizer(tokenizer_file, text):
+    from tokenizers import Tokenizer
+    want = Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+    assert packing.encoder(tokenizer_file)(text).tolist() == want
+
+
 def test_every_speaker_gets_the_dialogue_with_own_lines_marked(spark):
     # A made-up dialogue of three people with a repeated row and a message without text.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé"), (1, 2, "bob", "Hé"), (1, 3, "ann", None),
