@@ -40,7 +40,7 @@ def with_fiscal_week(df: DataFrame, calendar: DataFrame, day_col: str = "day") -
 def sku_to_product(sku: Column | str) -> Column:
     """A SKU's product is the SKU with its last three digits dropped."""
     s = F.col(sku) if isinstance(sku, str) else sku
-    return F.floor(s / F.lit(1000)).cast("long")
+    return F.call_function("div", s, F.lit(1000)).cast("long")
 
 
 # reference SQL (DuckDB): strftime's %U counts Sunday-started weeks with the days before the first Sunday in week 0

@@ -14,11 +14,15 @@ from shelfwise.operators.candidates import CANDIDATE_WINDOW_SQL, COMMON_LINE_SQL
 from shelfwise.operators.sales import line_predicate, product_predicate
 
 
+def season_lines(transactions: DataFrame, products: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
+    """Loyalty members' till lines of the season's products."""
+    season = products.filter(product_predicate("lookalike", cfg)).select("product_id")
+    return transactions.filter(line_predicate("lookalike", cfg)).join(season, "product_id", "left_semi")
+
+
 def member_store_units(transactions: DataFrame, products: DataFrame, cfg: PlanConfig = DEFAULT) -> DataFrame:
     """Each loyalty member's units per store over the season's products; sums of any sign are kept."""
-    season = products.filter(product_predicate("lookalike", cfg)).select("product_id")
-    lines = transactions.filter(line_predicate("lookalike", cfg)).join(season, "product_id", "left_semi")
-    return lines.groupBy("store", "member_id").agg(F.sum("qty").cast("long").alias("units"))
+    return season_lines(transactions, products, cfg).groupBy("store", "member_id").agg(F.sum("qty").cast("long").alias("units"))
 
 
 def store_similarity(similar_members: DataFrame, store_members: DataFrame, k: int = 10) -> DataFrame:

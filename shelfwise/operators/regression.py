@@ -54,13 +54,16 @@ def all_windows(key, group: pd.DataFrame, min_window: int, rcond: float) -> pd.D
 
 
 def best_window(key, group: pd.DataFrame, min_window: int, rcond: float, digits: int) -> pd.DataFrame:
-    """The window with the most negative own coefficient (rounded; ties to smallest i, then j) and all of
-    its coefficients; no rows when no own coefficient is negative."""
+    """The window with the most negative own coefficient and all of its coefficients; no rows when none is negative.
+
+    Coefficients are rounded to compare them, with ties to the smallest i, then j, and returned as fitted.
+    """
     weeks, y, x = design(group)
     i, j, coef = fit_windows_batched(weeks, y, x, min_window, rcond)
-    own = np.round(coef[:, group["own"].iloc[0]], digits)
+    own = coef[:, group["own"].iloc[0]]
+    rounded = np.round(own, digits)
     # rows are in (i, j) order, so the first minimum is the smallest (i, j) among ties
-    best = [int(np.argmin(own))] if (own < 0).any() else []
+    best = [int(np.argmin(rounded))] if (rounded < 0).any() else []
     out = pd.DataFrame({"i": i[best], "j": j[best], "start_wk": weeks[i[best]], "end_wk": weeks[j[best]],
                         "own": own[best], "coefficients": pd.Series(list(coef[best]), dtype=object)})
     return _with_key(out, key)

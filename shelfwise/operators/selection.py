@@ -178,23 +178,17 @@ def greedy_assortment(eligible: DataFrame, multipliers: DataFrame, quota: DataFr
 def assortment_value(picks: DataFrame, scored: DataFrame, multipliers: DataFrame) -> DataFrame:
     """Each pick's profit after the interactions of every *other* pick, and the whole range's value.
 
-    ``log_adjusted_profit = ln(profit) + sum_s ln m[class(p), class(s)]`` over the other picks; computed from
-    per-class pick counts joined to the matrix, so no pick is paired with every other pick.
+    ``log_adjusted_profit = ln(profit) + sum_s ln m[class(p), class(s)]`` over the other picks. The sum is the same for all
+    picks of a class, so it is made once per class from the numbers of picks and then joined to them.
     """
     profit = scored.select(*J, "product_id", "potential_profit")
     p = picks.select(*J, "product_id", "class_key").join(profit, J + ["product_id"], "inner")
     counts = picks.groupBy(*J, F.col("class_key").alias("class_2")).agg(F.count(F.lit(1)).alias("_n"))
-    logm = multipliers.select(*J, F.col("class_1").alias("class_key"), "class_2",
-                              F.log(F.col("multiplier")).alias("_lm"))
-    pairs = p.select(*J, "product_id", "class_key").join(counts, J, "inner").join(
-        logm, J + ["class_key", "class_2"], "left"
-    )
     # the pick itself is one of the counted picks of its own class; take it out
-    contrib = F.coalesce(F.col("_lm"), F.lit(0.0)) * (
-        F.col("_n") - F.when(F.col("class_2") == F.col("class_key"), 1).otherwise(0)
-    )
-    adj = pairs.groupBy(*J, "product_id").agg(F.sum(contrib).alias("_adj"))
-    out = p.join(adj, J + ["product_id"], "left").withColumn(
+    others = F.col("_n") - F.when(F.col("class_2") == F.col("class_1"), 1).otherwise(0)
+    adj = multipliers.join(counts, J + ["class_2"]).groupBy(*J, F.col("class_1").alias("class_key")).agg(
+        F.sum(F.log("multiplier") * others).alias("_adj"))
+    out = p.join(adj, J + ["class_key"], "left").withColumn(
         "log_adjusted_profit", F.log(F.col("potential_profit")) + F.coalesce(F.col("_adj"), F.lit(0.0))
     )
     mx = out.groupBy(*J).agg(F.max("log_adjusted_profit").alias("_mx"))

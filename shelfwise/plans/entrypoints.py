@@ -22,6 +22,7 @@ from shelfwise.operators.candidates import CandidateStage
 from shelfwise.operators.elasticity import ElasticityStage, class_elasticity_summary as _class_summary
 from shelfwise.operators.elasticity import price_matrix as _price_matrix
 from shelfwise.operators.history import HistoryStage
+from shelfwise.operators.similarity import member_similarity as _member_similarity
 from shelfwise.plans import runs
 from shelfwise.plans.jobs import job_grid as _job_grid, planned_grid
 from shelfwise.plans.planning import PlanStage
@@ -413,6 +414,23 @@ def store_similarity(spark, root, k: int = 10, out: str | None = None):
                          out or _kept_out(spark, root, "store_similarity"))
 
 
+def member_similarity(spark, root, k: int = DEFAULT.nearest_members, out: str | None = None):
+    """Loyalty members' closest shoppers by what they bought, stored in place of the last run's."""
+    t = _tables(spark, root)
+    return replace_table(_member_similarity(t.transactions, t.products, k), out or _kept_out(spark, root, "member_similarity"))
+
+
+def plan_new_season(spark, root, out: str | None = None):
+    """Renew member volumes, look-alike shoppers and peer stores from the season's sales, and plan every job with them."""
+    out = out or _kept_out(spark, root, "plan_new_season")
+    t = _tables(spark, root)
+    members = replace_table(refresh.member_store_units(t.transactions, t.products), f"{out}/store_members")
+    similar = replace_table(_member_similarity(t.transactions, t.products), f"{out}/similar_members")
+    peers = replace_table(refresh.store_similarity(similar, members), f"{out}/similar_stores")
+    renewed = Tables(spark, root, {"store_members": members, "similar_members": similar, "similar_stores": peers})
+    return runs.run_plan(PlanStage(renewed, stages=StageTables(spark)), out, csv=False, results=False)
+
+
 def peer_demand_accuracy(spark, root):
     """How far demand scaled from peer stores is from the actual sales of products a store already carries."""
     c = _candidates(spark, root)

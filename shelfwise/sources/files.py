@@ -59,17 +59,20 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: Seq
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a whole table so that readers see it in place of the last run's, and return it as stored."""
-    spark = df.sparkSession
-    whole = spark.createDataFrame([("all",)], "part string")
-    write_run(df.withColumn("part", F.lit("all")), path, new_run(), whole, ["part"])
+    """Write a whole table so that readers see it in place of the last run's, and return it as stored.
+
+    A run's files lie in a folder of their own with the table's columns only, and count once the run is on record.
+    """
+    spark, run = df.sparkSession, new_run()
+    df.write.parquet(f"{path}/tables/{run}")
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{path}/runs")
     return read_table(spark, path, df.schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table that ``replace_table`` last wrote to ``path``; empty before the first run."""
-    stored = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
-    return read_current(spark, path, stored, ["part"]).drop("part")
+    last = path_exists(spark, f"{path}/runs") and spark.read.schema("run string").parquet(f"{path}/runs").agg(F.max("run")).first()[0]
+    return spark.read.schema(schema).parquet(f"{path}/tables/{last}") if last else spark.createDataFrame([], schema)
 
 
 def write_csv_per_key(df: DataFrame, path: str, keys: Sequence[str], null: str = CSV_NULL) -> None:

@@ -60,17 +60,24 @@ def struct_of(name: str) -> T.StructType:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one input table and cast it to its fixed schema."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return typed(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), name)
+
+
+def typed(df: DataFrame, name: str) -> DataFrame:
+    """The columns of an input table, cast to its fixed schema."""
     return df.select([F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
 
 
 class Tables:
-    """Lazy, memoised access to the input tables under one folder: ``Tables(spark, root).transactions``."""
+    """Lazy, memoised access to the input tables under one folder: ``Tables(spark, root).transactions``.
+
+    ``instead`` names tables to take in place of the stored ones, such as those renewed for another season.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, instead: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = {name: typed(df, name) for name, df in (instead or {}).items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
