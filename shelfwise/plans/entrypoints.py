@@ -21,7 +21,12 @@ from shelfwise.operators import refresh, sales, scoring
 from shelfwise.operators.candidates import CandidateStage
 from shelfwise.operators.elasticity import ElasticityStage, class_elasticity_summary as _class_summary
 from shelfwise.operators.elasticity import price_matrix as _price_matrix
+from shelfwise.operators.demand_transfer import demand_transfer as _demand_transfer
 from shelfwise.operators.history import HistoryStage
+from shelfwise.operators.lost_sales import unconstrained_demand as _unconstrained_demand
+from shelfwise.operators.choice_model import choice_model as _choice_model
+from shelfwise.operators.pooled import pooled_elasticities as _pooled_elasticities
+from shelfwise.operators.shelf_prices import price_in_force as _price_in_force
 from shelfwise.operators.similarity import member_similarity as _member_similarity
 from shelfwise.plans import runs
 from shelfwise.plans.jobs import job_grid as _job_grid, planned_grid
@@ -119,6 +124,12 @@ def load_price_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/prices")
 
 
+def price_in_force(spark, root):
+    """The shelf price behind every till line, to see how much of the season was sold below it."""
+    t = _tables(spark, root)
+    return _price_in_force(t.transactions, _load_prices(t.price_history)[0])
+
+
 # ---------------------------------------------------------------- candidates
 
 def top_members(spark, root):
@@ -282,6 +293,11 @@ def class_elasticity_summary(spark, root):
     return _class_summary(ElasticityStage(t, planned_grid(t.stores, t.planned_ranges), stages=StageTables(spark)))
 
 
+def pooled_elasticities(spark, root, min_weeks: int = DEFAULT.min_weeks):
+    """Elasticities common to all stores, to set beside those that single stores show."""
+    return _pooled_elasticities(_elasticity(spark, root).job_panel, min_weeks)
+
+
 def read_stage_csv(spark, root):
     """Elasticities written as headered CSV (NULL as the text null) and read back with their fixed schema."""
     e = _elasticity(spark, root).price_elasticities
@@ -341,6 +357,11 @@ def assortment_value(spark, root):
     return _plan(spark, root).assortment_value
 
 
+def range_improvement(spark, root):
+    """What each job's range gains if products are exchanged after the greedy pick."""
+    return _plan(spark, root).range_improvement
+
+
 def classify_products(spark, root):
     return _plan(spark, root).classify_products.select(*J, "product_id", "type", "rank", "type2")
 
@@ -527,3 +548,20 @@ def choice_dataset(spark, root):
 def choice_shares(spark, root):
     """How member purchases divide over the products on offer in each distinct product set."""
     return _history(spark, root).choice_shares
+
+
+def unconstrained_demand(spark, root):
+    """Weekly demand of every SKU at every store, with the units that were lost while it was out of stock."""
+    return _unconstrained_demand(_history(spark, root).sku_week_panel)
+
+
+def choice_model(spark, root):
+    """How attractive each product is beside the others on offer, to predict how purchases divide in a new range."""
+    h = _history(spark, root)
+    return _choice_model(h.offered_products, h.member_week_sales, h.t.products)
+
+
+def demand_transfer(spark, root):
+    """Which products take over the demand for another of their line while a store lacks it."""
+    h = _history(spark, root)
+    return _demand_transfer(h.offered_products, h.weekly_sku_sales, h.t.products)

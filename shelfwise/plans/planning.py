@@ -14,6 +14,7 @@ from shelfwise.config import DEFAULT, JOB_KEY, PlanConfig
 from shelfwise.operators import scoring, selection
 from shelfwise.operators.candidates import CandidateStage
 from shelfwise.operators.elasticity import ElasticityStage
+from shelfwise.operators.exchange import range_improvement
 from shelfwise.plans.jobs import job_grid
 
 J = list(JOB_KEY)
@@ -138,6 +139,9 @@ class PlanStage:
     def _build_assortment_value(self):
         return selection.assortment_value(self.greedy_assortment, self.scored, self.interaction_multipliers)
 
+    def _build_range_improvement(self):
+        return range_improvement(self.eligible_products, self.greedy_assortment, self.interaction_multipliers, self.quota, self.cfg)
+
     def _build_classify_products(self):
         return selection.classify_products(self.scored, self.greedy_assortment)
 
