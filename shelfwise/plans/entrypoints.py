@@ -50,10 +50,10 @@ def _out(spark: SparkSession, name: str) -> str:
     return stage_path(spark, "outputs", name, uuid.uuid4().hex)
 
 
-def _kept_out(spark: SparkSession, root: str, name: str) -> str:
+def _kept_out(spark: SparkSession, root: str, name: str, version: str = "") -> str:
     """The output folder that all runs of a named job over the same inputs share, so that each builds on the last."""
     import hashlib
-    return stage_path(spark, "outputs", name, hashlib.sha256(root.encode()).hexdigest()[:16])
+    return stage_path(spark, "outputs", name, hashlib.sha256(f"{root}{version}".encode()).hexdigest()[:16])
 
 
 def _candidates(spark, root) -> CandidateStage:
@@ -396,7 +396,20 @@ def plan_assortments(spark, root, out: str | None = None):
 
 
 def plan_all_stores_resume(spark, root, out: str | None = None):
-    return runs.plan_all_stores_resume(_tables(spark, root), out or _kept_out(spark, root, "plan_all_stores_resume"))
+    """The whole chain in batches. A stopped run goes on where it was; changed input files or parameters start a new one."""
+    t = _tables(spark, root)
+    return runs.plan_all_stores_resume(
+        t, out or _kept_out(spark, root, "plan_all_stores_resume", f"{t.version()}{DEFAULT}"))
+
+
+def replan_changed_jobs(spark, root, cutoff: str = "2018-01-01 00:00:00", out: str | None = None):
+    """What till lines that reached the warehouse from ``cutoff`` on change in the plans made before."""
+    out, t = out or _out(spark, "replan_changed_jobs"), _tables(spark, root)
+    early = t.transactions.filter(F.col("posted_ts") < F.lit(cutoff).cast("timestamp"))
+    before = runs.replan_changed_jobs(Tables(spark, root, {"transactions": early}), out).select(*J, "product_id", "type2", "expected_mgn")
+    # frozen, as the stored plan is about to change
+    before = StageTables(spark).save("plan_before", before)
+    return runs.status_changes(before, runs.replan_changed_jobs(t, out))
 
 
 def busiest_store(tables: Tables) -> int:

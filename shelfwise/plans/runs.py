@@ -123,26 +123,82 @@ def run_plan(stage: PlanStage, out: str, csv: bool = True, results: bool = True)
     return written
 
 
+def part_of(stage: PlanStage, grid: DataFrame) -> PlanStage:
+    """A stage that plans only the jobs of ``grid``, with the candidates and the demand and price panel of ``stage``."""
+    own = StageTables(stage.t.spark)
+    elasticity = ElasticityStage(stage.t, grid, stage.cfg, stages=own)
+    elasticity.demand_price_panel = stage.elasticity.demand_price_panel
+    return PlanStage(stage.t, grid, stage.cfg, stage.candidates, elasticity, own)
+
+
 def plan_all_stores_resume(tables, out: str, cfg: PlanConfig = DEFAULT, exclude=DEFAULT.exclude_stores,
                            batches: int = 4, stop_after: int | None = None) -> DataFrame:
     """Plan every job of the grid in batches of jobs; a restart skips the jobs on record and returns all their plans.
 
     A job is on record once its plan is written whole, so a stop at any moment only means that a batch is planned again.
-    ``stop_after`` ends the run after that many batches (to exercise restarts).
+    All batches share the stages that don't depend on the job. ``stop_after`` ends the run after that many batches (to
+    exercise restarts).
     """
     spark, path = tables.spark, f"{out}/plan"
     grid = job_grid(tables.stores, cfg.soar, cfg.season, cfg.div_groups, exclude)
     bucket = F.pmod(F.xxhash64(*J), F.lit(batches))
     work_dir(spark)
+    # frozen before the records of the first batch are written
+    todo = grid.join(recorded_jobs(spark, path, PLAN_SCHEMA, J), J, "left_anti").checkpoint()
+    whole = PlanStage(PlannedTables(tables, todo), todo, cfg, stages=StageTables(spark))
     for b in range(batches if stop_after is None else min(batches, stop_after)):
-        # freeze this batch's job list before its records are written
-        todo = grid.filter(bucket == b).join(recorded_jobs(spark, path, PLAN_SCHEMA, J), J, "left_anti").checkpoint()
-        if not todo.isEmpty():
-            stage = PlanStage(PlannedTables(tables, todo), todo, cfg, stages=StageTables(spark))
-            write_run(stage.assortment_plan, path, new_run(), job_keys(todo), J)
+        batch = todo.filter(bucket == b)
+        if not batch.isEmpty():
+            write_run(part_of(whole, batch).assortment_plan, path, new_run(), job_keys(batch), J)
     return read_current(spark, path, PLAN_SCHEMA, J)
 
 
+def job_inputs(stage: PlanStage) -> DataFrame:
+    """A digest, for each job with any, of the candidate products and the demand and price panel that its plan is made from."""
+    products = stage.candidates.store_products.join(F.broadcast(stage.grid), ["store_a", "soar_no", "div_no"])
+
+    def hashed(df: DataFrame) -> DataFrame:
+        # sums of fractions depend on their order in the last digits
+        values = [F.round(c, 9) if t == "double" else F.col(c) for c, t in df.dtypes]
+        return df.select(*J, F.xxhash64(F.lit(len(df.columns)), *values).alias("h"))
+
+    rows = hashed(products).union(hashed(stage.elasticity.job_panel))
+    parts = F.count("*"), F.bit_xor("h"), F.sum(F.shiftrightunsigned("h", 32))
+    return rows.groupBy(*J).agg(F.concat_ws("-", *parts).alias("inputs"))
+
+
+def replan_changed_jobs(tables, out: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
+    """Bring the plans under ``out`` up to date and return them all; only jobs whose inputs changed are planned again.
+
+    Each plan is kept with a digest of the job's inputs, recorded after it: a run that stops in between plans the job again.
+    """
+    spark, plans, known = tables.spark, f"{out}/plan", f"{out}/inputs"
+    work_dir(spark)
+    stage = PlanStage(tables, None, cfg, stages=StageTables(spark))
+    now = job_keys(stage.grid).join(job_inputs(stage), J, "left").fillna("none", ["inputs"]).checkpoint()
+    changed = now.join(read_current(spark, known, now.schema, J), [*J, "inputs"], "left_anti").checkpoint()
+    if not changed.isEmpty():
+        # one row per job: bounded by the stores and planned ranges
+        grid = stage.grid.join(F.broadcast(changed), J, "left_semi")
+        run = new_run()
+        write_run(part_of(stage, grid).assortment_plan, plans, run, changed, J)
+        write_run(changed, known, run, changed, J)
+    return read_current(spark, plans, PLAN_SCHEMA, J)
+
+
+def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Products whose status differs between two plans, with their expected margins; NULL where a plan gives them none."""
+    key = [*J, "product_id"]
+
+    def named(plan: DataFrame, when: str) -> DataFrame:
+        return plan.filter(F.col("type2").isNotNull()).select(
+            *key, F.col("type2").alias(f"type2_{when}"), F.col("expected_mgn").alias(f"expected_mgn_{when}"))
+
+    rows = named(before, "before").join(named(after, "after"), key, "full")
+    return rows.filter(~F.col("type2_before").eqNullSafe(F.col("type2_after"))).select(
+        *key, "type2_before", "type2_after", "expected_mgn_before", "expected_mgn_after")
+
+
 def plan_one_store(tables, store: int, div_group: str, soar: int, cfg: PlanConfig = DEFAULT,
                    stages=None) -> DataFrame:
     """The plan of one job (store, soar, division group, season ``fw``); no rows for a store without sales."""

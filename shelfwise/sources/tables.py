@@ -6,6 +6,8 @@ depend on inferred types. Reads are lazy: Catalyst prunes columns and pushes fil
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,3 +87,10 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+    def version(self) -> str:
+        """A text that changes with the stored files of any input table."""
+        parts = [self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for name in SCHEMAS]
+        files = functools.reduce(DataFrame.union, parts).distinct()
+        return "-".join(map(str, files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()))

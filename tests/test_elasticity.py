@@ -86,6 +86,15 @@ def test_brute_force_against_numpy(spark):
                     assert got[(c1, i, j, c2)] == pytest.approx(beta[k], abs=1e-8)
 
 
+def test_own_elasticity_is_the_coefficient_itself(spark):
+    rng = np.random.default_rng(8)
+    prices = rng.normal(size=9)
+    series = {"A": [(201710 + i, float(rng.normal() - 2 * x), float(x)) for i, x in enumerate(prices)]}
+    best, support, *_ = stage_fits(spark, series, 5)
+    own, cross = rows_of(el.own_elasticity(best, support)), rows_of(el.cross_elasticities(best, support))
+    assert own[0]["elasticity"] == cross[0]["elasticity"] != round(cross[0]["elasticity"], 9)
+
+
 def test_own_elasticity_null_when_no_negative_fit(spark):
     series = {"A": [(201701 + i, float(i), float(i)) for i in range(6)]}
     best, support, *_ = stage_fits(spark, series, 5)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shelfwise.functions import calendar, keys, season
-from shelfwise.operators import candidates, elasticity, history, refresh, scoring
+from shelfwise.operators import candidates, demand_transfer, elasticity, history, refresh, scoring, shelf_prices, similarity
 from shelfwise.plans import jobs
 from shelfwise.sources import prices
 from shelfwise.plans import entrypoints as q
@@ -52,6 +52,9 @@ CASES = {
     "choice_dataset": history.CHOICE_DATASET_SQL,
     "member_store_units": refresh.MEMBER_STORE_UNITS_SQL,
     "store_similarity": refresh.STORE_SIMILARITY_SQL,
+    "member_similarity": similarity.MEMBER_SIMILARITY_SQL,
+    "price_in_force": shelf_prices.PRICE_IN_FORCE_SQL,
+    "demand_transfer": demand_transfer.DEMAND_TRANSFER_SQL,
     "peer_demand_accuracy": refresh.PEER_DEMAND_ACCURACY_SQL,
     "choice_shares": history.CHOICE_SHARES_SQL,
     "calendar_week": calendar.CALENDAR_WEEK_SQL,

@@ -5,12 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.config import JOB_KEY
+from shelfwise.config import DEFAULT, JOB_KEY
 from shelfwise.plans import runs
 from shelfwise.plans.planning import PLAN_SCHEMA, PlanStage
 from shelfwise.plans.stages import StageTables
 from shelfwise.sources.files import new_run, read_current, recorded_jobs, write_run
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.tables import SCHEMAS, Tables
 
 J = list(JOB_KEY)
 
@@ -115,12 +115,50 @@ def test_restart_after_a_stop_in_the_first_record(spark, tables, full_plan, tmp_
     assert bag(runs.plan_all_stores_resume(tables, str(out), batches=1)) == bag(full_plan)
 
 
-def test_named_resume_job_continues_a_stopped_run(spark, data_dir, full_plan):
+def test_named_resume_job_continues_a_stopped_run(spark, data_dir, tables, full_plan):
     from shelfwise.plans import entrypoints
     root = os.path.join(data_dir, "sf0.001")
-    out = entrypoints._kept_out(spark, root, "plan_all_stores_resume")
+    out = entrypoints._kept_out(spark, root, "plan_all_stores_resume", f"{tables.version()}{DEFAULT}")
     runs.plan_all_stores_resume(Tables(spark, root), out, batches=4, stop_after=1)
     recorded = recorded_jobs(spark, f"{out}/plan", PLAN_SCHEMA, J).count()
     assert bag(entrypoints.plan_all_stores_resume(spark, root)) == bag(full_plan)
     runs_of = recorded_jobs(spark, f"{out}/plan", PLAN_SCHEMA, J).groupBy("run").count().count()
     assert recorded > 0 and runs_of > 1
+
+
+def test_changed_files_change_the_version_of_the_tables(spark, tables, tmp_path):
+    for name in SCHEMAS:
+        getattr(tables, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    copy = Tables(spark, str(tmp_path))
+    before = copy.version()
+    assert before == Tables(spark, str(tmp_path)).version() != tables.version()
+    tables.stores.limit(1).write.mode("append").parquet(str(tmp_path / "stores.parquet"))
+    assert Tables(spark, str(tmp_path)).version() != before
+
+
+def test_only_jobs_with_new_inputs_are_planned_again(spark, tables, data_dir, full_plan, tmp_path):
+    out, root = str(tmp_path / "plans"), os.path.join(data_dir, "sf0.001")
+    planned = lambda: spark.read.parquet(f"{out}/plan/jobs").count()
+    assert bag(runs.replan_changed_jobs(tables, out)) == bag(full_plan)
+    all_jobs = planned()
+    assert bag(runs.replan_changed_jobs(tables, out)) == bag(full_plan) and planned() == all_jobs
+    store = full_plan.filter("type = 'existing'").agg(F.min("store_a")).first()[0]
+    fewer = Tables(spark, root, {"transactions": tables.transactions.filter(F.col("store") != store)})
+    changed = runs.replan_changed_jobs(fewer, out)
+    assert 0 < planned() - all_jobs < all_jobs
+    assert bag(changed) == bag(PlanStage(fewer, stages=StageTables(spark)).assortment_plan)
+    gone = runs.status_changes(full_plan, changed).filter(F.col("store_a") == store).collect()
+    assert gone and all(r.type2_before and r.type2_after is None and r.expected_mgn_after is None for r in gone)
+
+
+def test_a_new_season_is_planned_from_its_own_sales_alone(spark, tables, data_dir, tmp_path):
+    from shelfwise.operators import refresh, similarity
+    from shelfwise.plans import entrypoints
+    plan = entrypoints.plan_new_season(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "season"))
+    members = refresh.member_store_units(tables.transactions, tables.products)
+    similar = similarity.member_similarity(tables.transactions, tables.products)
+    renewed = Tables(spark, tables.root, {"store_members": members, "similar_members": similar,
+                                          "similar_stores": refresh.store_similarity(similar, members)})
+    assert bag(plan) == bag(PlanStage(renewed, stages=StageTables(spark)).assortment_plan) != []
+    stored = spark.read.parquet(str(tmp_path / "season" / "similar_members" / "tables" / "*"))
+    assert stored.columns == tables.similar_members.columns
