@@ -6,77 +6,39 @@ assistant, the others become named users, and only the lines of the one in focus
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-PART = 256
 
 
-def _long(rows: DataFrame) -> DataFrame:
-    """conv_id, alone, part, speaker and offset for every part and every speaker of conversations of several parts.
-
-    Made from lengths alone, so no text is moved. A message is headed by its speaker's name, or for the speaker in focus
-    by "assistant", which is shorter by the name and one character.
-    """
-    several = rows.where("conv_id is not null and part is not null").groupBy("conv_id") \
-        .agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("conv_id")
-    head = F.when(F.col("role") == "system", len("system")).otherwise(F.char_length("role") + len("user name="))
-    chars = (F.char_length("text") + head + len(START + "\n" + END + "\n")).cast("long")
-    said = rows.where("conv_id is not null and part is not null") \
-        .groupBy("conv_id", "alone", "part", "turn", "role", F.xxhash64("text").alias("hash")) \
-        .agg(F.first(chars).alias("chars")).join(several, "conv_id") \
-        .groupBy("conv_id", "alone", "part", "role").agg(F.count("*").alias("own"), F.sum("chars").alias("chars"))
-    parts = said.groupBy("conv_id", "alone", "part").agg(F.sum("chars").alias("chars"))
-    speakers = said.where("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
-    own = said.select("conv_id", "part", F.col("role").alias("speaker"), "own")
-    before = Window.partitionBy("conv_id", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    chars = F.col("chars") - F.coalesce("own", F.lit(0)) * (F.char_length("speaker") + 1)
-    return parts.join(speakers, "conv_id").join(own, ["conv_id", "part", "speaker"], "left") \
-        .select("conv_id", "alone", "part", "speaker", F.coalesce(F.sum(chars).over(before), F.lit(0)).alias("offset"))
+def _harmless(text: Column) -> Column:
+    """The text with a gap in any control mark, so that no message can end its turn or begin another."""
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "< |")
 
 
 def perspectives(conversations: DataFrame) -> DataFrame:
-    """The whole dialogue as each of its speakers sees it, and what of it to train on.
-
-    There is one row per conversation and speaker, or for conversations of more than ``PART`` turns one for every part of
-    that many, so none is gathered whole: a speaker's ``text`` by ``part`` is the whole rendering, each beginning at
-    ``offset`` there. ``mask`` holds the [start, end) ranges in characters of ``text`` of the speaker's own messages with
-    their end marks, and is empty for parts that are only context; ``messages`` is their number in all. System messages
-    are context for everyone and nobody's point of view. Identical rows are one message. Rows without a role count as the
-    speaker "unknown", null texts as empty, rows without a turn have no place in the dialogue and are one by themselves,
-    and so is a row without conv_id.
-    """
-    role = F.coalesce("role", F.lit("unknown"))
-    text = F.coalesce("text", F.lit(""))
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", role, text)).otherwise(0)
-    lines = conversations.select("conv_id", alone.alias("alone"), F.floor(F.col("turn") / PART).alias("part"), "turn",
-                                 role.alias("role"), text.alias("text"))
-    messages = lines.groupBy("conv_id", "alone", "part") \
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("said"))
-    speakers = F.array_distinct(F.filter(F.col("said.role"), lambda r: r != "system"))
-    # Who speaks in a conversation of one part is known from that part.
-    known = F.when(F.col("speaker").isNull(), speakers).otherwise(F.array("speaker"))
-    rows = messages.join(_long(lines), ["conv_id", "alone", "part"], "left").select(
-        "conv_id", "part", "said", F.coalesce("offset", F.lit(0)).alias("offset"), F.explode(known).alias("speaker"))
-
-    def piece(m: Column) -> Column:
-        own = m["role"] == F.col("speaker")
-        label = F.when(own, "assistant").when(m["role"] == "system", "system") \
-            .otherwise(F.concat(F.lit("user name="), m["role"]))
-        return F.struct(F.concat(F.lit(START), label, F.lit("\n")).alias("head"),
-                        F.concat(m["text"], F.lit(END + "\n")).alias("body"), own.alias("own"))
+    """The whole dialogue as each of its speakers sees it, one row for every speaker and message.
 
-    def step(state: Column, p: Column) -> Column:
-        start = state["at"] + F.char_length(p["head"])
-        end = start + F.char_length(p["body"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(p["own"], F.concat(state["spans"], span)).otherwise(state["spans"])
-                        .alias("spans"))
+    The texts of one ``conv_id`` and ``speaker``, ordered by turn, then sender and text, are the dialogue with that speaker as
+    the assistant. ``mask`` holds the [start, end) ranges in characters of ``text`` to train on: the speaker's own words with
+    their end mark, and nothing of the others. Dialogues of every length look alike, and none is gathered in one place.
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
-    pieces = F.transform("said", piece)
-    return rows.select(
-        "conv_id", "part", "speaker", "offset", F.size("said").alias("messages"),
-        F.array_join(F.transform(pieces, lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
-        F.aggregate(pieces, nothing, step, lambda s: s["spans"]).alias("mask"))
+    System messages are context for everyone and nobody's point of view. Repeated rows are one message. Control marks in
+    messages and names are broken up. Rows without a role are by "unknown", null texts are empty, and a row without conv_id or
+    turn has no place in a dialogue, so it is one by itself.
+    """
+    lines = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("sender"),
+                                 F.coalesce("text", F.lit("")).alias("said")).distinct()
+    placed, speaks = F.col("conv_id").isNotNull() & F.col("turn").isNotNull(), F.col("sender") != "system"
+    speakers = conversations.where(placed).select("conv_id", F.coalesce("role", F.lit("unknown")).alias("speaker")) \
+        .where("speaker <> 'system'").distinct()
+    rows = lines.where(placed).join(speakers, "conv_id") \
+        .union(lines.where(~placed & speaks).select("conv_id", "turn", "sender", "said", F.col("sender").alias("speaker")))
+    own = F.col("sender") == F.col("speaker")
+    name = F.translate(_harmless(F.col("sender")), "\r\n", "  ")
+    role = F.when(own, "assistant").when(~speaks, "system").otherwise(F.concat(F.lit("user name="), name))
+    head, body = F.concat(F.lit(START), role, F.lit("\n")), F.concat(_harmless(F.col("said")), F.lit(END + "\n"))
+    span = F.array(F.struct(F.char_length("head").alias("start"), F.char_length("text").alias("end")))
+    return rows.select("conv_id", "speaker", "turn", "sender", own.alias("own"), head.alias("head"), F.concat(head, body).alias("text")) \
+        .select("conv_id", "speaker", "turn", "sender", "text", F.when(F.col("own"), span).otherwise(F.slice(span, 1, 0)).alias("mask"))
