@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -48,6 +48,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 FLOW = {"blockquote", "dl", "figure", "ol", "table", "ul"}
 BONUS, LABELLED, LEAST = 2.0, 0.1, 0.25
 NEARLY = 0.9
+# Elements nested deeper belong to the container at this depth, as each block counts for all that hold it.
+DEEPEST = 64
 
 
 class Container:
@@ -59,6 +61,7 @@ class Container:
 
     def __init__(self, name: str, labels: set[str], parent: Container | None, hidden: bool):
         self.name, self.parent, self.hidden = name, parent, hidden
+        self.depth = parent.depth + 1 if parent else 0
         self.labelled = bool(labels & (LABELS | HEADERS))
         # Stands for the tag path; a number, as pages may nest thousands deep.
         self.kind = hash((parent.kind if parent else 0, name, *sorted(labels)))
@@ -90,6 +93,7 @@ class Blocks:
     def __init__(self, page: str):
         self.found: list[Block] = []
         self.at = self.page = Container("body", set(), None, False)
+        self.deeper: Counter[str] = Counter()
         self.text: list[str] = []
         self.in_link = False
         self.plain = False
@@ -123,15 +127,22 @@ class Blocks:
     def enter(self, name: str, attributes: str) -> None:
         if name == "body":
             return
+        if self.at.depth == DEEPEST:
+            self.deeper[name] += 1
+            return
         labels = {w for x in LABEL.findall(attributes) for w in re.split(r"[\W_]+", "".join(x).lower())} - {""}
         site_header = name in HEADERS and not any(c.name in ARTICLE for c in self.at.around())
         self.at = Container(name, labels, self.at, self.at.hidden or name in FURNITURE or site_header)
 
     def leave(self, name: str) -> None:
         """Close the innermost open container of this name, with all that was left open in it."""
+        if self.deeper[name]:
+            self.deeper[name] -= 1
+            return
         found = next((c for c in self.at.around() if c.name == name and c.parent), None)
         if found:
             self.at = found.parent
+            self.deeper.clear()
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.text)).split())
@@ -195,6 +206,27 @@ def _score(at: int, block: Block, ratings: dict[Container, float], whole: set[Co
     return best
 
 
+def _keep_siblings(blocks: list[Block], kept: list[bool], page: Container) -> None:
+    """Keep what belongs to a story by its place: later blocks of links only, and sections beside a kept section.
+
+    A block of links in the story's own container is part of it, as menus have containers of their own; and one long section
+    shows that the others of its kind are no furniture, however short.
+    """
+    story = {b.within for b, k in zip(blocks, kept, strict=True) if k and b.plain and b.within is not page}
+    sections = {c for x in story for c in x.around() if c.name == "section" and not _doubted(c, page)}
+    kinds = {(c.parent, c.kind) for c in sections}
+    begun = set()
+    for i, b in enumerate(blocks):
+        around = b.within.around()
+        beside = next((k for k, c in enumerate(around) if (c.parent, c.kind) in kinds and c not in sections), None)
+        if beside is not None and b.plain and not any(c.labelled for c in around[:beside]):
+            kept[i] = True
+        elif not b.plain and b.within in begun and not b.within.labelled:
+            kept[i] = True
+        if kept[i] and b.plain and b.within in story:
+            begun.add(b.within)
+
+
 def main_text(page: str) -> str:
     """The page's content blocks in order, two line feeds between them; empty if there is none."""
     found = Blocks(page)
@@ -203,6 +235,7 @@ def main_text(page: str) -> str:
     scores = [_score(i, b, ratings, whole, found.page) for i, b in enumerate(blocks)]
     least = LEAST * max(scores, default=0)
     kept = [x > least for x in scores]
+    _keep_siblings(blocks, kept, found.page)
     for i in reversed(range(len(blocks) - 1)):
         # A heading goes with the text that it heads.
         if blocks[i].heading and kept[i + 1]:

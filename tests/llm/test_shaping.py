@@ -186,6 +186,22 @@ def test_a_wrapper_named_after_the_sidebar_keeps_its_story(label):
     assert kept_parts(f"<div {label}><article><h1>Title</h1>{STORY}</article>{comments}</div>") == ["Title"]
 
 
+def test_short_ends_of_a_story_stay():
+    menu, paragraph = "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>", "<p>" + "It was a long story, told by many, over years. " * 6 + "</p>"
+    page = f"<body>{menu}<div>{paragraph * 2}<p><a href=/r>The full report.</a></p></div><div>{menu}</div></body>"
+    assert main_text(page).endswith("years.\n\nThe full report.") and "Home" not in main_text(page)
+    sections = f"<section><h2>One</h2>{paragraph * 3}</section><section><h2>Two</h2><p>Short.</p></section>"
+    page = f"<body>{menu}<div>{sections}</div><div>© 2020 Us.</div></body>"
+    assert main_text(page).startswith("One\n\nIt") and main_text(page).endswith("years.\n\nTwo\n\nShort.")
+
+
+def test_deeply_nested_pages_take_no_longer_than_their_length():
+    import time
+    start = time.process_time()
+    text = main_text("<div>text, " * 20_000 + "</div>" * 20_000 + "<p>end</p>")
+    assert time.process_time() - start < 20 and text.count("text,") > 19_000
+
+
 def test_pages_without_html_have_empty_texts(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "<p>é x</p>", 1)],
                                   "page_id bigint, url string, html string, text int")
