@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import mixed, word_hashes
+from shelfwise.llm.words import mixed, portions, word_hashes
 from shelfwise.session import ship_package
 
 BITS = 20
@@ -91,11 +91,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples: in
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
-        return pa.array([x.astype(np.int32) for x in _present(texts)], pa.list_(pa.int32()))
+        return pa.array([x.astype(np.int32) for some in portions(texts) for x in _present(some)], pa.list_(pa.int32()))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("turn", kind="stable")
-        model = ftrl([np.asarray(x, np.int64) for x in rows["slots"]], rows["y"].to_numpy(float))
+        model = ftrl(list(rows["slots"]), rows["y"].to_numpy(float))
         return pd.DataFrame({"slot": model.slots, "weight": model.weights})
 
     sample = found.select(F.xxhash64("doc_id", F.lit(1)).alias("turn"), present("text").alias("slots"), "y") \
@@ -109,16 +109,18 @@ def score(spark: SparkSession, model: Model, text: str | Column = "text") -> Col
     ship_package(spark)
     sent = spark.sparkContext.broadcast(model)
 
+    def logits(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+        live = weights != 0
+        words, begin = word_hashes(texts)
+        hits = [(s[k], t[k]) for s, t in _grams(words, begin) for k in [live[s]]]
+        codes = np.unique(np.concatenate([t << BITS | s for s, t in hits]))
+        return weights[BIAS] + np.bincount(codes >> BITS, weights[codes & ((1 << BITS) - 1)], len(texts))
+
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = sent.value.dense()
-        live = weights != 0
         for texts in batches:
-            words, begin = word_hashes(texts)
-            total = np.full(len(texts), float(weights[BIAS]))
-            hits = [(s[k], t[k]) for s, t in _grams(words, begin) for k in [live[s]]]
-            codes = np.unique(np.concatenate([t << BITS | s for s, t in hits]))
-            total += np.bincount(codes >> BITS, weights[codes & ((1 << BITS) - 1)], len(texts))
+            total = np.concatenate([logits(some, weights) for some in portions(texts)])
             yield pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
     return scored.asNondeterministic()(text)

@@ -6,6 +6,8 @@ buffers keeps no Python object per word, which is what makes passes over every w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -68,3 +70,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sums = np.add.reduceat(CODES[data[a:b]] * powers_of(FACTOR, b - a)[:b - a], some)
         out[k:k + len(some)] = mixed(sums * powers_of(INVERSE, b - a)[some]) | np.uint64(1)
     return out, np.searchsorted(begin, at)
+
+
+def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """A batch of texts in runs of about ``size`` bytes, for work that needs many times their memory."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)]
+    return (texts[a:b] for a, b in zip(edges, edges[1:]))
