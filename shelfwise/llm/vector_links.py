@@ -1,13 +1,16 @@
-"""Near-duplicate embeddings by inverted lists with exact bounds.
+"""Near-duplicate embeddings by product quantisation.
 
-Vectors are dealt into lists by their nearest centre. A vector visits every list that can hold one near enough to it, as
-its distance from the plane between two centres tells, and is compared there with all by one matrix product. So no link
-is missed, however many lists there are. Equal vectors are one entry with a count.
+Vectors are dealt into lists by their nearest centre. What is left of each after its centre is cut into short subvectors,
+and each of those is coded as the nearest entry of a code book. A vector visits the lists that may hold one near enough to
+it. There a table of its products with all code book entries gives its approximate cosine with every member by look-ups
+alone. Each member knows how far its code misleads, so no link is lost to the codes, and the few pairs that pass are
+compared exactly. Equal vectors are one entry with a count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,39 @@ from shelfwise.llm.stages import cut
 from shelfwise.session import ship_package
 
 # Vectors in a list on average; each vector is sent to as many lists as it visits.
-LIST = 8192
-MEMBERS, QUERIES, AT_ONCE, PAIRS = 16384, 16384, 1024, 1 << 16
+LIST = 1024
+MEMBERS, QUERIES, AT_ONCE, PAIRS = 16384, 16384, 256, 1 << 16
+# Components of a subvector, and entries of its code book; a code is one byte.
+SUBVECTOR, ENTRIES = 8, 256
+
+
+class Index(NamedTuple):
+    """Lists and code books for vectors of one length."""
+
+    first: int
+    centres: np.ndarray
+    books: list[np.ndarray]
+    reach: float
+
+    def parts(self, x: np.ndarray) -> list[np.ndarray]:
+        return [x[:, k:k + SUBVECTOR] for k in range(0, x.shape[1], SUBVECTOR)]
+
+    def encode(self, x: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Codes, and the product with the decoded vector that every vector of cosine ``least`` reaches.
+
+        A vector at cosine c has c times the member's own product with its decoded self, less at most sqrt(1 - c^2) times
+        what of the decoded vector is at right angles to the member.
+        """
+        codes = np.stack([_nearest(part, book) for part, book in zip(self.parts(x - self.centres[own]), self.books)], axis=1)
+        decoded = self.centres[own] + np.hstack([book[codes[:, j]] for j, book in enumerate(self.books)])
+        along = (x * decoded).sum(axis=1)
+        aside = np.linalg.norm(decoded - along[:, None] * x, axis=1)
+        low = np.minimum(least * along, along) - max(0, 1 - least ** 2) ** 0.5 * aside
+        return codes.astype(np.uint8), low
+
+    def tables(self, q: np.ndarray) -> list[np.ndarray]:
+        """The products of some vectors with every code book entry; a row per entry."""
+        return [(book @ part.T).astype(np.float32) for part, book in zip(self.parts(q), self.books)]
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -46,26 +80,57 @@ def _centres(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres ** 2).sum(axis=1) - 2 * x @ centres.T, axis=1)
+    squares = (centres ** 2).sum(axis=1)
+    return np.concatenate([np.argmin(squares - 2 * x[k:k + AT_ONCE] @ centres.T, axis=1)
+                           for k in range(0, max(1, len(x)), AT_ONCE)])
 
 
-def _visits(x: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each vector's own list, and the lists to compare it with: its own and others that can hold a link.
+def _index(x: np.ndarray, first: int, lists: int, probe: float) -> Index:
+    """Centres and code books of sample vectors.
 
-    What lies in another list is beyond the plane midway between the two centres, so the distance to the plane is a lower
-    bound. Of two lists only one visits the other, in turns, so that visits spread evenly.
+    The difference between two vectors spreads over the dimensions that the data fill, so little of it leads from one list
+    to another. ``reach`` is the share allowed for: ``probe`` standard deviations.
     """
+    centres = _centres(x, lists) if lists > 1 else x.mean(axis=0, keepdims=True)
+    spread = x.T @ x / len(x)
+    reach = min(1, probe * float(np.linalg.norm(spread) / np.trace(spread)))
+    index = Index(first, centres, [], reach)
+    rest = x - centres[_nearest(x, centres)]
+    return index._replace(books=[_centres(part, ENTRIES, rounds=6) for part in index.parts(rest)])
+
+
+def _visits(x: np.ndarray, index: Index, least: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each vector's own list, and the lists to compare it with: its own and others that may hold a link.
+
+    What lies in another list is beyond the plane midway between the two centres, so a link must lead at least to the plane.
+    Of two lists only one visits the other, in turns, so that visits spread evenly.
+    """
+    centres = index.centres
     squares = np.maximum(0, (x ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * x @ centres.T)
     own = _nearest(x, centres)
     apart = {i: np.linalg.norm(centres - centres[i], axis=1) for i in np.unique(own)}
     beyond = squares - squares[np.arange(len(x)), own][:, None]
-    near = beyond <= 2 * np.stack([apart[i] for i in own]) * max(0, 2 - 2 * least) ** 0.5 + 1e-6
+    near = beyond <= 2 * np.stack([apart[i] for i in own]) * index.reach * max(0, 2 - 2 * least) ** 0.5 + 1e-6
     other = np.arange(len(centres))
     turn = ((own[:, None] + other) % 2 == 1) == (own[:, None] < other)
     return own, [np.flatnonzero(v) for v in near & turn | (own[:, None] == other)]
 
 
-def _linked(table: pa.Table, least: float) -> pa.Table:
+def _candidates(q: np.ndarray, codes: np.ndarray, low: np.ndarray, centre: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a member whose codes allow a link, by table look-ups."""
+    tables, base = index.tables(q), (q @ centre).astype(np.float32)
+    error, out = 1e-5, []
+    for k in range(0, len(codes), 4 * AT_ONCE):
+        some = codes[k:k + 4 * AT_ONCE]
+        product = np.repeat(base[None], len(some), axis=0)
+        for j, entries in enumerate(tables):
+            product += entries[some[:, j]]
+        b, a = np.nonzero(product >= low[k:k + 4 * AT_ONCE, None] - error)
+        out.append((a, b + k))
+    return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
+
+
+def _linked(table: pa.Table, indexes: dict[int, Index], least: float) -> pa.Table:
     """One block of queries against one block of a list: links of both, and links that connect."""
     member = table["member"].to_numpy()
     x, ids, times, home = _matrix(table["v"]), table["id"].to_numpy(), table["times"].to_numpy(), table["home"].to_numpy()
@@ -73,12 +138,14 @@ def _linked(table: pa.Table, least: float) -> pa.Table:
     x, x_ids, times = x[member], ids[member], times[member]
     out = []
     if len(x) and len(q):
-        # Single precision finds the candidates, within its error; double precision decides.
-        rough, error = x.astype(np.float32), 1e-6 + x.shape[1] * 2e-7
+        index = indexes[x.shape[1]]
+        centre = index.centres[table["list"][0].as_py() - index.first]
+        codes = np.frombuffer(b"".join(table["code"].filter(table["member"]).to_pylist()), np.uint8).reshape(len(x), -1)
+        low = table["low"].to_numpy()[member].astype(np.float32)
         for k in range(0, len(q), AT_ONCE):
             here = slice(k, k + AT_ONCE)
             some, some_ids = q[here], q_ids[here]
-            a, b = np.nonzero(some.astype(np.float32) @ rough.T >= least - error)
+            a, b = _candidates(some, codes, low, centre, index)
             good = np.concatenate([np.einsum("ij,ij->i", some[a[i:i + PAIRS]], x[b[i:i + PAIRS]])
                                    for i in range(0, len(a), PAIRS)] or [np.zeros(0)]) >= least
             a, b = a[good], b[good]
@@ -109,11 +176,12 @@ def _usable(v: str) -> Column:
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = None,
-                 sample: int = 16384) -> DataFrame:
+                 sample: int = 16384, probe: float = 3) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding).
 
-    Vectors link if their cosine is ``least`` or more. All links are found, and both ends count them. The centres of
-    the lists are fitted on ``sample`` vectors drawn by hash. By default there is a list for every ``LIST`` distinct
+    Vectors link if their cosine is ``least`` or more, and both ends count a link. Links within the visited lists are all
+    found; a vector visits the more lists the higher ``probe`` is, and with infinity every list that can hold a link. The
+    centres of the lists and the code books are fitted on ``sample`` vectors drawn by hash. By default there is a list for every ``LIST`` distinct
     vectors of one length, up to 4096. Vectors link with those of their own length; null, zero and non-finite vectors link
     with nothing. Lists of any size are compared in blocks.
     """
@@ -124,40 +192,43 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = Non
     entries = cut(rows.where("key is not null and vec_id is not null").groupBy("key")
                   .agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("times"),
                        F.first("embedding").alias("v")))
-    # By length: the number of its first list, and the centres. A single list needs no true centre.
     index, first = {}, 0
     for length, n in entries.groupBy(F.size("v")).count().collect():
         k = min(n, lists or min(4096, -(-n // LIST)))
-        index[length] = first, np.zeros((1, length))
-        if k > 1:
-            drawn = entries.where((F.size("v") == length) & (F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-                                                             <= int(min(1, sample / n) * (1 << 30)))) \
-                .orderBy("id").select("v").toArrow()
-            index[length] = first, _centres(_matrix(drawn["v"]), k) if len(drawn) else np.zeros((1, length))
-        first += len(index[length][1])
+        drawn = entries.where((F.size("v") == length) & (F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+                                                         <= int(min(1, sample / n) * (1 << 30)))) \
+            .orderBy("id").select("v").toArrow()
+        x = _matrix(drawn["v"]) if len(drawn) else np.eye(1, length)
+        index[length] = _index(x, first, k, probe)
+        first += len(index[length].centres)
     sent = spark.sparkContext.broadcast(index)
 
-    @F.arrow_udf("struct<list: int, visits: array<int>>")
+    @F.arrow_udf("struct<list: int, visits: array<int>, code: binary, low: double>")
     def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for v in batches:
             own, visits = np.zeros(len(v), np.int32), [None] * len(v)
+            codes, low = [b""] * len(v), np.zeros(len(v))
             lengths = pc.list_value_length(v).to_numpy(zero_copy_only=False)
             for length in np.unique(lengths).tolist():
-                first, centres = sent.value[length]
+                index = sent.value[length]
                 rows = np.flatnonzero(lengths == length)
                 for k in range(0, len(rows), AT_ONCE):
                     some = rows[k:k + AT_ONCE]
-                    lists, found = _visits(_matrix(v.take(pa.array(some))), centres, least)
-                    own[some] = first + lists
-                    for i, visited in zip(some, found, strict=True):
-                        visits[i] = first + visited
-            yield pa.StructArray.from_arrays([pa.array(own), pa.array(visits, pa.list_(pa.int32()))], ["list", "visits"])
+                    x = _matrix(v.take(pa.array(some)))
+                    lists, found = _visits(x, index, least)
+                    coded, low[some] = index.encode(x, lists, least)
+                    own[some] = index.first + lists
+                    for i, visited, code in zip(some, found, coded, strict=True):
+                        visits[i], codes[i] = index.first + visited, code.tobytes()
+            yield pa.StructArray.from_arrays([pa.array(own), pa.array(visits, pa.list_(pa.int32())), pa.array(codes, pa.binary()),
+                                              pa.array(low)], ["list", "visits", "code", "low"])
 
     where = cut(entries.select("id", "times", "v", placed.asNondeterministic()("v").alias("p")))
     members = where.select(F.col("p.list").alias("list"), F.lit(True).alias("member"), F.lit(True).alias("home"),
-                           "id", "times", "v")
+                           "id", "times", "v", "p.code", "p.low")
     queries = where.select(F.explode("p.visits").alias("list"), F.col("p.list").alias("own"), "id", "times", "v") \
-        .select("list", F.lit(False).alias("member"), (F.col("list") == F.col("own")).alias("home"), "id", "times", "v")
+        .select("list", F.lit(False).alias("member"), (F.col("list") == F.col("own")).alias("home"), "id", "times", "v",
+                F.lit(None).cast("binary").alias("code"), F.lit(None).cast("double").alias("low"))
     both = members.union(queries)
     # A row for each list, so they can be sent along.
     sizes = both.groupBy("list").agg(F.ceil(F.count_if("member") / MEMBERS).cast("int").alias("m"),
@@ -165,12 +236,12 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, lists: int | None = Non
     here = F.pmod(F.xxhash64("id"), F.when(F.col("member"), F.col("m")).otherwise(F.col("q"))).cast("int")
     met = F.sequence(F.lit(0), F.when(F.col("member"), F.col("q")).otherwise(F.col("m")) - 1)
     dealt = both.join(F.broadcast(sizes.where("m > 0 and q > 0")), "list") \
-        .select("list", "member", "home", "id", "times", "v", here.alias("here"), F.explode(met).alias("there")) \
+        .select(*both.columns, here.alias("here"), F.explode(met).alias("there")) \
         .withColumn("block", F.when(F.col("member"), F.struct("here", "there")).otherwise(
             F.struct(F.col("there").alias("here"), F.col("here").alias("there")))).drop("here", "there")
 
     def compare(table: pa.Table) -> pa.Table:
-        return _linked(table, least)
+        return _linked(table, sent.value, least)
 
     found = cut(dealt.groupBy("list", "block").applyInArrow(compare, "id bigint, other bigint, links bigint"))
     counts = found.groupBy("id").agg(F.sum("links").alias("others"))
