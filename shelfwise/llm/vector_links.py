@@ -116,16 +116,17 @@ def _visits(x: np.ndarray, index: Index, least: float) -> tuple[np.ndarray, list
     return own, [np.flatnonzero(v) for v in near & turn | (own[:, None] == other)]
 
 
-def _candidates(q: np.ndarray, codes: np.ndarray, low: np.ndarray, centre: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(q: np.ndarray, codes: np.ndarray, low: np.ndarray, centre: np.ndarray,
+                index: Index) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a member whose codes allow a link, by table look-ups."""
     tables, base = index.tables(q), (q @ centre).astype(np.float32)
-    error, out = 1e-5, []
-    for k in range(0, len(codes), 4 * AT_ONCE):
-        some = codes[k:k + 4 * AT_ONCE]
-        product = np.repeat(base[None], len(some), axis=0)
-        for j, entries in enumerate(tables):
-            product += entries[some[:, j]]
-        b, a = np.nonzero(product >= low[k:k + 4 * AT_ONCE, None] - error)
+    places, error, out = np.ascontiguousarray(codes.T).astype(np.intp), np.float32(1e-5), []
+    for k in range(0, len(codes), AT_ONCE):
+        product = np.repeat(base[None], min(AT_ONCE, len(codes) - k), axis=0)
+        looked_up = np.empty_like(product)
+        for entries, at in zip(tables, places):
+            product += np.take(entries, at[k:k + AT_ONCE], axis=0, out=looked_up, mode="clip")
+        b, a = np.divmod(np.flatnonzero(product >= low[k:k + AT_ONCE, None] - error), len(q))
         out.append((a, b + k))
     return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
 
