@@ -71,18 +71,26 @@ def pieces_of(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int]]:
     return [(a, b - a, zlib.crc32(data[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def tokenised(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+def tokenised(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool = False) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of every piece of every document, closed by the end token."""
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
+    @F.arrow_udf(f"array<struct<start: bigint, length: bigint, ids_crc32: bigint{', ids: array<int>' if with_ids else ''}>>")
     def cut_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder(tokenizer)
-        kind = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         for texts in batches:
-            found = [pieces_of(np.append(encode(t.as_py() or ""), END), capacity) for t in texts]
+            found, ids = [], [np.zeros(0, np.int32)]
+            for t in texts:
+                all_ids = np.append(encode(t.as_py() or ""), END)
+                found.append(pieces_of(all_ids, capacity))
+                if with_ids:
+                    ids.append(all_ids.astype(np.int32))
             flat = np.array([p for x in found for p in x], np.int64).reshape(-1, 3)
-            rows = pa.StructArray.from_arrays([pa.array(flat[:, k]) for k in range(3)], fields=list(kind))
+            columns = {name: pa.array(flat[:, k]) for k, name in enumerate(("start", "length", "ids_crc32"))}
+            if with_ids:
+                ends = pa.array(np.append(0, np.cumsum(flat[:, 1])), pa.int32())
+                columns["ids"] = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+            rows = pa.StructArray.from_arrays(list(columns.values()), list(columns))
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), rows)
 
     return docs.select("doc_id", F.posexplode(cut_up.asNondeterministic()("text")).alias("piece", "p")) \
@@ -212,14 +220,15 @@ def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return out.places
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, parts: int = 64) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, parts: int = 64, with_ids: bool = False) -> DataFrame:
     """One row per piece of every document, with the sequence it goes to and its offset there.
 
     A document is its ids and an end token; only one longer than ``capacity`` is cut. Null and empty texts are the end
-    token alone. ``parts`` is how many tasks share the numbering of the pieces of one length.
+    token alone. ``parts`` is how many tasks share the numbering of the pieces of one length. ``with_ids`` adds the token
+    ids of each piece, so that a sequence is the ids of its pieces in order of their offsets.
     """
     spark = docs.sparkSession
-    pieces = cut(tokenised(docs, tokenizer, capacity))
+    pieces = cut(tokenised(docs, tokenizer, capacity, with_ids))
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = spark.createDataFrame(plan(histogram, capacity),
                                    "length bigint, first bigint, end bigint, sequence bigint, offset bigint")
@@ -227,4 +236,4 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, parts: int = 64)
     here = (rows.length == places.length) & (rows.number >= places["first"]) & (rows.number < places.end)
     return rows.join(F.broadcast(places), here).select(
         "doc_id", "piece", "start", rows.length, "ids_crc32",
-        (F.col("sequence") + F.col("number") - F.col("first")).alias("sequence_id"), "offset")
+        (F.col("sequence") + F.col("number") - F.col("first")).alias("sequence_id"), "offset", *["ids"] * with_ids)

@@ -11,6 +11,7 @@ work on counts of combinations, which cover every proposal of every document.
 from __future__ import annotations
 
 import bisect
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -96,11 +97,16 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
     loose = [(3, m) for m in LOOSE_PHONE.finditer(text)]
     if "(at" in text or "[at" in text:
         loose += [(0, m) for m in LOOSE_EMAIL.finditer(text)]
-    for kind, m in loose:
-        at = bisect.bisect_left(taken := sorted(taken), m.span())
-        if all(m.end() <= a or b <= m.start() for a, b in taken[max(0, at - len(KINDS)):at + 1]):
-            out.append((kind, *m.span(), ABSTAIN))
-            taken.append(m.span())
+    for kind, found in itertools.groupby(loose, key=lambda x: x[0]):
+        # Matches of one pattern never touch each other.
+        taken.sort()
+        free = []
+        for _, m in found:
+            at = bisect.bisect_left(taken, m.span())
+            if all(m.end() <= a or b <= m.start() for a, b in taken[max(0, at - len(KINDS)):at + 1]):
+                free.append(m.span())
+        out += [(kind, *span, ABSTAIN) for span in free]
+        taken += free
     return sorted(out)
 
 

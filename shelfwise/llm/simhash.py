@@ -151,18 +151,20 @@ def _row_id() -> Column:
 
 
 def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """id, doc_id, print and component of every document."""
+    """id, text_hash, doc_id, print and component of every document; ``first`` is the component's first row.
+
+    Fingerprints are what links, so a repeated id with different texts joins nothing.
+    """
     ship_package(docs.sparkSession)
-    rows = cut(docs.select(_row_id().alias("id"), "doc_id", fingerprint("text", shingle).alias("print")))
-    # A repeated id may stand beside several fingerprints; links between its own fingerprints join them.
-    prints = rows.groupBy("print").agg(F.min("id").alias("id"))
-    own = rows.join(prints.withColumnRenamed("id", "first"), "print").where("id > first") \
-        .join(rows.groupBy("id").agg(F.count_distinct("print").alias("n")).where("n > 1"), "id") \
-        .select(F.col("id").alias("a"), F.col("first").alias("b"))
-    found = components(near_links(prints, distance).union(own))
-    groups = prints.join(found, prints.id == found.node, "left") \
-        .select("print", F.coalesce("component", "id").alias("component"))
-    return rows.join(groups, "print")
+    rows = cut(docs.select(_row_id().alias("id"), F.xxhash64("text").alias("text_hash"), "doc_id",
+                           fingerprint("text", shingle).alias("print")))
+    prints = cut(rows.groupBy("print").agg(F.min(F.struct("id", "text_hash")).alias("first")))
+    found = components(near_links(prints.select("print", F.col("print").alias("id")), distance))
+    linked = prints.join(found, prints.print == found.node).select("print", "component", "first")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    groups = prints.join(linked.drop("first").join(least, "component"), "print", "left") \
+        .select("print", F.coalesce("least", "first").alias("first"))
+    return rows.join(groups, "print").withColumn("component", F.col("first.id"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -177,11 +179,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row of each group of near duplicates, the one with the smallest doc_id; columns pass unchanged.
+    """One row of each group of near duplicates, one with the smallest doc_id; columns pass unchanged.
 
-    Of rows that repeat a kept doc_id only one stays.
+    Rows that repeat a doc_id with different texts are different documents; of equal rows one stays.
     """
-    kept = _grouped(docs, shingle, distance).where("id = component").groupBy("id").agg(F.count("*").alias("times"))
-    found = docs.select(_row_id().alias("id"), F.struct("*").alias("row")).join(kept, "id")
+    kept = _grouped(docs, shingle, distance).where("id = first.id and text_hash = first.text_hash") \
+        .groupBy("id", "text_hash").agg(F.count("*").alias("times"))
+    found = docs.select(_row_id().alias("id"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")) \
+        .join(kept, ["id", "text_hash"])
     return found.where("times = 1").select("row.*") \
-        .union(found.where("times > 1").groupBy("id").agg(F.first("row").alias("row")).select("row.*"))
+        .union(found.where("times > 1").groupBy("id", "text_hash").agg(F.first("row").alias("row")).select("row.*"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -81,6 +82,14 @@ def test_personal_data_adds_spans_and_masks(spark):
     assert pii.mask("abcdef", [(0, 1, 4), (2, 2, 5)]) == "a[EMAIL]f"
 
 
+def test_many_phone_numbers_take_no_longer_than_their_length():
+    # Made-up numbers.
+    text = "call 555 010 1234 or +1 555 010 9999 now; " * 30_000
+    begun = time.perf_counter()
+    assert len(pii.candidates(text)) == 60_000
+    assert time.perf_counter() - begun < 20
+
+
 def test_functions_that_disagree_with_the_rest_lose_weight():
     codes, counts = [], []
     for pattern, context, n in ((pii.YES, pii.YES, 500), (pii.NO, pii.NO, 500), (pii.YES, pii.NO, 20), (pii.NO, pii.YES, 20)):

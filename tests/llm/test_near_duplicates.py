@@ -68,9 +68,12 @@ def test_near_duplicates_keep_one_row_of_each_group(spark):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id bigint, text string, row string, component int")
     got = sorted((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(docs).collect() if r.doc_id)
     assert got == [(3, 3), (3, 3), (5, 5), (5, 5), (6, 6), (8, 3), (9, 6)]
+    texts = {t for i, t in rows if i == 5}
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 6]
+    # Both texts of document 5 are unlike all others.
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 5, 6]
+    assert {r.text for r in kept.collect() if r.doc_id == 5} == texts
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 

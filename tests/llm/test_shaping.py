@@ -62,7 +62,7 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, tokenizer_file):
              "one <|endoftext|> two  <|endoftext|><|endoftext|>\n", "  <|endoftext|>"] + ["same text"] * 4
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
     pieces = defaultdict(list)
-    for r in sorted(packing.pack(docs, tokenizer_file, capacity=64).collect(), key=lambda r: (r.doc_id, r.piece)):
+    for r in sorted(packing.pack(docs, tokenizer_file, capacity=64, with_ids=True).collect(), key=lambda r: (r.doc_id, r.piece)):
         pieces[r.doc_id].append(r)
     plain = Tokenizer.from_file(tokenizer_file)
     for i, text in enumerate(texts):
@@ -70,10 +70,12 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, tokenizer_file):
         at = 0
         for k, r in enumerate(pieces[i]):
             assert (r.piece, r.start, r.ids_crc32) == (k, at, zlib.crc32(ids[at:at + r.length].tobytes()))
+            assert r.ids == ids[at:at + r.length].tolist()
             assert r.length == 64 or k == 0
             at += r.length
         assert at == len(ids)
     assert packing.pack(docs.limit(0), tokenizer_file).count() == 0
+    assert "ids" not in packing.pack(docs.limit(0), tokenizer_file).columns
 
 
 @pytest.mark.parametrize("text", [
