@@ -32,7 +32,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack(docs, tokenizer())
+    return packing.pack(docs, tokenizer(), with_ids=True)
 
 
 STAGES = [
