@@ -146,32 +146,61 @@ def member_product_units(transactions: DataFrame, profile: str, cfg: PlanConfig
     return profile_totals(transactions, profile, ["member_id", "store", "product_id"], cfg).drop("qty_otd")
 
 
+# store ids that are numbered together; most chains fit in one range
+STORE_RANGE = 10_000
+
+
+def _store_bits(transactions: DataFrame) -> DataFrame:
+    """Each selling store's own bit of a 64-bit word, so that a set of stores is one number a word."""
+    part = F.floor(F.col("store") / STORE_RANGE)
+    at = F.row_number().over(Window.partitionBy(part).orderBy("store")) - 1
+    return transactions.select("store").distinct().withColumn("_at", at).select(
+        "store", (part * STORE_RANGE + F.floor(F.col("_at") / 64)).alias("_word"), F.expr("shiftleft(1L, _at % 64)").alias("_bit"))
+
+
 def _lookalike_lines(pool: DataFrame, transactions: DataFrame, products: DataFrame, cfg: PlanConfig) -> DataFrame:
     """Units per (store_a, product, neighbour, selling store) that look-alikes bought at other stores.
 
     A line reached through ``m`` pool rows counts ``m`` times, so the pool is first collapsed to
     (store_a, neighbour, m) and purchases are multiplied by ``m``: the join then emits one row per distinct
     look-alike and purchase instead of one per pool path. Purchases are aggregated to member x store x product
-    before the join.
+    before the join. ``_counts`` marks one row per (store_a, product, neighbour), so that buyers can be counted without
+    keeping them apart.
     """
     bought = member_product_units(transactions, "lookalike", cfg)
     cat = _catalogue(products, "lookalike", cfg).select("product_id")
-    bought = bought.join(cat, "product_id", "left_semi")
-    paths = pool.groupBy("store_a", "neighbour_id").agg(
+    # one shuffle by member serves the totals per member as well as the join
+    bought = bought.join(cat, "product_id", "left_semi").withColumnRenamed("member_id", "neighbour_id").repartition("neighbour_id")
+    same = Window.partitionBy("neighbour_id", "product_id")
+    bought = bought.withColumns({"_first": F.min("store").over(same), "_last": F.max("store").over(same)})
+    paths = pool.repartition("neighbour_id").groupBy("store_a", "neighbour_id").agg(
         F.count(F.lit(1)).alias("_paths"), F.max("num_sim_mem").alias("num_sim_mem")
     )
-    return paths.join(bought.withColumnRenamed("member_id", "neighbour_id"), "neighbour_id", "inner").filter(
-        F.col("store") != F.col("store_a")
-    )
+    lines = paths.join(bought, "neighbour_id", "inner").filter(F.col("store") != F.col("store_a"))
+    # the lowest selling store other than store_a, or the highest if the lowest is store_a itself
+    counted = F.when(F.col("_first") != F.col("store_a"), F.col("_first")).otherwise(F.col("_last"))
+    return lines.withColumn("_counts", F.col("store") == counted)
+
 
+def _lookalike_totals(lines: DataFrame, transactions: DataFrame, products: DataFrame, buyers, all_buyers) -> DataFrame:
+    """One row per (store_a, product) with positive units; the set of selling stores is bounded by the stores table.
 
-def _lookalike_totals(lines: DataFrame, products: DataFrame, buyers) -> DataFrame:
-    """One row per (store_a, product) with positive units; the set of selling stores is bounded by the stores table."""
-    agg = lines.groupBy("store_a", "product_id").agg(
-        F.max("num_sim_mem").alias("num_sim_mem"), F.collect_set("store").alias("_stores"),
-        buyers.alias("num_mem"), F.sum(F.col("qty") * F.col("_paths")).alias("units"),
+    The join makes many more rows than it reads, so they are summed into numbers of fixed width: Spark then keeps one
+    small row per product and store in memory, where collected sets would have every joined row sorted and spilled.
+    ``buyers`` is taken over the lines and ``all_buyers`` over its results (``num_mem``).
+    """
+    bits = _store_bits(transactions)
+    agg = lines.join(F.broadcast(bits), "store").groupBy("store_a", "product_id", "_word").agg(
+        F.max("num_sim_mem").alias("num_sim_mem"), F.bit_or("_bit").alias("_set"), buyers.alias("num_mem"),
+        F.sum(F.col("qty") * F.col("_paths")).alias("units"),
+    )
+    words = bits.groupBy("_word").agg(F.collect_list(F.struct("store", "_bit")).alias("_stores"))
+    sold_at = F.filter("_stores", lambda s: s["_bit"].bitwiseAND(F.col("_set")) != 0)["store"]
+    agg = agg.join(F.broadcast(words), "_word").withColumn("_sold_at", sold_at).groupBy("store_a", "product_id").agg(
+        F.max("num_sim_mem").alias("num_sim_mem"), F.array_sort(F.flatten(F.collect_list("_sold_at"))).alias("_stores"),
+        all_buyers.alias("num_mem"), F.sum("units").alias("units"),
     ).filter(F.col("units") > 0)
-    agg = agg.withColumn("store_pool", F.array_join(F.array_sort("_stores").cast("array<string>"), ","))
+    agg = agg.withColumn("store_pool", F.array_join(F.col("_stores").cast("array<string>"), ","))
     hier = products.select("product_id", *HIERARCHY, "product_desc")
     return agg.join(hier, "product_id", "inner").select(*LOOKALIKE_COLUMNS)
 
@@ -183,7 +212,7 @@ def lookalike_purchases(pool: DataFrame, transactions: DataFrame, products: Data
     twice), kept when units are positive.
     """
     lines = _lookalike_lines(pool, transactions, products, cfg)
-    return _lookalike_totals(lines, products, F.count_distinct("neighbour_id"))
+    return _lookalike_totals(lines, transactions, products, F.count_if("_counts"), F.sum("num_mem"))
 
 
 def lookalike_purchases_approx(pool: DataFrame, transactions: DataFrame, products: DataFrame,
@@ -195,7 +224,8 @@ def lookalike_purchases_approx(pool: DataFrame, transactions: DataFrame, product
     merged after it, so rows are never grouped by buyer.
     """
     lines = _lookalike_lines(pool, transactions, products, cfg)
-    return _lookalike_totals(lines, products, F.hll_sketch_estimate(F.hll_sketch_agg("neighbour_id", lg_k)).cast("long"))
+    return _lookalike_totals(lines, transactions, products, F.hll_sketch_agg("neighbour_id", lg_k),
+                             F.hll_sketch_estimate(F.hll_union_agg("num_mem")).cast("long"))
 
 
 def store_purchases(transactions: DataFrame, products: DataFrame, lookalike: DataFrame,
@@ -390,7 +420,7 @@ class CandidateStage:
         return value
 
     # stages read by several later operators
-    SAVED = ("lookalike_purchases", "never_stocked", "regular_sales", "existing_products",
+    SAVED = ("lookalike_pool", "lookalike_purchases", "never_stocked", "regular_sales", "existing_products",
              "store_products")
 
     def _build_top_members(self):

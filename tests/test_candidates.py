@@ -52,6 +52,38 @@ def test_lookalike_purchases_counts_each_pool_path_and_sorts_stores(spark):
     assert r["store_pool"] == "9,10" and r["num_mem"] == 1 and r["units"] == 6 and r["num_sim_mem"] == 2
 
 
+def test_lookalike_purchases_over_many_stores_match_plain_sets(spark):
+    rng = random.Random(3)
+    # more selling stores than a word has bits, and ids far apart
+    stores = [*range(1, 150), 70_001, 70_002]
+    pool = [(a, m, b, "s", 9) for a in (1, 2, 70_001) for m in range(40) for b in range(rng.randint(0, 2))]
+    lines = [line(rng.choice(stores), rng.randrange(40), rng.randrange(4), rng.randint(1, 3), tran=i) for i in range(900)]
+    lines += [line(a, 5, 8, 1, tran=2000 + a) for a in (1, 2)]
+    tx = FakeTables(spark, transactions=lines, products=[product(p) for p in (*range(4), 8)])
+    frame = spark.createDataFrame(pool, "store_a long, neighbour_id long, store_b long, store_desc string, num_sim_mem long")
+    want = {}
+    for a, member, *_ in pool:
+        for x in lines:
+            if x[7] == member and x[5] != a:
+                sold, buyers, units = want.setdefault((a, x[8]), (set(), set(), [0]))
+                sold.add(x[5])
+                buyers.add(member)
+                units[0] += x[15]
+    got = {(r["store_a"], r["product_id"]): (r["store_pool"], r["num_mem"], r["units"])
+           for r in cand.lookalike_purchases(frame, tx.transactions, tx.products).collect()}
+    assert got == {k: (",".join(map(str, sorted(s))), len(b), u[0]) for k, (s, b, u) in want.items()}
+
+
+def test_joined_lookalike_lines_are_summed_without_sorting_them(spark):
+    pool = spark.createDataFrame([(1, 500, 2, "b", 2)],
+                                 "store_a long, neighbour_id long, store_b long, store_desc string, num_sim_mem long")
+    tx = FakeTables(spark, transactions=[line(10, 500, 7, 2)], products=[product(7)])
+    plan = cand.lookalike_purchases(pool, tx.transactions, tx.products)._jdf.queryExecution().executedPlan().toString()
+    # the innermost sum over (store_a, product) reads the join; collected sets would need an ObjectHashAggregate there
+    sums = [x for x in plan.splitlines() if "Aggregate(keys=[store_a" in x and "product_id" in x]
+    assert "HashAggregate" in sums[-1] and "ObjectHashAggregate" not in sums[-1]
+
+
 def test_never_stocked_rules(spark):
     gaps = spark.createDataFrame([(1, p) for p in (1, 2, 3, 4)], "store_a long, product_id long")
     gaps = gaps.select("store_a", "product_id", *[F.lit(None).cast("string").alias(c) for c in
