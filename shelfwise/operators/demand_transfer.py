@@ -5,7 +5,8 @@ other stores that offer both show how the week went. Where the product is missin
 and what the substitute sells beyond its own is gained.
 
 A product's history is one row: units by store and week, which the fixed stores and weeks bound. Products of a line meet in
-blocks, so a long line is shared by many tasks.
+blocks, so a long line is shared by many tasks. Most products are on offer at few stores for part of the year, so only the
+store-weeks that a pair has are visited.
 """
 
 from __future__ import annotations
@@ -21,18 +22,26 @@ from shelfwise.session import ship_package
 
 LINE = ["div_no", "ln_no"]
 # products that a task compares with as many others
-BLOCK = 32
+BLOCK = 128
+# store-weeks that are held at a time while blocks are compared
+HELD = 4_000_000
 SCHEMA = "product_id long, substitute_id long, store_weeks long, missed_units double, extra_units double"
 
 
-def _histories(rows: pd.DataFrame, stores: np.ndarray, weeks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each product was on offer, and its units, by store, week and product."""
-    offered = np.zeros((len(stores), len(weeks), len(rows)))
-    units = np.zeros_like(offered)
-    for k, (s, w, n) in enumerate(zip(rows["stores"], rows["weeks"], rows["units"])):
-        at = np.searchsorted(stores, s), np.searchsorted(weeks, w), k
-        offered[at], units[at] = 1, n
-    return offered, units
+def _offers(products: pd.DataFrame, stores: np.ndarray, weeks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Store-weeks (numbered by store, then week) with a product on offer, the product's place and its units, in order."""
+    at = np.searchsorted(stores, np.concatenate(list(products["stores"]))) * len(weeks) \
+        + np.searchsorted(weeks, np.concatenate(list(products["weeks"])))
+    order = np.argsort(at, kind="stable")
+    place = np.repeat(np.arange(len(products)), products["stores"].map(len))
+    return at[order], place[order], np.concatenate(list(products["units"]))[order].astype(float)
+
+
+def _matches(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all equal values in two arrays, the second of them sorted."""
+    first = np.searchsorted(right, left)
+    n = np.searchsorted(right, left, "right") - first
+    return np.repeat(np.arange(len(left)), n), np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
 
 
 def _divided(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -42,32 +51,49 @@ def _divided(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def transfers(products: pd.DataFrame, substitutes: pd.DataFrame) -> pd.DataFrame:
     """One row for each pair with store-weeks in which only the substitute was on offer and both have expected units."""
-    both = pd.concat([products, substitutes])
-    stores, weeks = (np.unique(np.concatenate(list(both[c]))) for c in ("stores", "weeks"))
-    (p_on, p_units), (q_on, q_units) = _histories(products, stores, weeks), _histories(substitutes, stores, weeks)
-    # by store, product and substitute
-    common = np.einsum("swp,swq->spq", p_on, q_on, optimize=True)
-    usual_p = _divided(np.einsum("swp,swq->spq", p_units, q_on, optimize=True), common)
-    usual_q = _divided(np.einsum("swp,swq->spq", p_on, q_units, optimize=True), common)
-    # by week, product and substitute: units, and what is usual at the stores that offer both
-    sold_p = np.einsum("swp,swq->wpq", p_units, q_on, optimize=True)
-    sold_q = np.einsum("swp,swq->wpq", p_on, q_units, optimize=True)
-    base_p, base_q = np.zeros_like(sold_p), np.zeros_like(sold_q)
-    for s in range(len(stores)):
-        together = p_on[s][:, :, None] * q_on[s][:, None, :]
-        base_p += together * usual_p[s]
-        base_q += together * usual_q[s]
-    known = (base_p != 0) & (base_q != 0)
-    trend_p, trend_q = _divided(sold_p, base_p), _divided(sold_q, base_q)
-    count, missed, extra = (np.zeros(common.shape[1:]) for _ in range(3))
-    for s in range(len(stores)):
-        alone = (1 - p_on[s])[:, :, None] * q_on[s][:, None, :] * known * (common[s] > 0)
-        count += alone.sum(axis=0)
-        missed += usual_p[s] * (alone * trend_p).sum(axis=0)
-        extra += (alone * q_units[s][:, None, :]).sum(axis=0) - usual_q[s] * (alone * trend_q).sum(axis=0)
-    a, b = np.nonzero(count)
-    return pd.DataFrame({"product_id": products["product_id"].to_numpy()[a], "substitute_id": substitutes["product_id"].to_numpy()[b],
-                         "store_weeks": count[a, b].astype(np.int64), "missed_units": missed[a, b], "extra_units": extra[a, b]})
+    stores, weeks = (np.unique(np.concatenate([*products[c], *substitutes[c]])) for c in ("stores", "weeks"))
+    held = len(products) * (substitutes["stores"].map(len).sum() + len(substitutes) * max(len(stores), len(weeks)))
+    if held > HELD and len(products) + len(substitutes) > 2:
+        a, b = (-(-len(products) // 2), len(substitutes)) if len(products) > len(substitutes) else (len(products), -(-len(substitutes) // 2))
+        parts = [(products[:a], substitutes[:b]), (products[a:], substitutes) if a < len(products) else (products, substitutes[b:])]
+        return pd.concat([transfers(*part) for part in parts], ignore_index=True)
+    n_p, n_q, n_w = len(products), len(substitutes), len(weeks)
+    pairs = n_p * n_q
+    by_store, by_week = len(stores) * pairs, n_w * pairs
+    (p_at, p, p_units), (q_at, q, q_units) = _offers(products, stores, weeks), _offers(substitutes, stores, weeks)
+
+    # store-weeks that offer both
+    i, j = _matches(p_at, q_at)
+    pair = p[i] * n_q + q[j]
+    in_store, in_week = p_at[i] // n_w * pairs + pair, p_at[i] % n_w * pairs + pair
+    common = np.bincount(in_store, minlength=by_store)
+    usual_p, usual_q = (_divided(np.bincount(in_store, u, by_store), common) for u in (p_units[i], q_units[j]))
+    base_p, base_q = (np.bincount(in_week, u[in_store], by_week) for u in (usual_p, usual_q))
+    trend_p = _divided(np.bincount(in_week, p_units[i], by_week), base_p)
+    trend_q = _divided(np.bincount(in_week, q_units[j], by_week), base_q)
+
+    # the substitute's other weeks in stores that ever offered both
+    met = np.flatnonzero(common)
+    q_store = q_at // n_w * n_q + q
+    order = np.argsort(q_store, kind="stable")
+    i, j = _matches(met // pairs * n_q + met % n_q, q_store[order])
+    in_store, j = met[i], order[j]
+    in_week = q_at[j] % n_w * pairs + in_store % pairs
+    p_on = np.zeros(len(stores) * n_w * n_p, bool)
+    p_on[p_at * n_p + p] = True
+    alone = ~p_on[q_at[j] * n_p + in_store % pairs // n_q] & (base_p[in_week] != 0) & (base_q[in_week] != 0)
+    in_store, in_week, j = in_store[alone], in_week[alone], j[alone]
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return values.reshape(-1, pairs).sum(axis=0)
+
+    count = np.bincount(in_store % pairs, minlength=pairs)
+    missed = total(usual_p * np.bincount(in_store, trend_p[in_week], by_store))
+    extra = total(np.bincount(in_store, q_units[j], by_store) - usual_q * np.bincount(in_store, trend_q[in_week], by_store))
+    found = np.flatnonzero(count)
+    return pd.DataFrame({"product_id": products["product_id"].to_numpy()[found // n_q],
+                         "substitute_id": substitutes["product_id"].to_numpy()[found % n_q],
+                         "store_weeks": count[found], "missed_units": missed[found], "extra_units": extra[found]})
 
 
 def demand_transfer(offers: DataFrame, sales: DataFrame, products: DataFrame, year: int = DEFAULT.history_year) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfwise.config import JOB_KEY
 from shelfwise.operators import exchange, lost_sales, pooled, similarity
 from shelfwise.operators.choice_model import choice_model
-from shelfwise.operators.demand_transfer import demand_transfer
+from shelfwise.operators.demand_transfer import demand_transfer, transfers
 from shelfwise.operators.shelf_prices import price_in_force
 from tests.conftest import FakeTables, rows_of
 
@@ -206,3 +208,20 @@ def test_closest_shoppers_equal_comparing_all(spark, monkeypatch, block):
         want += [(s, m, i, d) for s in stores[m] for d, i in near]
     assert sorted(map(tuple, similarity.member_similarity(t.transactions, t.products, 4).collect())) == sorted(want)
     assert similarity.member_similarity(t.transactions.limit(0), t.products).count() == 0
+
+
+def test_comparing_products_takes_as_long_as_their_weeks_on_offer():
+    def history(weeks):
+        cells = [(s, w) for s in range(48) for w in weeks]
+        stores, wks = (np.array(x) for x in zip(*cells))
+        return pd.DataFrame([{"product_id": p, "stores": stores, "weeks": wks, "units": stores % 3 + p % 2} for p in range(24)])
+
+    def seconds(rows):
+        # the first product has every week, so that both cases span the same stores and weeks
+        rows = pd.concat([history(range(52))[:1], rows[1:]])
+        began = time.perf_counter()
+        transfers(rows, rows)
+        return time.perf_counter() - began
+
+    short, long = history([7]), history(range(52))
+    assert min(seconds(short) for _ in range(5)) < min(seconds(long) for _ in range(5)) / 2
