@@ -85,8 +85,8 @@ class PlanStage:
     SAVED = ("dedupe_products", "median_gate", "scored", "greedy_assortment")
 
     def _prepare_inputs(self):
-        """Materialise the candidate and elasticity stages. They are independent, so with stage tables their
-        Spark jobs are submitted from two threads and run side by side on the cluster."""
+        """Materialise the candidate and elasticity stages, for operators that need both. They are independent, so with
+        stage tables their Spark jobs are submitted from two threads and run side by side on the cluster."""
         if self.stages is None:
             return
         from concurrent.futures import ThreadPoolExecutor
@@ -101,7 +101,6 @@ class PlanStage:
         return self.candidates.store_products
 
     def _build_price_elasticities(self):
-        self._prepare_inputs()
         return self.elasticity.price_elasticities
 
     def _build_dedupe_products(self):
@@ -124,6 +123,7 @@ class PlanStage:
         return selection.interaction_multipliers(self.price_elasticities, self.cfg.zero_tolerance)
 
     def _build_eligible_products(self):
+        self._prepare_inputs()
         return selection.eligible_products(self.scored, self.price_elasticities)
 
     def _build_marginal_value(self):
@@ -143,6 +143,7 @@ class PlanStage:
         return range_improvement(self.eligible_products, self.greedy_assortment, self.interaction_multipliers, self.quota, self.cfg)
 
     def _build_classify_products(self):
+        self._prepare_inputs()
         return selection.classify_products(self.scored, self.greedy_assortment)
 
     def _build_expected_financials(self):

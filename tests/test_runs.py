@@ -162,3 +162,9 @@ def test_a_new_season_is_planned_from_its_own_sales_alone(spark, tables, data_di
     assert bag(plan) == bag(PlanStage(renewed, stages=StageTables(spark)).assortment_plan) != []
     stored = spark.read.parquet(str(tmp_path / "season" / "similar_members" / "tables" / "*"))
     assert stored.columns == tables.similar_members.columns
+
+
+def test_interaction_multipliers_need_no_candidates(spark, tables):
+    stages = StageTables(spark)
+    assert PlanStage(tables, stages=stages).interaction_multipliers.count() > 0
+    assert not [name for name in stages.saved if name.startswith("candidates_")]
