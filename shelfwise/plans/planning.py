@@ -97,7 +97,6 @@ class PlanStage:
                 f.result()
 
     def _build_store_products(self):
-        self._prepare_inputs()
         return self.candidates.store_products
 
     def _build_price_elasticities(self):

@@ -164,6 +164,12 @@ def test_a_new_season_is_planned_from_its_own_sales_alone(spark, tables, data_di
     assert stored.columns == tables.similar_members.columns
 
 
+def test_potential_profit_needs_no_elasticities(spark, tables):
+    stages = StageTables(spark)
+    assert PlanStage(tables, stages=stages).scored.count() > 0
+    assert not [name for name in stages.saved if name.startswith("elasticity_")]
+
+
 def test_interaction_multipliers_need_no_candidates(spark, tables):
     stages = StageTables(spark)
     assert PlanStage(tables, stages=stages).interaction_multipliers.count() > 0
