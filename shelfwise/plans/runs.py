@@ -167,14 +167,18 @@ def job_inputs(stage: PlanStage) -> DataFrame:
     return rows.groupBy(*J).agg(F.concat_ws("-", *parts).alias("inputs"))
 
 
-def replan_changed_jobs(tables, out: str, cfg: PlanConfig = DEFAULT) -> DataFrame:
+def replan_changed_jobs(tables, out: str, cfg: PlanConfig = DEFAULT, pool: DataFrame | None = None) -> DataFrame:
     """Bring the plans under ``out`` up to date and return them all; only jobs whose inputs changed are planned again.
 
     Each plan is kept with a digest of the job's inputs, recorded after it: a run that stops in between plans the job again.
+    ``pool`` is the look-alike pool of these tables, if it is at hand; it doesn't depend on till lines.
     """
     spark, plans, known = tables.spark, f"{out}/plan", f"{out}/inputs"
     work_dir(spark)
     stage = PlanStage(tables, None, cfg, stages=StageTables(spark))
+    if pool is not None:
+        stage.candidates.lookalike_pool = pool
+    _concurrently(lambda: stage.candidates.store_products, lambda: stage.elasticity.job_panel)
     now = job_keys(stage.grid).join(job_inputs(stage), J, "left").fillna("none", ["inputs"]).checkpoint()
     changed = now.join(read_current(spark, known, now.schema, J), [*J, "inputs"], "left_anti").checkpoint()
     if not changed.isEmpty():

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, JOB_KEY
-from shelfwise.plans import runs
+from shelfwise.plans import entrypoints, runs
 from shelfwise.plans.planning import PLAN_SCHEMA, PlanStage
 from shelfwise.plans.stages import StageTables
 from shelfwise.sources.files import new_run, read_current, recorded_jobs, write_run
@@ -174,3 +174,16 @@ def test_interaction_multipliers_need_no_candidates(spark, tables):
     stages = StageTables(spark)
     assert PlanStage(tables, stages=stages).interaction_multipliers.count() > 0
     assert not [name for name in stages.saved if name.startswith("candidates_")]
+
+
+def test_plans_before_and_after_late_lines_share_one_lookalike_pool(spark, data_dir, monkeypatch):
+    made, save = [], StageTables.save
+
+    def recorded(self, name, df):
+        made.append(name)
+        return save(self, name, df)
+
+    monkeypatch.setattr(StageTables, "save", recorded)
+    entrypoints.replan_changed_jobs(spark, os.path.join(data_dir, "sf0.001"))
+    assert made.count("candidates_lookalike_pool") == 1
+    assert made.count("candidates_store_products") == 2
